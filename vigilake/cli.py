@@ -1,0 +1,341 @@
+"""The command line: one subcommand for each job that a scheduler or an analyst would start."""
+
+import argparse
+import logging
+import sys
+from collections.abc import Callable, Sequence
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from vigilake.frames import local_frame
+from vigilake.operators import metrics, quality, worklist
+from vigilake.operators.classify import TAXONOMIES, Classifier, CueClassifier
+from vigilake.operators.corpus import ATTRIBUTES, DEFAULT_BASE_URL
+from vigilake.operators.notice import notice_of, with_notice
+from vigilake.operators.star import Star
+from vigilake.plans import (
+    adopt,
+    deployment,
+    enrichment,
+    indexing,
+    ingest,
+    landing,
+    monitoring,
+    refresh,
+    training,
+    vectors,
+)
+from vigilake.queries.catalog import QUERIES
+from vigilake.session import create_session
+from vigilake.sources import manifest, schemas
+from vigilake.sources.archives import ArchiveSource, RecordedArchives, WebArchives
+from vigilake.sources.store import Store
+from vigilake.streaming.archives import follow_archives
+from vigilake.streaming.curated import follow_loads
+from vigilake.streaming.deliveries import follow_deliveries
+from vigilake.streaming.enrichment import follow_descriptions
+from vigilake.streaming.event_counts import follow_event_counts
+from vigilake.streaming.runner import watch_folder
+
+Arguments = argparse.Namespace
+Handler = Callable[[SparkSession, Arguments], DataFrame | None]
+
+STREAM_SCHEMAS = {
+    "archives": schemas.ARCHIVES,
+    "loads": schemas.LOAD_OUTCOMES,
+    "deliveries": schemas.STAGED_LINES,
+    "event-counts": schemas.RAW,
+    "descriptions": schemas.RAW,
+}
+
+
+def _assignment(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
+    return name, value
+
+
+OPTIONS = {
+    "--store": dict(required=True, help="the store's root folder"),
+    "--data": dict(required=True, help="a folder of input tables"),
+    "--manifest": dict(help="a manifest's URL or .json file, or a Parquet table of its pages"),
+    "--archives": dict(help="a Parquet table of archives; by default they are downloaded"),
+    "--allow-file-urls": dict(action="store_true", help="let the manifest name local files"),
+    "--mode": dict(type=str.upper, choices=worklist.MODES),
+    "--scope": dict(choices=worklist.SCOPES, help="by default, every listed file"),
+    "--filter": dict(help="a regular expression for partition ids, in which %% is any text"),
+    "--max-partitions": dict(type=int, default=0),
+    "--cues": dict(help="a Parquet table of cue phrases; by default the trained models label"),
+    "--sample-size": dict(type=int, default=enrichment.SAMPLE_SIZE),
+    "--min-corpus-rows": dict(type=int, default=enrichment.MIN_CORPUS_ROWS),
+    "--batch-size": dict(type=int, default=enrichment.BATCH_SIZE),
+    "--base-url": dict(default=DEFAULT_BASE_URL, help="the server that citations link to"),
+    "--full": dict(action="store_true", help="rebuild everything, changed or not"),
+    "--inbox": dict(required=True, help="the folder in which files arrive"),
+    "--every": dict(help="an interval such as '10 minutes'; by default, catch up and end"),
+    "--at": dict(type=datetime.fromisoformat, help="the UTC time of measurement; by default now"),
+    "--test-from": dict(type=datetime.fromisoformat, required=True, help="hold later labels out"),
+    "--by": dict(nargs="+", default=[], choices=metrics.DIMENSIONS, metavar="DIMENSION"),
+    "--where": dict(type=_assignment, action="append", default=[], metavar="NAME=VALUE"),
+    "--device": dict(help="a fragment of the primary device's brand or generic name"),
+    "--order": dict(action="append", default=[], help="a column; --order=-NAME sorts descending"),
+    "--limit": dict(type=int),
+    "--hits": dict(type=int, default=10),
+    "name": dict(choices=QUERIES, metavar="NAME", help=", ".join(QUERIES)),
+    "tables": dict(nargs="+", choices=adopt.ADOPTABLE),
+    "extent": dict(choices=["sample", "batch", "all"]),
+    "metrics": dict(nargs="+", choices=metrics.METRICS),
+    "texts": dict(nargs="+", help="one search request each"),
+    "statement": dict(help="Spark SQL over the curated tables and their views"),
+    "stream": dict(choices=STREAM_SCHEMAS),
+}
+SOURCE_OPTIONS = ("--manifest", "--archives", "--allow-file-urls")
+
+COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
+
+
+def command(name: str, *options: str) -> Callable[[Handler], Handler]:
+    """Offer a function as a subcommand with some of the OPTIONS; its docstring is the help."""
+
+    def register(handler: Handler) -> Handler:
+        COMMANDS[name] = handler, options
+        return handler
+
+    return register
+
+
+def _manifest(spark: SparkSession, args: Arguments) -> DataFrame:
+    if not args.manifest:
+        raise ValueError("this job needs --manifest")
+    if args.manifest.startswith(("http://", "https://")) or args.manifest.endswith(".json"):
+        return manifest.capture_manifest(spark, args.manifest)
+    return spark.read.schema(schemas.MANIFEST_PAGES).parquet(args.manifest)
+
+
+def _source(store: Store, args: Arguments) -> tuple[DataFrame, ArchiveSource]:
+    pages = _manifest(store.spark, args)
+    if args.archives:
+        answers = store.spark.read.schema(schemas.ARCHIVES).parquet(args.archives)
+        return pages, RecordedArchives(answers)
+    schemes = ("https", "http", "file") if args.allow_file_urls else ("https", "http")
+    return pages, WebArchives(store.path("downloads"), schemes)
+
+
+def _classifier(store: Store, args: Arguments) -> Classifier:
+    if args.cues:
+        return CueClassifier(store.spark.read.schema(schemas.LABEL_CUES).parquet(args.cues))
+    return training.stored_classifier(store)
+
+
+@command("query", "name", "--data")
+def run_query(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run a ready-made query over a folder of input tables."""
+    return QUERIES[args.name](spark, args.data)
+
+
+@command(
+    "deploy",
+    "--store",
+    *SOURCE_OPTIONS,
+    "--cues",
+    "--scope",
+    "--sample-size",
+    "--min-corpus-rows",
+    "--base-url",
+)
+def run_deploy(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Backfill, reconcile, curate, index, enrich and verify a new store."""
+    settings = deployment.Settings(
+        args.scope, args.sample_size, args.min_corpus_rows, args.base_url
+    )
+    store = Store(spark, args.store)
+    return deployment.deploy(store, *_source(store, args), _classifier(store, args), settings)
+
+
+@command("update", "--store", *SOURCE_OPTIONS, "--cues", "--mode", "--scope", "--base-url")
+def run_update(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Sync the raw table and carry the changes through every layer."""
+    settings = deployment.Settings(args.scope, base_url=args.base_url)
+    store, mode = Store(spark, args.store), args.mode or "SYNC"
+    return deployment.update(store, *_source(store, args), _classifier(store, args), settings, mode)
+
+
+@command("adopt", "tables", "--store", "--data")
+def run_adopt(spark: SparkSession, args: Arguments) -> None:
+    """Start a store from tables that were kept somewhere else."""
+    adopt.adopt(Store(spark, args.store), args.data, *args.tables)
+
+
+@command("ingest", "--store", *SOURCE_OPTIONS, "--mode", "--max-partitions", "--filter", "--scope")
+def run_ingest(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Load archives into the raw table, by default those not yet loaded."""
+    store, mode = Store(spark, args.store), args.mode or "BACKFILL"
+    limits = args.max_partitions, args.filter, args.scope
+    return ingest.ingest(store, *_source(store, args), mode, *limits)
+
+
+@command("reconcile", "--store", "--manifest")
+def run_reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """List the partitions on which manifest, ledger and raw table disagree."""
+    store, files = Store(spark, args.store), manifest.current_files(_manifest(spark, args))
+    return quality.partition_reconciliation(files, store.ledger.current(), store.raw.read())
+
+
+@command("repair", "--store", *SOURCE_OPTIONS)
+def run_repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Reload the partitions whose landed rows disagree with the ledger."""
+    store = Store(spark, args.store)
+    return ingest.repair(store, *_source(store, args))
+
+
+@command("land", "--store", "--inbox")
+def run_land(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Land deliveries of JSON-line files in the raw table."""
+    return landing.land_deliveries(Store(spark, args.store), args.inbox)
+
+
+@command("curate", "--store", "--full")
+def run_curate(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the curated tables and the problem sketches up to date."""
+    store = Store(spark, args.store)
+    rebuilt = refresh.refresh_curated(store, args.full)
+    refresh.refresh_problem_summaries(store)
+    return rebuilt
+
+
+@command("index", "--store", "--full", "--base-url")
+def run_index(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the keyword index up to date."""
+    return indexing.refresh_index(Store(spark, args.store), args.full, args.base_url)
+
+
+@command("embed", "--store", "--full")
+def run_embed(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the vectors of the indexed documents up to date; --full fits a new encoder."""
+    return vectors.refresh_vectors(Store(spark, args.store), refit=args.full)
+
+
+@command(
+    "enrich", "extent", "--store", "--cues", "--sample-size", "--min-corpus-rows", "--batch-size"
+)
+def run_enrich(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Label a sample that replaces the table, the next batch, or all pending descriptions."""
+    store = Store(spark, args.store)
+    inputs = store, Star.stored(store).narratives, _classifier(store, args)
+    if args.extent == "sample":
+        return enrichment.enrich_sample(*inputs, args.sample_size, args.min_corpus_rows)
+    job = enrichment.enrich_incremental if args.extent == "batch" else enrichment.enrich_until_done
+    return job(*inputs, args.batch_size)
+
+
+@command("train", "--store", "--test-from")
+def run_train(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Learn both taxonomies from the stored labels, and list the store's models."""
+    store = Store(spark, args.store)
+    documents, labels = store.documents.read(), store.all_enrichment()
+    for taxonomy in TAXONOMIES:
+        training.train_model(store, documents, labels, taxonomy, args.test_from)
+    return store.models.read()
+
+
+@command("monitor", "--store", "--at")
+def run_monitor(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Take the daily quality measurements of the event table."""
+    store = Store(spark, args.store)
+    return monitoring.run_monitors(store, Star.stored(store).events, args.at)
+
+
+@command("profile", "--store")
+def run_profile(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the data profile."""
+    store = Store(spark, args.store)
+    layers = store.raw.read(), store.ledger.current(), store.manifest_history.read()
+    return monitoring.write_profile(store, Star.stored(store), *layers)
+
+
+@command("metrics", "metrics", "--store", "--by", "--where", "--device", "--order", "--limit")
+def run_metrics(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Slice metrics by dimensions. Several values for one name mean any of them."""
+    where = [
+        metrics.one_of(name, *[value for given, value in args.where if given == name])
+        for name in dict(args.where)
+    ]
+    where += [metrics.device_named(args.device)] if args.device else []
+    star = Star.stored(Store(spark, args.store))
+    result = metrics.query_metrics(star, args.metrics, args.by, where, args.order, args.limit)
+    return with_notice(result)
+
+
+@command("search", "texts", "--store", "--where", "--hits")
+def run_search(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Find cited narrative segments."""
+    if unknown := set(dict(args.where)) - set(ATTRIBUTES):
+        raise ValueError(f"unknown attribute {min(unknown)!r}; choose from {', '.join(ATTRIBUTES)}")
+    filters = [{"attribute_name": name, "wanted": value} for name, value in args.where]
+    asked = [
+        {"request_id": number, "query_text": text, "filters": filters}
+        for number, text in enumerate(args.texts, start=1)
+    ]
+    requests = local_frame(spark, asked, schemas.SEARCH_REQUESTS)
+    hits = vectors.search_store(Store(spark, args.store), requests, args.hits)
+    return hits.orderBy("request_id", "hit_rank")
+
+
+@command("sql", "statement", "--store")
+def run_sql(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Run Spark SQL over the curated tables and the report-level views."""
+    deployment.register_views(Star.stored(Store(spark, args.store)))
+    return spark.sql(args.statement)
+
+
+@command("follow", "stream", "--store", "--inbox", "--every", "--manifest", "--cues")
+def run_follow(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job over the Parquet files that arrive in a folder."""
+    store = Store(spark, args.store)
+    rows = watch_folder(spark, args.inbox, STREAM_SCHEMAS[args.stream])
+    starters = {
+        "archives": lambda: follow_archives(store, rows, _manifest(spark, args), args.every),
+        "loads": lambda: follow_loads(store, rows, every=args.every),
+        "deliveries": lambda: follow_deliveries(store, rows, args.every),
+        "event-counts": lambda: follow_event_counts(store, rows, args.every),
+        "descriptions": lambda: follow_descriptions(
+            store, rows, _classifier(store, args), args.every
+        ),
+    }
+    starters[args.stream]().awaitTermination()
+
+
+def build_parser() -> argparse.ArgumentParser:
+    """Describe all subcommands."""
+    parser = argparse.ArgumentParser(prog="vigilake", description=__doc__)
+    subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, options) in COMMANDS.items():
+        sub = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        for option in options:
+            sub.add_argument(option, **OPTIONS[option])
+        sub.add_argument("--output", help="write the whole result to this new Parquet folder")
+        sub.add_argument("--show", type=int, default=50, help="else print up to this many rows")
+        sub.set_defaults(handler=handler)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one subcommand and give the exit status."""
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("vigilake").setLevel(logging.INFO)
+    try:
+        result = args.handler(create_session(), args)
+    except (ValueError, quality.IntegrityError) as error:
+        print(f"vigilake: {error}", file=sys.stderr)
+        return 1
+    if result is not None:
+        if args.output:
+            result.write.parquet(args.output)
+        else:
+            result.show(args.show, truncate=False)
+        if notice := notice_of(result):
+            print(notice)
+    return 0

@@ -57,7 +57,7 @@ def _may_hold_fraction(parsed: Column, schema: StructType) -> Column:
             tests.append(F.exists(value, lambda item: _may_hold_fraction(item, kind.elementType)))
     if texts:
         tests.append(F.exists(F.array(*texts), lambda text: (text < ":") & text.contains(".")))
-    return F.array_contains(F.array(F.lit(False), *tests), True)
+    return F.array_max(F.array(F.lit(False), *tests))
 
 
 def is_json_object(text: Column) -> Column:

@@ -32,6 +32,10 @@ def _codes(star: Star, kind: str) -> DataFrame:
     return patient_codes(star.patients).where(F.col("code_kind") == kind)
 
 
+def _outcomes(star: Star) -> DataFrame:
+    return _codes(star, "outcome").select(REPORT_KEY, F.col("code").alias("outcome")).distinct()
+
+
 def _reports_per_item(**sections: tuple[DataFrame, str]) -> DataFrame:
     """Count the distinct reports behind each value of one column per section."""
     items = stack(
@@ -152,14 +156,30 @@ def top_manufacturer_outcomes(star: Star, device: Filter) -> DataFrame:
     )
 
 
+def top_problem_outcomes(star: Star, device: Filter, k: int = 10) -> DataFrame:
+    """Count the patient outcomes noted with each of a device's ``k`` most-reported problems.
+
+    Reports without an outcome count under a null one.
+    """
+    cohort = star.of_reports(select_events(star, [device]))
+    problems = distinct_problems(cohort).where(has_value("device_problem"))
+    counts = problems.groupBy("device_problem").agg(F.count("*").alias("problem_reports"))
+    leaders = top(counts, [F.desc("problem_reports"), "device_problem"], k)
+    return with_notice(
+        problems.join(F.broadcast(leaders), "device_problem")
+        .join(_outcomes(cohort), REPORT_KEY, "left")
+        .groupBy(*leaders.columns, "outcome")
+        .agg(F.count("*").alias("reports"))
+    )
+
+
 def mention_outcomes(star: Star, phrase: str) -> DataFrame:
     """Count all reports whose text mentions a phrase, by product code and patient outcome."""
     cohort = star.of_reports(star.narratives.where(mentions("narrative_text", phrase)))
     devices = device_primary(cohort.devices).select(REPORT_KEY, "product_code")
     reports = cohort.keys.join(devices, REPORT_KEY, "left")
-    outcomes = _codes(cohort, "outcome").select(REPORT_KEY, F.col("code").alias("outcome"))
     per_outcome = (
-        reports.join(outcomes.distinct(), REPORT_KEY, "left")
+        reports.join(_outcomes(cohort), REPORT_KEY, "left")
         .groupBy("product_code", "outcome")
         .agg(F.count("*").alias("reports"))
     )

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,9 +16,11 @@ from vigilake.functions.text import is_description, words_and_pairs
 from vigilake.names import TEXT_KEY
 from vigilake.operators.classify import TAXONOMIES
 
-FEATURES = 1 << 15
-REGULARISATION = 0.003
-ITERATIONS = 20
+MAX_PHRASES = 1 << 17
+MIN_PHRASE_EXAMPLES = 3
+
+# An elastic net drops the many phrases that fit only the few wrongly labelled examples.
+REGRESSION_SETTINGS = {"regParam": 0.01, "elasticNetParam": 0.5, "maxIter": 15}
 
 
 def labelled_descriptions(
@@ -39,7 +41,7 @@ def labelled_descriptions(
 
 @dataclass(frozen=True)
 class LabelModel:
-    """Logistic regression over the hashed words and word pairs of a text."""
+    """Logistic regression over the words and word pairs of a text."""
 
     taxonomy: str
     stages: PipelineModel
@@ -52,20 +54,22 @@ class LabelModel:
             words_and_pairs(F.col("narrative_text")).alias("phrases"),
             (F.array_position(F.lit(labels), F.col("given_label")) - 1.0).alias("label"),
         )
-        # One empty text per label smooths the priors, so a label without examples stays possible.
+        # One blank example per label smooths the priors, so a label never seen stays possible.
         smoothing = local_frame(
             examples.sparkSession,
-            [{"phrases": [], "label": float(number)} for number in range(len(labels))],
+            [{"phrases": [""], "label": float(number)} for number in range(len(labels))],
             "phrases array<string>, label double",
         )
-        hashing = HashingTF(
-            inputCol="phrases", outputCol="features", numFeatures=FEATURES, binary=True
-        )
-        regression = LogisticRegression(
-            family="multinomial", regParam=REGULARISATION, maxIter=ITERATIONS, standardization=False
+        counting = CountVectorizer(
+            inputCol="phrases",
+            outputCol="features",
+            vocabSize=MAX_PHRASES,
+            minDF=MIN_PHRASE_EXAMPLES,
+            binary=True,
         )
+        regression = LogisticRegression(family="multinomial", **REGRESSION_SETTINGS)
         training = pin(stack([rows, smoothing.coalesce(1)]))
-        return cls(taxonomy, Pipeline(stages=[hashing, regression]).fit(training))
+        return cls(taxonomy, Pipeline(stages=[counting, regression]).fit(training))
 
     @classmethod
     def load(cls, path: str, taxonomy: str) -> "LabelModel":

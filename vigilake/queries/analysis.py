@@ -121,6 +121,12 @@ def top_manufacturer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.top_manufacturer_outcomes(star, device_named("surgical stapler"))
 
 
+def top_problem_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the patient outcomes noted with each of the ten leading insulin pump problems."""
+    star = parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS, PROBLEMS)
+    return evidence.top_problem_outcomes(star, device_named("insulin pump"))
+
+
 def mention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count all reports that mention device migration, by product code and outcome."""
     star = parsed_star(spark, data_dir, DEVICES, NARRATIVES, PATIENTS)

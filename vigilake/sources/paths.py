@@ -2,6 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# On a mounted disk Hadoop would put a checksum file beside every data file, doubling the files
+# of a table with thousands of partitions. Other file systems ignore these options.
+WRITE_OPTIONS = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def _resolve(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -14,6 +21,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def has_partition_folders(spark: SparkSession, path: str) -> bool:
+    """Say whether a folder holds any ``name=value`` folder, without which Spark can't read it."""
+    file_system, hadoop_path = _resolve(spark, path)
+    if file_system.exists(hadoop_path):
+        entries = file_system.listStatusIterator(hadoop_path)
+        while entries.hasNext():
+            if "=" in entries.next().getPath().getName():
+                return True
+    return False
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """Spell a path with its scheme, so that it means the same on every machine."""
     file_system, hadoop_path = _resolve(spark, path)

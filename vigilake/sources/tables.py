@@ -37,7 +37,8 @@ class Table:
         return StructType.fromDDL(self.ddl)
 
     def exists(self) -> bool:
-        return paths.exists(self.spark, self.path)
+        is_there = paths.has_partition_folders if self.folders_by else paths.exists
+        return is_there(self.spark, self.path)
 
     def read(self) -> DataFrame:
         return self._scan() if self.exists() else local_frame(self.spark, [], self.schema)
@@ -54,9 +55,9 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.folders_by:
-            return rows.write
+            return rows.write.options(**paths.WRITE_OPTIONS)
         rows = rows.sortWithinPartitions(*self.folders_by, *self.sort_by)
-        return rows.write.partitionBy(*self.folders_by)
+        return rows.write.options(**paths.WRITE_OPTIONS).partitionBy(*self.folders_by)
 
 
 class Journal(Table):
