@@ -11,7 +11,7 @@ from vigilake import frames
 from vigilake.session import shared_folder
 from vigilake.sources import tables
 
-NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+NO_BROADCAST = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 
 def test_rows_are_numbered_across_many_ranges(spark, sql_settings):

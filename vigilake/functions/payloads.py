@@ -11,8 +11,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _FRACTION = r"-?\d++[.eE][-+\deE]*+"
 
 
-def json_fields(text: Column, schema: StructType) -> Column:
-    """Parse JSON text into a struct. Select it as a column of its own, with an alias.
+def json_fields(column: str, schema: StructType) -> Column:
+    """Parse a column of JSON text into a struct. Select it on its own, with an alias.
 
     A text field gives a string's content, a number as written, and any other value as compact
     JSON. A value of the wrong shape is null and spoils nothing around it.
@@ -21,17 +21,26 @@ def json_fields(text: Column, schema: StructType) -> Column:
     odd element and respells fractions, so such rows are read again as variants. The result is
     a one-row generator, which keeps Spark from copying the parser into each filter above it.
     """
-    marked = StructType([*schema.fields, StructField(_MISFIT, StringType())])
-    quick = F.from_json(text, marked, {**_STRICT, "columnNameOfCorruptRecord": _MISFIT})
-    bare_fraction = rf'("(?:{"|".join(_text_field_names(schema))})"\s*+:\s*+)({_FRACTION})'
-    quoted = F.regexp_replace(text, bare_fraction, '$1"$2"')
-    careful = F.try_variant_get(F.try_parse_json(quoted), "$", marked.simpleString())
-
-    def checked(parsed: Column) -> Column:
-        respelled = _may_hold_fraction(parsed, schema) & text.rlike(rf":\s*+{_FRACTION}")
-        return F.when(parsed[_MISFIT].isNotNull() | respelled, careful).otherwise(parsed)
-
-    return F.explode(F.transform(F.array(quick), checked))
+    struct = StructType([*schema.fields, StructField(_MISFIT, StringType())]).simpleString()
+    options = {**_STRICT, "columnNameOfCorruptRecord": _MISFIT}
+    option_list = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    field_names = "|".join(_text_field_names(schema))
+    bare_fraction = rf'("(?:{field_names})"\s*+:\s*+)({_FRACTION})'
+    return F.expr(
+        rf"""
+        explode(transform(
+            array(from_json({column}, '{struct}', map({option_list}))),
+            quick -> if(
+                quick.{_MISFIT} IS NOT NULL
+                    OR (({_may_hold_fraction("quick", schema)}) IS TRUE
+                        AND {column} RLIKE r':\s*+{_FRACTION}'),
+                try_variant_get(
+                    try_parse_json(regexp_replace({column}, r'{bare_fraction}', '$1"$2"')),
+                    '$',
+                    '{struct}'),
+                quick)))
+        """
+    )
 
 
 def _text_field_names(kind: DataType) -> Iterator[str]:
@@ -44,20 +53,15 @@ def _text_field_names(kind: DataType) -> Iterator[str]:
             yield from _text_field_names(field.dataType)
 
 
-def _may_hold_fraction(parsed: Column, schema: StructType) -> Column:
-    """Test cheaply whether any text field starts like a number and has a decimal point."""
-    texts, tests = [], []
-    for field in schema:
-        value, kind = parsed[field.name], field.dataType
-        if isinstance(kind, StringType):
-            texts.append(value)
-        elif isinstance(kind, StructType):
-            tests.append(_may_hold_fraction(value, kind))
-        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-            tests.append(F.exists(value, lambda item: _may_hold_fraction(item, kind.elementType)))
-    if texts:
-        tests.append(F.exists(F.array(*texts), lambda text: (text < ":") & text.contains(".")))
-    return F.array_max(F.array(F.lit(False), *tests))
+def _may_hold_fraction(value: str, kind: DataType) -> str:
+    """Write a cheap SQL test for a text field that starts like a number and has a point."""
+    if isinstance(kind, StringType):
+        return f"({value} < ':' AND contains({value}, '.'))"
+    if isinstance(kind, StructType):
+        return " OR ".join(_may_hold_fraction(f"{value}.{f.name}", f.dataType) for f in kind)
+    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
+        return f"exists({value}, item -> {_may_hold_fraction('item', kind.elementType)})"
+    return "false"
 
 
 def is_json_object(text: Column) -> Column:

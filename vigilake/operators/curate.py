@@ -137,7 +137,7 @@ def parse_reports(
             schema.add(CHILD_LISTS[table], _TEXT_LIST)
         else:
             schema.add(CHILD_LISTS[table], ArrayType(_object_type(_fields(table, details))))
-    report = json_fields(F.col("payload"), schema).alias("report")
+    report = json_fields("payload", schema).alias("report")
     reports = raw.select("*", report).withColumnRenamed("report_key", REPORT_KEY)
     return reports.drop("payload", "_src_file", "_loaded_at")
 
@@ -145,7 +145,7 @@ def parse_reports(
 def with_report_key(rows: DataFrame, *more_fields: str) -> DataFrame:
     """Add the ``report_key`` of each ``payload``, and any other top-level fields, as text."""
     schema = _object_type(Field(name) for name in (REPORT_KEY, *more_fields))
-    return rows.select("*", json_fields(F.col("payload"), schema).alias("report")).select(
+    return rows.select("*", json_fields("payload", schema).alias("report")).select(
         *rows.columns,
         F.col(f"report.{REPORT_KEY}").alias("report_key"),
         *[f"report.{name}" for name in more_fields],

@@ -99,7 +99,7 @@ def _ingest(store: Store, data_dir: str, mode: str, **limits: int | str) -> Data
 def _raw_overview(store: Store) -> DataFrame:
     """Show each stored raw row by its lineage, event type and number of segments."""
     fields = StructType.fromDDL("event_type string, mdr_text array<struct<mdr_text_key: string>>")
-    reports = store.raw.read().select("*", json_fields(F.col("payload"), fields).alias("report"))
+    reports = store.raw.read().select("*", json_fields("payload", fields).alias("report"))
     text_count = F.coalesce(F.array_size("report.mdr_text"), F.lit(0)).alias("text_count")
     return reports.select(
         "report_key", PARTITION, "_export_date", "_src_file", "report.event_type", text_count

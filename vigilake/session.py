@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_STATIC_BROADCAST = "spark.sql.autoBroadcastJoinThreshold"
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -34,10 +36,15 @@ def create_session(
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Set the SQL options that the jobs are tuned for, unless the session has its own values."""
     defaults = {
+        # Size estimates for parsed JSON are far off, so broadcast only on sizes seen at run time.
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": spark.conf.get(_STATIC_BROADCAST),
+        _STATIC_BROADCAST: "-1",
         # Split a skewed join even if the step after it must then shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Payloads and archives unpack about tenfold, so even small files are worth splitting.
         "spark.sql.files.openCostInBytes": "256k",
+        # Few bytes can still be many partition files to write, so keep all cores busy.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # List many partition folders per task instead of one.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
             max(16, spark.sparkContext.defaultParallelism)

@@ -41,7 +41,8 @@ def capture_manifest(spark: SparkSession, location: str) -> DataFrame:
 
 def latest_capture(pages: DataFrame) -> DataFrame:
     """Keep the pages of the current manifest."""
-    return pages.where(F.col("captured_at") == pages.agg(F.max("captured_at")).scalar())
+    newest = pages.select("captured_at").orderBy(F.desc("captured_at")).first()
+    return pages.where(F.col("captured_at") == utc_timestamp(newest[0])) if newest else pages
 
 
 def file_name(url: Column) -> Column:
@@ -57,7 +58,7 @@ def partition_id(url: Column) -> Column:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    page = json_fields(F.col("raw_manifest"), StructType.fromDDL(_PAGE_SCHEMA)).alias("page")
+    page = json_fields("raw_manifest", StructType.fromDDL(_PAGE_SCHEMA)).alias("page")
     endpoint = F.col("page.results.device.event")
     return pages.select("page_id", "captured_at", page).select(
         "page_id",

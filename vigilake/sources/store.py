@@ -33,7 +33,7 @@ class Store:
 
         self.documents = self.partitioned("search/documents", schemas.DOCUMENTS)
         self.postings = self.partitioned("search/postings", schemas.POSTINGS, "term")
-        self.indexed_keys = self.partitioned("search/indexed_keys", schemas.INDEXED_KEYS)
+        self.indexed_keys = self.table("search/indexed_keys", schemas.INDEXED_KEYS)
         self.corpus_totals = self.table("search/corpus_totals", schemas.CORPUS_TOTALS)
         self.encoder = self.table("search/encoder", schemas.ENCODER)
         self.vectors = self.partitioned("search/vectors", schemas.VECTORS)
