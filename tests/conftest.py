@@ -1,12 +1,20 @@
+"""Shared fixtures.
+
+Small queries mostly wait for planning. So the ready-made queries that the selected tests ask for
+run in the background, a few at a time in a session of their own, and those tests come last.
+"""
+
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from tests import awkward
-from tests.support import write_inputs
+from tests.support import dicts, write_inputs
 from vigilake.frames import local_frame
 from vigilake.operators.classify import CueClassifier
+from vigilake.queries.catalog import QUERIES
 from vigilake.session import create_session
 from vigilake.sources import schemas
 from vigilake.sources.store import Store
@@ -14,7 +22,13 @@ from vigilake.sources.store import Store
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        # Thousands of tiny jobs gain more from quick compilation than from fast code.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+    }
     session = create_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
@@ -35,6 +49,38 @@ def empty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(params=["awkward_dir", "sample_dir", "empty_dir"])
+def data_dir(request) -> str:
+    """Each of the three input folders in turn."""
+    return request.getfixturevalue(request.param)
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=lambda item: "query_rows" in item.fixturenames)
+
+
+@pytest.fixture(scope="session", autouse=True)
+def running_queries(request):
+    cases = [i.callspec.params for i in request.session.items if "query_rows" in i.fixturenames]
+    session = request.getfixturevalue("spark").newSession() if cases else None
+
+    def run(query: str, data_dir: str) -> list[dict]:
+        return dicts(QUERIES[query](session, data_dir))
+
+    pool = ThreadPoolExecutor(max_workers=3)
+    yield {
+        (query, inputs): pool.submit(run, query, request.getfixturevalue(inputs))
+        for query, inputs in dict.fromkeys((case["query"], case["data_dir"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def query_rows(request, running_queries, query, data_dir):
+    """Give a function that waits for the rows of the test's ``query`` over its ``data_dir``."""
+    return running_queries[query, request.node.callspec.params["data_dir"]].result
+
+
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))

@@ -55,7 +55,8 @@ def test_search_applies_its_filters(run, installed):
     hits = run("search leaking {store} --where event_type=Malfunction --hits 100")
     matching = run(
         'sql {store} "SELECT DISTINCT mdr_text_key FROM narrative_enriched '
-        "WHERE event_type = 'Malfunction' AND narrative_text ILIKE '% leaking %'\""
+        "WHERE event_type = 'Malfunction' "
+        "AND narrative_text RLIKE '(?i)(?<![a-z])leaking(?![a-z])'\""
     )
     assert bag(hits, "mdr_text_key") == bag(matching.dropna(), "mdr_text_key") != {}
 

@@ -3,12 +3,10 @@
 import pytest
 
 from tests.support import bag, files_under, raw_frame, report
-from vigilake.frames import local_frame
 from vigilake.operators import classify
 from vigilake.operators.quality import IntegrityError
 from vigilake.operators.star import Star
 from vigilake.plans.enrichment import enrich_incremental, enrich_sample, enrich_until_done
-from vigilake.sources import schemas
 
 LONG = "the unit was dropped on the floor before it was used"
 
@@ -44,12 +42,13 @@ def test_batches_go_on_in_text_order_and_a_sample_replaces_them(store, inputs):
 
 def test_repeated_runs_pick_up_after_a_stop(store, inputs):
     enrich_incremental(*inputs, batch_size=1)
-    assert enrich_until_done(*inputs, batch_size=1).count() == 2
+    assert bag(enrich_until_done(*inputs, batch_size=1), "added") == {False: 1, True: 2}
     assert enriched(store) == ["10", "2", "3"]
 
 
-def test_a_cue_list_beyond_its_bound_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(classify, "MAX_CUES", 1)
-    cues = [dict(cue=cue, taxonomy="failure_mode", label_name="Use Error", weight=1) for cue in "ab"]
+def test_a_cue_list_beyond_its_bound_is_refused_rather_than_cut(spark):
+    cues = spark.range(classify.MAX_CUES + 1).selectExpr(
+        "string(id) AS cue", "'severity_bucket' AS taxonomy", "'Death' AS label_name", "1 AS weight"
+    )
     with pytest.raises(ValueError, match="cues"):
-        classify.CueClassifier(local_frame(spark, cues, schemas.LABEL_CUES))
+        classify.CueClassifier(cues)

@@ -19,11 +19,6 @@ from vigilake.sources import schemas
 from vigilake.sources.inputs import read_input
 
 
-@pytest.fixture(params=["awkward_dir", "sample_dir", "empty_dir"])
-def data_dir(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def grouped(rows: list[dict], column: str) -> dict:
     groups = defaultdict(list)
     for row in rows:
@@ -39,10 +34,11 @@ def near(count: int):
     return pytest.approx(count, abs=max(0.05 * count, 2) if count else 0)
 
 
-def test_cardinalities_are_within_five_percent(spark, data_dir):
+@pytest.mark.parametrize("query", ["cardinality_approx"])
+def test_cardinalities_are_within_five_percent(data_dir, query_rows):
     devices = stated("dim_device", data_dir)
     codes = grouped(devices, "product_code")
-    estimates = dicts(QUERIES["cardinality_approx"](spark, data_dir))
+    estimates = query_rows()
     assert len(estimates) == len(codes) + 1
     counted = ["mdr_report_key", "brand_name", "device_manufacturer_name", "lot_number"]
     for row in estimates:
@@ -50,10 +46,12 @@ def test_cardinalities_are_within_five_percent(spark, data_dir):
         assert list(row.values())[2:] == [len(own), *(near(distinct(own, c)) for c in counted)]
 
 
-def test_affected_reports_are_within_five_percent(spark, data_dir):
-    keyed = [r for r in stated("bridge_device_problem", data_dir) if r["mdr_report_key"] is not None]
+@pytest.mark.parametrize("query", ["affected_reports_approx"])
+def test_affected_reports_are_within_five_percent(data_dir, query_rows):
+    coded = stated("bridge_device_problem", data_dir)
+    keyed = [row for row in coded if row["mdr_report_key"] is not None]
     problems = grouped(keyed, "device_problem")
-    estimates = dicts(QUERIES["affected_reports_approx"](spark, data_dir))
+    estimates = query_rows()
     assert len(estimates) == len(problems) + 1
     for row in estimates:
         own = keyed if row["level"] == "all" else problems[row["device_problem"]]
@@ -73,10 +71,11 @@ def test_summaries_stay_small_and_count_shared_reports_once(spark):
     assert list(estimates) == [near(400_000)]
 
 
-def test_lag_quantiles_are_lags_of_nearly_the_right_rank(spark, data_dir):
+@pytest.mark.parametrize("query", ["lag_quantiles_approx"])
+def test_lag_quantiles_are_lags_of_nearly_the_right_rank(data_dir, query_rows):
     events = [e for e in stated("event_star", data_dir) if e["reporting_lag_days"] in range(36_501)]
     codes = grouped(events, "product_code")
-    estimates = dicts(QUERIES["lag_quantiles_approx"](spark, data_dir))
+    estimates = query_rows()
     assert len(estimates) == len(codes)
     for row in estimates:
         lags = sorted(event["reporting_lag_days"] for event in codes[row["product_code"]])
@@ -86,11 +85,12 @@ def test_lag_quantiles_are_lags_of_nearly_the_right_rank(spark, data_dir):
             assert min(abs(rank - level * len(lags)) for rank in ranks) <= 0.01 * len(lags) + 1
 
 
-def test_approximate_search_finds_nine_in_ten_of_the_best(spark, data_dir):
+@pytest.mark.parametrize("query", ["vector_search_approx"])
+def test_approximate_search_finds_nine_in_ten_of_the_best(data_dir, query_rows):
     scores = stated("cosine_scores", data_dir)
     cosine = {(row["request_id"], row["mdr_text_key"]): row["score"] for row in scores}
     exact = grouped(stated("vector_search", data_dir), "request_id")
-    hits = dicts(QUERIES["vector_search_approx"](spark, data_dir))
+    hits = query_rows()
     found = grouped(hits, "request_id")
     assert {id: distinct(own, "mdr_text_key") for id, own in found.items()} == {
         id: len(own) for id, own in exact.items()
@@ -102,13 +102,14 @@ def test_approximate_search_finds_nine_in_ten_of_the_best(spark, data_dir):
     assert good >= 0.9 * len(hits)
 
 
-def test_themes_are_tight_and_repeatable(spark, store, data_dir):
+@pytest.mark.parametrize("query", ["failure_theme_clusters"])
+def test_themes_are_tight_and_repeatable(spark, store, data_dir, query_rows):
     units = {}
     for row in input_rows(data_dir, "narrative_embeddings"):
         vector = np.array(row["embedding"] or [], dtype=float)
         if len(vector) == 64 and np.isfinite(vector).all() and vector.any():
             units[row["mdr_text_key"]] = vector / np.linalg.norm(vector)
-    rows = dicts(QUERIES["failure_theme_clusters"](spark, data_dir))
+    rows = query_rows()
     assert sorted(row["mdr_text_key"] for row in rows) == sorted(units)
     if not rows:
         return
@@ -128,9 +129,10 @@ def test_themes_are_tight_and_repeatable(spark, store, data_dir):
     assert distances.sum() <= 0.65 * ((points - points.mean(axis=0)) ** 2).sum()
 
 
-def test_embeddings_are_repeatable_unit_vectors_of_the_tokens(spark, data_dir):
+@pytest.mark.parametrize("query", ["embed_narratives"])
+def test_embeddings_are_repeatable_unit_vectors_of_the_tokens(spark, data_dir, query_rows):
     documents = stated("search_documents", data_dir)
-    embedded = dict(QUERIES["embed_narratives"](spark, data_dir).collect())
+    embedded = {row["mdr_text_key"]: row["embedding"] for row in query_rows()}
     assert len(embedded) == len(documents)
     by_text = {}
     for document in documents:
@@ -166,16 +168,17 @@ def test_the_stored_encoder_and_its_check_match_the_vectors(spark, store, sample
 
 
 @pytest.mark.parametrize(
-    ("name", "taxonomy", "margin"),
+    ("query", "taxonomy", "margin"),
     [("failure_mode_model", "failure_mode", 0.3), ("severity_model", "severity_bucket", 0.15)],
 )
-def test_models_beat_the_commonest_label_on_later_labels(spark, data_dir, name, taxonomy, margin):
+def test_models_beat_the_commonest_label_on_later_labels(data_dir, query_rows, taxonomy, margin):
     labels = [row for row in input_rows(data_dir, "event_enrichment") if row[taxonomy] is not None]
     labels.sort(key=lambda row: row[taxonomy], reverse=True)
     latest = {row["mdr_text_key"]: row for row in sorted(labels, key=lambda r: r["enriched_at"])}
-    texts = {d["mdr_text_key"]: d["narrative_text"] for d in stated("description_documents", data_dir)}
+    documents = stated("description_documents", data_dir)
+    texts = {document["mdr_text_key"]: document["narrative_text"] for document in documents}
 
-    rows, by_text = dicts(QUERIES[name](spark, data_dir)), {}
+    rows, by_text = query_rows(), {}
     assert sorted(row["mdr_text_key"] for row in rows) == sorted(texts)
     for row in rows:
         expected, predicted = ("unlabelled", None), row["predicted_label"]

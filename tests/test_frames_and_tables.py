@@ -21,11 +21,11 @@ def test_rows_are_numbered_across_many_ranges(spark, sql_settings):
     assert dict(numbered.collect()) == {value: 1000 - value for value in range(1000)}
 
 
-@pytest.mark.parametrize("rows", [0, 5, 6])
-def test_pages_hand_out_every_row_once(spark, rows):
-    pages = list(frames.pages(spark.range(rows).repartition(3), "id", 3))
-    assert all(0 < len(page) <= 3 for page in pages)
-    assert [row["id"] for page in pages for row in page] == list(range(rows))
+@pytest.mark.parametrize("rows", [0, 3, 5, 6])
+def test_waves_hand_out_every_row_once_and_in_order(spark, rows):
+    waves = [sorted(bag(wave, "id")) for wave in frames.waves(spark.range(rows), "id", 3)]
+    assert all(0 < len(wave) <= 3 for wave in waves)
+    assert sum(waves, []) == list(range(rows))
 
 
 def test_only_a_side_measured_as_small_is_broadcast(spark, sql_settings):

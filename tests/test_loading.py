@@ -21,7 +21,6 @@ from tests.support import (
 )
 from vigilake.frames import local_frame
 from vigilake.operators.quality import IntegrityError
-from vigilake.plans import ingest as loading
 from vigilake.plans.ingest import ingest, reconciled_ledger, repair
 from vigilake.plans.landing import land_deliveries
 from vigilake.sources import archives, manifest
@@ -101,7 +100,7 @@ def test_a_run_stopped_between_landing_and_recording_is_finished(spark, store, m
     ingest(store, *source, max_partitions=1)
     finished = files_under(store.raw.path)
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(loading, "record_results", stop)
+        patch.setattr(store.ledger, "append", stop)
         ingest(store, *source, files_per_wave=1)
     assert (keys(store), set(statuses(store))) == (["1", "2", "3"], {A})
 

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -48,12 +49,12 @@ def worded_reports() -> list[dict]:
 
 
 def test_a_planted_segment_ranks_first_with_its_citation(spark, store):
-    planted = report("7", ("t7", "THE TROCAR SEAL WAS LEAKING ON (B)(6)."), event_type="Injury")
+    planted = report("r7", ("t7", "THE TROCAR SEAL WAS LEAKING ON (B)(6)."), event_type="Injury")
     replace_raw(store, a=worded_reports(), b=[planted])
     refresh_index(store)
     by_keywords = search_store(store, requests_for(spark, "trocar seal leaking"), k=1).first()
     assert (by_keywords.mdr_text_key, by_keywords.redaction_flag) == ("t7", True)
-    assert by_keywords.source_url.endswith("search=mdr_report_key:7&limit=1")
+    assert by_keywords.source_url.endswith("search=mdr_report_key:r7&limit=1")
 
     refresh_vectors(store)
     injuries = [{"attribute_name": "event_type", "wanted": "Injury"}]
@@ -61,7 +62,7 @@ def test_a_planted_segment_ranks_first_with_its_citation(spark, store):
     assert bag(hits, "request_id", "mdr_text_key", "score") == {(0, "t7", 2 / 61): 1}
 
 
-def test_results_do_not_depend_on_the_size_of_a_batch(spark, awkward_dir, monkeypatch, sql_settings):
+def test_results_do_not_depend_on_batch_sizes(spark, awkward_dir, monkeypatch, sql_settings):
     monkeypatch.setattr(search, "REQUESTS_PER_BATCH", 9)
     sql_settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     for name in ("filtered_search", "vector_search"):
@@ -101,19 +102,20 @@ def test_semantic_hits_agree_with_labels_that_it_never_saw(spark, sample_dir):
     assert semantic > max(0.7, precision(stated("keyword_search", sample_dir)) + 0.1)
 
 
-@pytest.mark.parametrize("inputs", ["awkward_dir", "empty_dir"])
-def test_semantic_search_takes_odd_input(request, spark, inputs):
-    hits = dicts(QUERIES["semantic_text_search"](spark, request.getfixturevalue(inputs)))
+@pytest.mark.parametrize("query", ["semantic_text_search"])
+def test_semantic_hits_are_distinct_and_scored_by_cosine(query_rows):
+    hits = query_rows()
     assert len({(hit["request_id"], hit["mdr_text_key"]) for hit in hits}) == len(hits)
     assert all(-1.001 < hit["score"] < 1.001 for hit in hits)
 
 
-@pytest.mark.parametrize("inputs", ["awkward_dir", "sample_dir", "empty_dir"])
-def test_summaries_only_count_quote_and_cite_their_own_hits(request, spark, inputs):
-    data_dir = request.getfixturevalue(inputs)
-    summaries = dicts(QUERIES["failure_pattern_summary"](spark, data_dir))
+@pytest.mark.parametrize("query", ["failure_pattern_summary"])
+def test_summaries_only_count_quote_and_cite_their_own_hits(data_dir, query_rows):
+    summaries = query_rows()
     assert len(summaries) == len(input_rows(data_dir, "search_requests"))
-    all_hits, problems = stated("filtered_search", data_dir), stated("problem_star", data_dir)
+    all_hits, coded = stated("filtered_search", data_dir), defaultdict(set)
+    for row in stated("bridge_device_problem", data_dir):
+        coded[row["mdr_report_key"]] |= {row["device_problem"]} - {""}
     texts = {d["mdr_text_key"]: d["narrative_text"] for d in stated("search_documents", data_dir)}
 
     for summary in summaries:
@@ -125,11 +127,12 @@ def test_summaries_only_count_quote_and_cite_their_own_hits(request, spark, inpu
         assert ("are redacted" in summary["summary"]) == (redacted > 0)
         assert summary["summary"].endswith(NOTICE)
         assert bool(summary["patterns"]) == bool(hits)
+        support = Counter(problem for key in reports for problem in coded[key])
+        main_problems = Counter(
+            max(sorted(coded[key]), key=support.get, default="No coded problem") for key in reports
+        )
         for pattern in summary["patterns"]:
             key = pattern["mdr_text_key"]
             assert key in hits and f"segment {key}" in summary["summary"]
             assert pattern["quote"] in re.sub(r"\s+", " ", texts[key])
-            coded = [row for row in problems if row["device_problem"]]
-            citing = {r["mdr_report_key"] for r in coded if r["device_problem"] == pattern["problem"]}
-            uncoded = reports - {row["mdr_report_key"] for row in coded}
-            assert pattern["reports"] == len(reports & citing or uncoded)
+            assert pattern["reports"] == main_problems[pattern["problem"]]

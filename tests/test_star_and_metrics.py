@@ -100,7 +100,8 @@ def test_problems_count_each_report_once(star):
 
 
 def test_order_and_limit_break_ties_by_the_dimensions(star):
-    rows = query_metrics(star, ["report_count"], ["patient_sex"], order_by=["-report_count"], limit=2)
+    first_two = {"order_by": ["-report_count"], "limit": 2}
+    rows = query_metrics(star, ["report_count"], ["patient_sex"], **first_two)
     assert [tuple(row) for row in rows.collect()] == [("Unknown", 2), (None, 2)]
 
 

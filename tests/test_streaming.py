@@ -59,15 +59,17 @@ def test_archives_load_as_they_arrive(spark, store, feeder):
     def answer(partition: str, content: bytes) -> dict:
         return {"file_url": url_of(partition), "http_status": 200, "content": content}
 
+    def state() -> set:
+        return set(bag(reconciled_ledger(store), "partition_id", "status", "raw_rows"))
+
     pages, _ = published(spark, {"a-1": [], "b-1": [], "never-1": []})
     feed = feeder("report_archives", lambda stream: follow_archives(store, stream, pages))
     first = answer("a-1", archive([report("1"), report("1")]))
     feed([first, first, answer("b-1", b"no zip"), answer("unlisted-1", archive([report("9")]))])
-    state = "partition_id", "status", "raw_rows"
-    assert set(bag(reconciled_ledger(store), *state)) == {("a-1", "LOADED", 2), ("b-1", "FAILED", 0)}
+    assert state() == {("a-1", "LOADED", 2), ("b-1", "FAILED", 0)}
 
     feed([answer("b-1", archive([report("2")]))], replay_last_batch=True)
-    assert set(bag(reconciled_ledger(store), *state)) == {("a-1", "LOADED", 2), ("b-1", "LOADED", 1)}
+    assert state() == {("a-1", "LOADED", 2), ("b-1", "LOADED", 1)}
 
 
 def test_curated_tables_follow_the_ledger_of_their_store(spark, store):

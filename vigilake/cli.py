@@ -226,8 +226,9 @@ def run_enrich(spark: SparkSession, args: Arguments) -> DataFrame:
     inputs = store, Star.stored(store).narratives, _classifier(store, args)
     if args.extent == "sample":
         return enrichment.enrich_sample(*inputs, args.sample_size, args.min_corpus_rows)
-    job = enrichment.enrich_incremental if args.extent == "batch" else enrichment.enrich_until_done
-    return job(*inputs, args.batch_size)
+    if args.extent == "batch":
+        return enrichment.enrich_incremental(*inputs, args.batch_size)
+    return enrichment.enrich_until_done(*inputs, args.batch_size).where("added").drop("added")
 
 
 @command("train", "--store", "--test-from")

@@ -24,14 +24,18 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def measured(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """Pin one side of a join, and mark it for broadcast only if it turns out to be small."""
-    rows = pin(rows)
+def broadcast_if_small(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Measure pinned rows, and mark them for broadcast only if they are few enough bytes."""
     row_bytes = F.octet_length(F.to_json(F.struct("*"))) + _BYTES_PER_ROW
     size = rows.agg(F.sum(row_bytes)).first()[0] or 0
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def measured(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """Pin and measure one side of a join, so that if it is small the other isn't shuffled."""
+    return broadcast_if_small(pin(rows), max_bytes)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str | StructType
 ) -> DataFrame:
@@ -40,18 +44,6 @@ def local_frame(
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(struct)), struct)
 
 
-def pages(rows: DataFrame, key: str, size: int) -> Iterator[list[dict[str, Any]]]:
-    """Hand out a to-do list in the order of a unique key, at most ``size`` rows at a time."""
-    if size < 1:
-        raise ValueError("the page size must be positive")
-    remaining = rows
-    while page := remaining.orderBy(key).limit(size).collect():
-        yield [row.asDict(recursive=True) for row in page]
-        if len(page) < size:
-            return
-        remaining = rows.where(F.col(key) > page[-1][key])
-
-
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """Union by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -105,6 +97,23 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     )
 
 
+def waves(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
+    """Cut a to-do list into frames of at most ``size`` rows, in the order of a unique key.
+
+    The rows are read more than once, so pin them unless they are cheap.
+    """
+    if size < 1:
+        raise ValueError("the size of a wave must be positive")
+    count = rows.count()
+    if count > size:
+        numbered = number_rows(rows, [key], "_number")
+        for done in range(0, count, size):
+            wave = numbered.where(F.col("_number").between(done + 1, done + size))
+            yield pin(wave.drop("_number"))
+    elif count:
+        yield rows
+
+
 def join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join on a text key in a form that lets Spark split the task of a hot or null key.
 

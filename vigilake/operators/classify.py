@@ -101,11 +101,11 @@ def keyed_descriptions(narratives: DataFrame) -> DataFrame:
 
 def one_per_segment(descriptions: DataFrame) -> DataFrame:
     """Settle repeated text keys in favour of the least text, then the least report key."""
-    rows = descriptions.select(TEXT_KEY, REPORT_KEY, "text_type_code", "narrative_text")
+    rows = descriptions.select(TEXT_KEY, REPORT_KEY, "narrative_text")
     return first_per_key(rows, [TEXT_KEY], ["narrative_text", REPORT_KEY])
 
 
 def pending_descriptions(narratives: DataFrame, enrichment: DataFrame) -> DataFrame:
-    """Give one row for each description that has no enrichment row yet."""
+    """Keep the keyed descriptions that have no enrichment row yet."""
     done = enrichment.select(TEXT_KEY).distinct()
-    return one_per_segment(join_on_key(keyed_descriptions(narratives), done, TEXT_KEY, "left_anti"))
+    return join_on_key(keyed_descriptions(narratives), done, TEXT_KEY, "left_anti")

@@ -43,8 +43,7 @@ def is_searchable() -> Column:
     return F.col("narrative_length") >= MIN_SEARCHABLE_LENGTH
 
 
-def _cite(segments: DataFrame, events: DataFrame, devices: DataFrame, base_url: str) -> DataFrame:
-    context = join_on_key(events, device_primary(devices), REPORT_KEY, "left")
+def _with_citations(rows: DataFrame, base_url: str) -> DataFrame:
     title = F.concat(
         F.coalesce("brand_name", F.lit("(unknown device)")),
         F.lit(" - "),
@@ -54,15 +53,15 @@ def _cite(segments: DataFrame, events: DataFrame, devices: DataFrame, base_url:
     )
     before_key, after_key = REPORT_PATH.split("%s")
     url = F.concat(F.lit(base_url + before_key), REPORT_KEY, F.lit(after_key))
-    cited = join_on_key(segments, context, REPORT_KEY)
-    return cited.withColumns({"citation_title": title, "source_url": url})
+    return rows.withColumns({"citation_title": title, "source_url": url})
 
 
 def search_corpus(star: Star, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Pair every searchable segment with every event row of its report."""
     events = star.events.select(REPORT_KEY, *_EVENT_ATTRIBUTES)
-    segments = star.narratives.where(is_searchable())
-    return _cite(segments, events, star.devices, base_url).select(*CORPUS_COLUMNS)
+    rows = join_on_key(star.narratives.where(is_searchable()), events, REPORT_KEY)
+    rows = join_on_key(rows, device_primary(star.devices), REPORT_KEY, "left")
+    return _with_citations(rows, base_url).select(*CORPUS_COLUMNS)
 
 
 def _citable(narratives: DataFrame) -> DataFrame:
@@ -87,7 +86,8 @@ def citable_segments(narratives: DataFrame) -> DataFrame:
 def _as_documents(segments: DataFrame, star: Star, base_url: str) -> DataFrame:
     events = star.events.select(REPORT_KEY, *_EVENT_ATTRIBUTES)
     events = first_per_key(events, [REPORT_KEY], nulls_last(*_EVENT_ATTRIBUTES))
-    cited = _cite(segments, events, star.devices, base_url)
+    reports = events.join(device_primary(star.devices), REPORT_KEY, "left")
+    cited = _with_citations(join_on_key(segments, reports, REPORT_KEY), base_url)
     return cited.select(*CORPUS_COLUMNS, "token_count", PARTITION)
 
 

@@ -85,7 +85,7 @@ class LabelModel:
         return self.stages.transform(phrased).select(
             *segments.columns,
             labels[F.col("prediction").cast("int")].alias("predicted_label"),
-            F.array_max(vector_to_array("probability")).alias("confidence"),
+            F.round(F.array_max(vector_to_array("probability")), 6).alias("confidence"),
         )
 
 

@@ -162,5 +162,5 @@ def narrative_enriched(star: Star) -> DataFrame:
     events = star.events.select(
         REPORT_KEY, "event_type", "date_received", "report_year", "reporter_occupation_code"
     )
-    context = join_on_key(events, device_primary(star.devices), REPORT_KEY, "left")
-    return join_on_key(segments, context, REPORT_KEY)
+    rows = join_on_key(segments, events, REPORT_KEY)
+    return join_on_key(rows, device_primary(star.devices), REPORT_KEY, "left")

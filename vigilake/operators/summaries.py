@@ -4,7 +4,7 @@ A summary only counts, quotes and cites; it has no word that the hits don't supp
 gathered into a list here belongs to the few hits of one request.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigilake.frames import first_per_key, measured, top_per_key
@@ -32,28 +32,34 @@ def _listed(order: Column, item: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(order.alias("at"), item.alias("item"))))["item"]
 
 
+def _main_problems(hits: DataFrame, problems: DataFrame) -> DataFrame:
+    """Give each hit report the one of its coded problems that is commonest in its request."""
+    report = ["request_id", REPORT_KEY]
+    coded = problems.where(has_value("device_problem")).join(hits, REPORT_KEY)
+    support = F.count("*").over(Window.partitionBy("request_id", "device_problem"))
+    rated = coded.select(*report, "device_problem").distinct().withColumn("support", support)
+    return first_per_key(rated, report, [F.desc("support"), "device_problem"])
+
+
 def _patterns(hits: DataFrame, documents: DataFrame, problems: DataFrame) -> DataFrame:
-    """Give each request's leading coded problems, each with its best hit as the example."""
-    hit = ["request_id", TEXT_KEY]
+    """Group each request's reports by main problem, and quote the largest groups' best hits."""
     quote = _best_sentence(F.col("narrative_text"), distinct_terms(F.col("query_text")))
-    quoted = documents.select(TEXT_KEY, "narrative_text").join(hits, TEXT_KEY)
-    coded = problems.where(has_value("device_problem")).join(hits, REPORT_KEY)
     problem = F.coalesce("device_problem", F.lit("No coded problem")).alias("problem")
     example = F.struct(
         "hit_rank", TEXT_KEY, REPORT_KEY, "report_number", "source_url", "redaction_flag", "quote"
     )
-    counts = (
-        quoted.withColumn("quote", quote)
-        .join(coded.select(*hit, "device_problem").distinct(), hit, "left")
+    groups = (
+        documents.select(TEXT_KEY, "narrative_text")
+        .join(hits, TEXT_KEY)
+        .withColumn("quote", quote)
+        .join(_main_problems(hits, problems), ["request_id", REPORT_KEY], "left")
         .groupBy("request_id", problem)
         .agg(F.count_distinct(REPORT_KEY).alias("reports"), F.min(example).alias("example"))
         .select("request_id", "problem", "reports", "example.*")
     )
-    order = [F.desc("reports"), "hit_rank", "problem"]
-    # One hit is the example of one pattern only, so a summary never cites a segment twice.
-    distinct = first_per_key(counts, hit, order)
-    pattern = F.struct(*(name for name in counts.columns if name != "request_id"))
-    leading = top_per_key(distinct, ["request_id"], order, PATTERNS, "place")
+    pattern = F.struct(*(name for name in groups.columns if name != "request_id"))
+    order = [F.desc("reports"), "hit_rank"]
+    leading = top_per_key(groups, ["request_id"], order, PATTERNS, "place")
     return leading.groupBy("request_id").agg(_listed(F.col("place"), pattern).alias("patterns"))
 
 

@@ -5,7 +5,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.frames import pin, stack
 from vigilake.names import DEVICES, EVENTS, NARRATIVES, REPORT_KEY, TEXT_KEY
 from vigilake.operators import classify, corpus, evidence
 from vigilake.plans import enrichment, training
@@ -44,7 +43,7 @@ def enrich_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the enrichment table with a classified sample of 200 descriptions."""
     return enrichment.enrich_sample(
         working_copy(spark, data_dir, "event_enrichment"),
-        lazy_star(spark, data_dir).narratives,
+        parsed_star(spark, data_dir, NARRATIVES).narratives,
         cue_classifier(spark, data_dir),
         min_corpus_rows=MIN_CORPUS_ROWS,
     ).drop("enriched_at")
@@ -54,7 +53,7 @@ def enrich_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the next batch of descriptions without labels, and give the appended rows."""
     return enrichment.enrich_incremental(
         working_copy(spark, data_dir, "event_enrichment"),
-        lazy_star(spark, data_dir).narratives,
+        parsed_star(spark, data_dir, NARRATIVES).narratives,
         cue_classifier(spark, data_dir),
     ).drop("enriched_at")
 
@@ -62,18 +61,15 @@ def enrich_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 def enrich_until_done(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off all pending descriptions in two bounded runs; count old and new rows per label."""
     store = working_copy(spark, data_dir, "event_enrichment")
-    earlier = read_input(spark, data_dir, "event_enrichment")
-    backlog = pin(classify.pending_descriptions(lazy_star(spark, data_dir).narratives, earlier))
-    half = max((backlog.count() + 1) // 2, 1)
-    added = enrichment.enrich_until_done(store, backlog, cue_classifier(spark, data_dir), half)
-    return (
-        stack([earlier, added.withColumn("added_key", F.col(REPORT_KEY))])
-        .groupBy(*classify.TAXONOMIES)
-        .agg(
-            F.count_if(F.isnull("added_key")).alias("earlier_rows"),
-            F.count("added_key").alias("added_rows"),
-            F.count_distinct("added_key").alias("added_reports"),
-        )
+    narratives = parsed_star(spark, data_dir, NARRATIVES).narratives
+    pending = classify.pending_descriptions(narratives, store.enrichment.read())
+    half = max((pending.select(TEXT_KEY).distinct().count() + 1) // 2, 1)
+    stored = enrichment.enrich_until_done(store, narratives, cue_classifier(spark, data_dir), half)
+    added = F.col("added")
+    return stored.groupBy(*classify.TAXONOMIES).agg(
+        F.count_if(~added).alias("earlier_rows"),
+        F.count_if(added).alias("added_rows"),
+        F.count_distinct(F.when(added, F.col(REPORT_KEY))).alias("added_reports"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vigilake.frames import Order, first_per_key, local_frame, stack
+from vigilake.frames import Order, first_per_key, join_on_key, local_frame, stack
 from vigilake.names import PARTITION
 from vigilake.sources import paths
 
@@ -87,11 +87,7 @@ class PartitionedTable(Table):
 
     def read_partitions(self, wanted: DataFrame) -> DataFrame:
         """Read just the partitions that the ``_partition`` column of ``wanted`` names."""
-        wanted = wanted.select(PARTITION).distinct()
-        named = [row[PARTITION] for row in wanted.take(MAX_NAMED_PARTITIONS + 1)]
-        if len(named) > MAX_NAMED_PARTITIONS:
-            return self.read().join(wanted, PARTITION, "left_semi").select(self.schema.names)
-        return self.read().where(F.col(PARTITION).isin(named))
+        return only_partitions(self.read(), wanted)
 
     def replace_partitions(self, rows: DataFrame, emptied: DataFrame) -> None:
         """Replace the partitions that ``rows`` has, and clear those that ``emptied`` names."""
@@ -126,6 +122,15 @@ class PartitionedTable(Table):
         return _with_partition_id(rows).where(F.isnull(_TOMBSTONE)).select(self.schema.names)
 
 
+def only_partitions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Keep the rows of some partitions; unless they are very many, the scan skips all others."""
+    wanted = wanted.select(PARTITION).distinct()
+    named = [row[PARTITION] for row in wanted.orderBy(PARTITION).take(MAX_NAMED_PARTITIONS + 1)]
+    if len(named) > MAX_NAMED_PARTITIONS:
+        return join_on_key(rows, wanted, PARTITION, "left_semi")
+    return rows.where(F.col(PARTITION).isin(named))
+
+
 def _with_partition_id(rows: DataFrame) -> DataFrame:
     """Undo Spark's reading of the folder of an empty partition id as null."""
     return rows.withColumn(PARTITION, F.coalesce(PARTITION, F.lit("")))

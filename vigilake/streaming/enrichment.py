@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vigilake.frames import first_per_key, measured, pin, stack
+from vigilake.frames import broadcast_if_small, first_per_key, pin, stack
 from vigilake.names import NARRATIVES, TEXT_KEY
 from vigilake.operators.classify import Classifier, keyed_descriptions, one_per_segment
 from vigilake.operators.curate import curate
-from vigilake.plans.enrichment import label_first
+from vigilake.plans.enrichment import label
 from vigilake.sources.store import Store
 from vigilake.streaming import runner
 
@@ -20,7 +20,7 @@ def enrich_arrivals(store: Store, classify: Classifier, descriptions: DataFrame)
     """
     table = store.streamed_enrichment
     arrivals = pin(one_per_segment(descriptions))
-    keys = measured(arrivals.select(TEXT_KEY))
+    keys = broadcast_if_small(arrivals.select(TEXT_KEY))
     done = store.enrichment.read().join(keys, TEXT_KEY, "left_semi").select(TEXT_KEY).distinct()
     stored = table.read().join(keys, TEXT_KEY, "left_semi")
 
@@ -28,7 +28,7 @@ def enrich_arrivals(store: Store, classify: Classifier, descriptions: DataFrame)
     stored_first = F.asc_nulls_last("enriched_at")
     winners = first_per_key(contest, table.keys, [*table.order, stored_first])
     new = winners.where(F.isnull("enriched_at")).select(arrivals.columns)
-    table.append(label_first(new, classify, limit=None))
+    table.append(label(new, classify))
 
 
 def follow_descriptions(
