@@ -24,9 +24,14 @@ from vigilake.sources.store import Store
 def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
-        # Thousands of tiny jobs gain more from quick compilation than from fast code.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain more from quick compilation and small buffers than from
+        # fast code.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+            " -Xmn1g -XX:+UseTransparentHugePages -XX:+IgnoreUnrecognizedVMOptions"
+        ),
+        "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "5000",
     }
     session = create_session("local[*]", settings)

@@ -4,7 +4,7 @@ import shlex
 
 import pytest
 
-from tests.support import bag
+from tests.support import assert_same_rows, bag, dicts, stated
 from vigilake.cli import COMMANDS, main
 from vigilake.operators.notice import NOTICE, notice_of
 
@@ -78,6 +78,48 @@ def test_the_checks_find_a_sound_store(run, installed):
     assert bag(profile, "amount") == {installed.raw_rows: 3}
 
 
+@pytest.fixture(scope="module")
+def adopted(run, tmp_path_factory) -> str:
+    """A published store that holds exactly the sample's raw rows."""
+    store = f"--store {tmp_path_factory.mktemp('adopted')}/store"
+    for job in ("adopt raw_device_event {data}", "curate", "publish"):
+        run(f"{job} {store}")
+    return store
+
+
+@pytest.mark.parametrize(
+    ("question", "query"),
+    [
+        ("recent-count --device 'infusion pump' --as-of 2026-06-30", "recent_event_count"),
+        ("top-manufacturers --device 'surgical stapler'", "top_manufacturers"),
+        ("top-problems --device 'insulin pump'", "top_problem_outcomes"),
+        ("top-maker-outcomes --device 'surgical stapler'", "top_manufacturer_outcomes"),
+        ("compare", "compare_devices"),
+        ("trend", "product_code_trend"),
+        ("spikes", "spike_detection"),
+        ("device-profile --device 'infusion pump' --as-of 2026-06-30", "device_profile"),
+        ("failure-modes --device 'insulin pump' --year 2025 {cues}", "device_failure_modes"),
+        ("spike-year --device 'coronary stent'", "spike_year_evidence"),
+        ("most-deaths", "top_death_code_evidence"),
+        ("mentions 'device migration'", "mention_outcomes"),
+        ("harms", "problem_harm_matrix"),
+        ("triage {cues}", "severity_triage"),
+    ],
+)
+def test_a_question_to_a_store_is_answered_like_its_sql(run, adopted, sample_dir, question, query):
+    assert_same_rows(dicts(run(f"{question} {adopted}")), stated(query, sample_dir))
+
+
+def test_search_hits_can_be_summed_up(run, installed):
+    (summary,) = run("search leaking {store} --hits 3 --summary").collect()
+    assert summary.segments == 3 and summary.summary.endswith(NOTICE)
+
+
+def test_a_question_about_a_device_needs_one(spark, tmp_path, capsys):
+    assert main(["top-problems", "--store", str(tmp_path)]) == 1
+    assert "--device or --code" in capsys.readouterr().err
+
+
 def test_a_ready_made_query_is_printed(spark, sample_dir, capsys):
     assert main(["query", "load_status", "--data", sample_dir]) == 0
     assert "LOADED" in capsys.readouterr().out

@@ -21,6 +21,21 @@ def test_rows_are_numbered_across_many_ranges(spark, sql_settings):
     assert dict(numbered.collect()) == {value: 1000 - value for value in range(1000)}
 
 
+def test_a_key_is_numbered_across_many_ranges(spark, sql_settings):
+    sql_settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(900).withColumn("key", F.when(F.col("id") < 800, "hot").otherwise("cold"))
+    numbered = frames.number_within(rows, "key", ["id"], "place", "size")
+    expected = [(n, n + 1, 800) if n < 800 else (n, n - 799, 100) for n in range(900)]
+    assert sorted(bag(numbered, "id", "place", "size").elements()) == expected
+
+
+@pytest.mark.parametrize("most_for_one_task", [2, 100])
+def test_the_first_rows_are_the_same_by_either_way(spark, monkeypatch, most_for_one_task):
+    monkeypatch.setattr(frames, "ROWS_FOR_ONE_TASK", most_for_one_task)
+    first = frames.first_rows(spark.range(50).repartition(4), [F.desc("id")], 3)
+    assert sorted(bag(first, "id").elements()) == [47, 48, 49]
+
+
 @pytest.mark.parametrize("rows", [0, 3, 5, 6])
 def test_waves_hand_out_every_row_once_and_in_order(spark, rows):
     waves = [sorted(bag(wave, "id")) for wave in frames.waves(spark.range(rows), "id", 3)]

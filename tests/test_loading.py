@@ -23,7 +23,7 @@ from vigilake.frames import local_frame
 from vigilake.operators.quality import IntegrityError
 from vigilake.plans.ingest import ingest, reconciled_ledger, repair
 from vigilake.plans.landing import land_deliveries
-from vigilake.sources import archives, manifest
+from vigilake.sources import archives, manifest, paths
 from vigilake.sources.staging import Stage
 
 A, B, C = "2015q1-0001", "2021q2-0001", "all_other-0001"
@@ -132,6 +132,24 @@ def test_a_large_archive_is_staged_in_pieces_that_keep_its_order(spark, tmp_path
     assert read_back == {n + 1: str(n) for n in range(25)}
 
 
+def test_staging_again_shows_no_old_reports_and_removes_no_other_files(spark, tmp_path):
+    stage, bystander = Stage(spark, str(tmp_path)), tmp_path / "notes.txt"
+    bystander.write_text("not staged")
+    for files in (FILES, {A: [], B: b"no zip", C: [report("4")]}):
+        pages, source = published(spark, files)
+        stage.write(archives.unpack(source.fetch(manifest.current_files(pages))))
+    assert bag(stage.reports(), "partition_id") == {C: 1}
+    assert bystander.exists()
+
+
+def test_a_temporary_folder_is_removed_even_after_a_failure(spark):
+    with pytest.raises(InterruptedError), paths.temporary_folder(spark, "trial") as folder:
+        spark.range(1).write.parquet(folder)
+        raise InterruptedError
+    assert not paths.exists(spark, folder)
+    assert paths.exists(spark, folder.rpartition("/")[0])
+
+
 @pytest.fixture
 def mirror(spark, tmp_path):
     """A manifest file that lists two archives on disk, of which only the first is there."""

@@ -4,6 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from tests.support import (
@@ -17,13 +18,15 @@ from tests.support import (
     stated,
 )
 from vigilake.frames import local_frame
-from vigilake.operators import corpus, encoders, search
+from vigilake.operators import corpus, encoders, search, vector_tasks
+from vigilake.operators.keyword_index import StoredIndex
 from vigilake.operators.notice import NOTICE
 from vigilake.operators.star import Star
-from vigilake.plans.indexing import refresh_index
+from vigilake.plans.indexing import build_index, refresh_index
 from vigilake.plans.vectors import refresh_vectors, search_store
 from vigilake.queries.catalog import QUERIES
 from vigilake.sources import schemas
+from vigilake.sources.inputs import read_input
 
 WORDINGS = {
     "Leak": ["was leaking", "let fluid seep", "kept dripping"],
@@ -69,6 +72,31 @@ def test_results_do_not_depend_on_batch_sizes(spark, awkward_dir, monkeypatch, s
         assert_same_rows(dicts(QUERIES[name](spark, awkward_dir)), stated(name, awkward_dir))
 
 
+def test_the_stored_index_answers_like_the_sql(spark, store, awkward_dir):
+    raw, requests, vectors = (
+        read_input(spark, awkward_dir, name)
+        for name in ("raw_device_event", "search_requests", "narrative_embeddings")
+    )
+    build_index(store, Star.over_raw(raw))
+    by_keywords = search.keyword_search(StoredIndex(store), requests)
+    assert_same_rows(dicts(by_keywords), stated("keyword_search", awkward_dir))
+    filtered = search.hybrid_search(StoredIndex(store), vectors, requests, k=15)
+    assert_same_rows(dicts(filtered), stated("filtered_search", awkward_dir))
+
+
+def test_a_task_passes_on_only_the_first_of_countless_tied_copies():
+    keys = [f"{number:04d}" for number in range(3000)]
+    random.Random(1).shuffle(keys)
+    copies = pa.table(
+        {"mdr_text_key": keys, "embedding": [[3.0, 4.0]] * 3000, "passes": [[True]] * 3000}
+    )
+    requests = [{"request_id": 1, "filter_slot": 0, "embedding": [1.0, 0.0]}]
+    scorer = vector_tasks.cosine_scorer(requests)
+    kept = vector_tasks.best_scores(copies.to_batches(1000), scorer, requests, depth=2)
+    kept_keys = sorted(pa.Table.from_batches(kept)["mdr_text_key"].to_pylist())
+    assert len(kept_keys) == 6 and kept_keys[:2] == ["0000", "0001"]
+
+
 def test_semantic_search_finds_a_failure_in_other_words(spark):
     star = Star.over_raw(raw_frame(spark, worded_reports()))
     requests = requests_for(spark, "valve leaking", "lost link", "unheard")

@@ -15,6 +15,8 @@ from vigilake.session import shared_folder
 Order = Sequence[Column | str]
 
 BROADCAST_BYTES = 64 << 20
+ROWS_FOR_ONE_TASK = 50_000
+
 _BYTES_PER_ROW = 48
 
 
@@ -97,6 +99,21 @@ def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     )
 
 
+def number_within(rows: DataFrame, key: str, order: Order, name: str, size: str) -> DataFrame:
+    """Number each key's rows from 1 and add their count, without a task that holds a whole key."""
+    numbered = number_rows(rows, [key, *order], name)
+    groups = numbered.groupBy(key).agg(F.min(name).alias("_first"), F.count("*").alias(size))
+    from_one = F.col(name) - F.col("_first") + 1
+    return join_on_key(numbered, groups, key).withColumn(name, from_one).drop("_first")
+
+
+def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
+    """Keep the first rows of a total order, even if they are too many for one task."""
+    if count <= ROWS_FOR_ONE_TASK:
+        return rows.orderBy(*order).limit(count)
+    return number_rows(rows, order, "_number").where(F.col("_number") <= count).drop("_number")
+
+
 def waves(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
     """Cut a to-do list into frames of at most ``size`` rows, in the order of a unique key.
 

@@ -1,7 +1,7 @@
 """Tests on text, and the tokenizer that search and the learned models share."""
 
 import operator
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -45,6 +45,11 @@ def tokens(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(spaced), " "), "")
 
 
+def token_count(text: Column) -> Column:
+    """Count a text's tokens."""
+    return F.regexp_count(text, F.lit(r"[\p{L}\p{Nd}]+"))
+
+
 def distinct_terms(text: Column) -> Column:
     """Give each token of a text once."""
     return F.array_distinct(tokens(text))
@@ -55,9 +60,8 @@ def _using(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def term_counts(text: Column, only: Sequence[str] | None = None) -> Column:
+def term_counts(text: Column) -> Column:
     """Give each ``term`` of a text with its ``occurrences``: the runs in its sorted tokens."""
-    found = tokens(text) if only is None else F.filter(tokens(text), lambda word: word.isin(*only))
 
     def runs(words: Column) -> Column:
         def end_of_run(word: Column, index: Column) -> Column:
@@ -74,7 +78,7 @@ def term_counts(text: Column, only: Sequence[str] | None = None) -> Column:
 
         return _using(F.array_remove(F.transform(words, end_of_run), 0), counted)
 
-    return _using(F.sort_array(found), runs)
+    return _using(F.sort_array(tokens(text)), runs)
 
 
 def words_and_pairs(text: Column) -> Column:

@@ -6,8 +6,8 @@ A citation names a segment, never a report: one report has many segments.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.frames import first_per_key, join_on_key, measured, nulls_last
-from vigilake.functions.text import tokens
+from vigilake.frames import first_per_key, join_on_key, measured, nulls_last, pin
+from vigilake.functions.text import token_count
 from vigilake.names import PARTITION, REPORT_KEY, TEXT_KEY
 from vigilake.operators.star import Cohort, Star, device_primary
 
@@ -74,29 +74,44 @@ def citation_ids(narratives: DataFrame) -> DataFrame:
 
 
 def citable_segments(narratives: DataFrame) -> DataFrame:
-    """Choose the one searchable segment that each text key stands for, and count its tokens.
+    """Choose the one searchable segment that each text key stands for.
 
     These are the search documents without their event and device attributes.
     """
     order = nulls_last("narrative_text", REPORT_KEY, "text_type_code", PARTITION)
-    segments = first_per_key(_citable(narratives), [TEXT_KEY], order)
-    return segments.withColumn("token_count", F.array_size(tokens(F.col("narrative_text"))))
+    return first_per_key(_citable(narratives), [TEXT_KEY], order)
 
 
-def _as_documents(segments: DataFrame, star: Star, base_url: str) -> DataFrame:
+def with_attributes(segments: DataFrame, star: Star, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Add the event, device and citation columns to segments; drop those of unknown reports.
+
+    A report's events are reduced to one first, so repeated reports don't multiply segments.
+    """
     events = star.events.select(REPORT_KEY, *_EVENT_ATTRIBUTES)
     events = first_per_key(events, [REPORT_KEY], nulls_last(*_EVENT_ATTRIBUTES))
     reports = events.join(device_primary(star.devices), REPORT_KEY, "left")
-    cited = _with_citations(join_on_key(segments, reports, REPORT_KEY), base_url)
-    return cited.select(*CORPUS_COLUMNS, "token_count", PARTITION)
+    reports = reports.drop("generic_name", "device_manufacturer_name")
+    return _with_citations(join_on_key(segments, reports, REPORT_KEY), base_url)
 
 
 def search_documents(star: Star, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Reduce the corpus to one document per text key.
+    """Reduce the corpus to one document per text key, and count its tokens."""
+    length = token_count(F.col("narrative_text"))
+    segments = citable_segments(star.narratives).withColumn("token_count", length)
+    documents = with_attributes(segments, star, base_url)
+    return documents.select(*CORPUS_COLUMNS, "token_count", PARTITION)
 
-    Segments and events are each reduced before they meet, so repeated reports don't multiply.
-    """
-    return _as_documents(citable_segments(star.narratives), star, base_url)
+
+def segments_with_keys(narratives: DataFrame, text_keys: DataFrame) -> DataFrame:
+    """Give the citable segments of some text keys without choosing all the others."""
+    return citable_segments(narratives.join(text_keys, TEXT_KEY, "left_semi"))
+
+
+def cite(hits: DataFrame, star: Star, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Put its search document beside each hit, building only the documents that were hit."""
+    hits = measured(hits)
+    found = pin(segments_with_keys(star.narratives, hits).join(hits, TEXT_KEY))
+    return with_attributes(found, star.of_reports(found), base_url)
 
 
 def cohort_documents(cohort: Cohort, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
@@ -105,5 +120,4 @@ def cohort_documents(cohort: Cohort, base_url: str = DEFAULT_BASE_URL) -> DataFr
     A segment of another report can share a text key and win it, so those are looked at too.
     """
     text_keys = measured(cohort.narratives.select(TEXT_KEY).dropna().distinct())
-    contenders = cohort.whole.narratives.join(text_keys, TEXT_KEY, "left_semi")
-    return _as_documents(citable_segments(contenders), cohort, base_url)
+    return with_attributes(segments_with_keys(cohort.whole.narratives, text_keys), cohort, base_url)

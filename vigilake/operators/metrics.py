@@ -101,6 +101,7 @@ def query_metrics(
     problem_filters = [each for each in where if PROBLEM_DIMENSION in each.dimensions]
     event_filters = [each for each in where if PROBLEM_DIMENSION not in each.dimensions]
     rows = select_events(star, event_filters, dimensions)
+    affected = F.count_distinct("_citing_key")
 
     if PROBLEM_DIMENSION in dimensions:
         slices = rows.select(REPORT_KEY, *(d for d in dimensions if d != PROBLEM_DIMENSION))
@@ -108,13 +109,14 @@ def query_metrics(
         if event_filters or len(dimensions) > 1:
             how = "inner" if event_filters else "left"
             rows = join_on_key(rows, slices.distinct(), REPORT_KEY, how)
-        rows = rows.withColumn("_citing_key", F.col(REPORT_KEY))
+        # Both sides are distinct, so no group holds a report twice.
+        affected = F.count(REPORT_KEY)
     elif problem_filters or PROBLEM_METRIC in metrics:
         citing = star.problems.where(_all(problem_filters)).select(REPORT_KEY).distinct()
         citing = citing.withColumn("_citing_key", F.col(REPORT_KEY))
         rows = join_on_key(rows, citing, REPORT_KEY, "inner" if problem_filters else "left")
 
-    aggregates = {**EVENT_METRICS, PROBLEM_METRIC: lambda: F.count_distinct("_citing_key")}
+    aggregates = {**EVENT_METRICS, PROBLEM_METRIC: lambda: affected}
     result = rows.groupBy(*dimensions).agg(*[aggregates[name]().alias(name) for name in metrics])
     if dimensions and (order_by or limit is not None):
         result = result.orderBy(*map(_sort_key, order_by), *nulls_last(*dimensions))

@@ -6,10 +6,10 @@ A ``device`` is a filter made by ``metrics.device_named`` or ``metrics.device_co
 import calendar
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.frames import first_per_key, top
+from vigilake.frames import first_per_key, number_within, top
 from vigilake.functions.text import has_value
 from vigilake.names import REPORT_KEY
 from vigilake.operators.metrics import (
@@ -75,14 +75,10 @@ def compare_devices(star: Star, device: Filter | None = None) -> DataFrame:
     brand = ["product_code", "brand_name"]
     where = [*map(_known, brand), *([device] if device else [])]
 
-    same_code = Window.partitionBy("product_code")
-    by_reports = same_code.orderBy(F.desc("report_count"), "brand_name")
-    rivals = (
-        query_metrics(star, EVENT_COUNTS, brand, where)
-        .withColumn("brand_rank", F.row_number().over(by_reports))
-        .withColumn("brands", F.count("*").over(same_code))
-        .where(F.col("brands") > 1)
-    )
+    counts = query_metrics(star, EVENT_COUNTS, brand, where)
+    by_reports = [F.desc("report_count"), "brand_name"]
+    rivals = number_within(counts, "product_code", by_reports, "brand_rank", "brands")
+    rivals = rivals.where(F.col("brands") > 1)
 
     problems = query_metrics(
         star, [PROBLEM_METRIC], [*brand, "device_problem"], [*where, _known("device_problem")]
@@ -90,7 +86,7 @@ def compare_devices(star: Star, device: Filter | None = None) -> DataFrame:
     leading = first_per_key(problems, brand, [F.desc(PROBLEM_METRIC), "device_problem"])
     return rivals.join(leading, brand, "left").select(
         *brand,
-        "brand_rank",
+        F.col("brand_rank").cast("int"),
         *EVENT_COUNTS,
         F.col("device_problem").alias("top_problem"),
         F.coalesce(PROBLEM_METRIC, F.lit(0)).alias("top_problem_reports"),

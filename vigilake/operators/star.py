@@ -42,15 +42,18 @@ REPORT_DIMENSIONS = (*EVENT_DIMENSIONS, *DEVICE_DIMENSIONS, "patient_sex")
 
 
 class Star:
-    """The five curated tables, wherever they come from. All analytics start from one of these."""
+    """The five curated tables, wherever they come from. All analytics start from one of these.
 
-    def __init__(self, load: Callable[[str], DataFrame]):
-        self.table = cache(load)
+    ``published`` is a stored copy of their ``event_star``, which then takes the place of its joins.
+    """
+
+    def __init__(self, load: Callable[[str], DataFrame], published: DataFrame | None = None):
+        self.table, self.published = cache(load), published
 
     @classmethod
-    def stored(cls, store: Store) -> "Star":
+    def stored(cls, store: Store, published: DataFrame | None = None) -> "Star":
         """Read the curated tables of a store, so that no JSON is parsed."""
-        return cls(lambda name: store.curated[name].read())
+        return cls(lambda name: store.curated[name].read(), published)
 
     @classmethod
     def over_raw(cls, raw: DataFrame) -> "Star":
@@ -122,6 +125,8 @@ def event_star(star: Star, dimensions: Collection[str] = REPORT_DIMENSIONS) -> D
 
     A table is joined only if one of the wanted dimensions comes from it.
     """
+    if star.published is not None:
+        return star.published
     rows = star.events.withColumnRenamed("reporter_occupation_code", "reporter_occupation").select(
         REPORT_KEY, *EVENT_DIMENSIONS, "reporting_lag_days"
     )

@@ -7,10 +7,12 @@ gathered into a list here belongs to the few hits of one request.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.frames import first_per_key, measured, top_per_key
+from vigilake.frames import broadcast_if_small, first_per_key, pin, top_per_key
 from vigilake.functions.text import distinct_terms, has_value, or_blank_label
 from vigilake.names import REPORT_KEY, TEXT_KEY
+from vigilake.operators.corpus import segments_with_keys
 from vigilake.operators.notice import NOTICE, with_notice
+from vigilake.operators.star import Star
 
 PATTERNS = 3
 
@@ -35,13 +37,14 @@ def _listed(order: Column, item: Column) -> Column:
 def _main_problems(hits: DataFrame, problems: DataFrame) -> DataFrame:
     """Give each hit report the one of its coded problems that is commonest in its request."""
     report = ["request_id", REPORT_KEY]
-    coded = problems.where(has_value("device_problem")).join(hits, REPORT_KEY)
+    coded = problems.where(has_value("device_problem")).join(hits, REPORT_KEY, "left_semi")
+    coded = coded.select(REPORT_KEY, "device_problem").distinct().join(hits, REPORT_KEY)
     support = F.count("*").over(Window.partitionBy("request_id", "device_problem"))
     rated = coded.select(*report, "device_problem").distinct().withColumn("support", support)
     return first_per_key(rated, report, [F.desc("support"), "device_problem"])
 
 
-def _patterns(hits: DataFrame, documents: DataFrame, problems: DataFrame) -> DataFrame:
+def _patterns(hits: DataFrame, star: Star) -> DataFrame:
     """Group each request's reports by main problem, and quote the largest groups' best hits."""
     quote = _best_sentence(F.col("narrative_text"), distinct_terms(F.col("query_text")))
     problem = F.coalesce("device_problem", F.lit("No coded problem")).alias("problem")
@@ -49,10 +52,11 @@ def _patterns(hits: DataFrame, documents: DataFrame, problems: DataFrame) -> Dat
         "hit_rank", TEXT_KEY, REPORT_KEY, "report_number", "source_url", "redaction_flag", "quote"
     )
     groups = (
-        documents.select(TEXT_KEY, "narrative_text")
+        segments_with_keys(star.narratives, hits)
+        .select(TEXT_KEY, "narrative_text")
         .join(hits, TEXT_KEY)
         .withColumn("quote", quote)
-        .join(_main_problems(hits, problems), ["request_id", REPORT_KEY], "left")
+        .join(_main_problems(hits, star.problems), ["request_id", REPORT_KEY], "left")
         .groupBy("request_id", problem)
         .agg(F.count_distinct(REPORT_KEY).alias("reports"), F.min(example).alias("example"))
         .select("request_id", "problem", "reports", "example.*")
@@ -94,12 +98,11 @@ def _summary() -> Column:
     return F.concat_ws(" ", body, F.lit(NOTICE))
 
 
-def summarise_hits(
-    hits: DataFrame, requests: DataFrame, documents: DataFrame, problems: DataFrame
-) -> DataFrame:
+def summarise_hits(hits: DataFrame, requests: DataFrame, star: Star) -> DataFrame:
     """Write one ``summary`` per request: its event mix, leading problems, quotes and redactions."""
     asked = requests.select("request_id", "query_text")
-    patterns = _patterns(measured(hits.join(asked, "request_id")), documents, problems)
+    hits = pin(hits.join(asked, "request_id"))
+    patterns = _patterns(broadcast_if_small(hits), star)
     totals = hits.groupBy("request_id").agg(
         F.count("*").alias("segments"),
         F.count_distinct(REPORT_KEY).alias("reports"),

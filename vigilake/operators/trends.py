@@ -7,7 +7,7 @@ from vigilake.frames import join_on_key, stack
 from vigilake.functions.text import has_value
 from vigilake.names import REPORT_KEY
 from vigilake.operators.metrics import Filter, select_events
-from vigilake.operators.star import Star, distinct_problems, event_star
+from vigilake.operators.star import Star, device_primary, distinct_problems
 
 MONTHS_PER_PERIOD = {"month": 1, "quarter": 3, "year": 12}
 
@@ -55,18 +55,21 @@ def detect_spikes(
     if baseline < 2:
         raise ValueError("the baseline needs at least two periods")
     start = f"{period}_start"
-    dated = star.events.select(REPORT_KEY, _period_start(period)).distinct()
-    by_code = event_star(star, ["product_code"]).select("*", _period_start(period))
-    by_problem = join_on_key(distinct_problems(star), dated, REPORT_KEY)
-    counts = stack(
-        rows.where(has_value(column) & F.isnotnull(start))
-        .groupBy(F.lit(kind).alias("series_kind"), F.col(column).alias("series_value"), start)
-        .agg(F.count_distinct(REPORT_KEY).alias("reports"))
-        for kind, column, rows in (
-            ("product_code", "product_code", by_code),
-            ("problem", "device_problem", by_problem),
+    dated = star.events.select(REPORT_KEY, _period_start(period)).dropna().distinct()
+    series = stack(
+        rows.select(REPORT_KEY, F.lit(kind).alias("series_kind"), F.col(name).alias("series_value"))
+        for kind, name, rows in (
+            ("product_code", "product_code", device_primary(star.devices)),
+            ("problem", "device_problem", distinct_problems(star)),
         )
     )
+    # Both sides are distinct, so no series holds a report twice in one period.
+    counts = (
+        series.where(has_value("series_value"))
+        .join(dated, REPORT_KEY)
+        .groupBy("series_kind", "series_value", start)
+        .agg(F.count("*").alias("reports"))
+    )
 
     # Empty periods add nothing to either sum, so they need no rows of their own.
     before = (

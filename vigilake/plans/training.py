@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from vigilake.frames import pin
 from vigilake.functions.casts import utc_timestamp
-from vigilake.operators.classify import TAXONOMIES
+from vigilake.operators.classify import TAXONOMIES, Classifier, CueClassifier
 from vigilake.operators.learning import (
     LabelModel,
     ModelClassifier,
     evaluate,
     labelled_descriptions,
 )
+from vigilake.sources import schemas
 from vigilake.sources.store import Store
 
 logger = logging.getLogger(__name__)
@@ -52,3 +53,10 @@ def stored_classifier(store: Store) -> ModelClassifier:
             raise ValueError(f"the store has no {taxonomy} model; train one first")
         models.append(LabelModel.load(store.path(newest.folder), taxonomy))
     return ModelClassifier(*models)
+
+
+def choose_classifier(store: Store, cues_path: str | None) -> Classifier:
+    """Classify by the cue phrases in a Parquet table or, without one, by the store's models."""
+    if cues_path:
+        return CueClassifier(store.spark.read.schema(schemas.LABEL_CUES).parquet(cues_path))
+    return stored_classifier(store)

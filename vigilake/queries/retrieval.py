@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from vigilake.frames import measured, pin
-from vigilake.names import PARTITION, PROBLEMS, TEXT_KEY
+from vigilake.frames import pin
+from vigilake.names import PARTITION, PROBLEMS
 from vigilake.operators import clustering, corpus, encoders, search, summaries
+from vigilake.operators.keyword_index import SessionIndex, vocabulary
 from vigilake.operators.notice import with_notice
-from vigilake.operators.search import SearchIndex
+from vigilake.operators.star import Star
 from vigilake.plans import indexing, vectors
 from vigilake.plans.indexing import INDEXED_TABLES
 from vigilake.plans.landing import land_lines
@@ -14,6 +15,7 @@ from vigilake.queries.common import lazy_star, parsed_star, working_copy
 from vigilake.sources.inputs import read_input
 from vigilake.sources.store import Store
 
+HITS = 10
 FILTERED_HITS = 15
 
 
@@ -33,8 +35,9 @@ def _citation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.citation_ids(lazy_star(spark, data_dir).narratives)
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.search_documents(parsed_star(spark, data_dir, *INDEXED_TABLES))
+def _cited_hits(star: Star, requests: DataFrame, data_dir: str, k: int) -> DataFrame:
+    index = SessionIndex(corpus.citable_segments(star.narratives), star)
+    return search.hybrid_search(index, _embeddings(requests.sparkSession, data_dir), requests, k)
 
 
 def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,14 +47,14 @@ def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give exactly one citable document per segment id."""
-    return _documents(spark, data_dir).drop(PARTITION)
+    return corpus.search_documents(parsed_star(spark, data_dir, *INDEXED_TABLES)).drop(PARTITION)
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the stored keyword index, and give its vocabulary."""
     store = Store.scratch(spark)
     indexing.build_index(store, parsed_star(spark, data_dir, *INDEXED_TABLES))
-    return search.vocabulary(store.postings.read())
+    return vocabulary(store.postings.read())
 
 
 def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def refreshed_vocabulary(when: str) -> DataFrame:
         indexing.refresh_index(store)
-        counts = search.vocabulary(store.postings.read()).drop("max_count")
+        counts = vocabulary(store.postings.read()).drop("max_count")
         return counts.toDF("term", f"documents_{when}", f"occurrences_{when}")
 
     before = pin(refreshed_vocabulary("before"))
@@ -73,7 +76,7 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ten best segments for each request's words."""
-    index = SearchIndex.of(_segments(spark, data_dir))
+    index = SessionIndex(_segments(spark, data_dir))
     return search.keyword_search(index, _requests(spark, data_dir))
 
 
@@ -94,16 +97,15 @@ def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def narrative_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request, whatever its filters, with ten cited segments."""
-    index = SearchIndex.of(_documents(spark, data_dir))
-    requests = _requests(spark, data_dir).drop("filters")
-    hits = search.hybrid_search(index, _embeddings(spark, data_dir), requests)
+    star, requests = parsed_star(spark, data_dir, *INDEXED_TABLES), _requests(spark, data_dir)
+    hits = _cited_hits(star, requests.drop("filters"), data_dir, HITS)
     return hits.drop("product_code", "brand_name")
 
 
 def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer each request with fifteen cited segments that pass its filters."""
-    index, requests = SearchIndex.of(_documents(spark, data_dir)), _requests(spark, data_dir)
-    return search.hybrid_search(index, _embeddings(spark, data_dir), requests, FILTERED_HITS)
+    star = parsed_star(spark, data_dir, *INDEXED_TABLES)
+    return _cited_hits(star, _requests(spark, data_dir), data_dir, FILTERED_HITS)
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,17 +116,17 @@ def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a short, cited summary of the failure patterns in each request's filtered hits."""
     star = parsed_star(spark, data_dir, *INDEXED_TABLES, PROBLEMS)
-    index, requests = SearchIndex.of(corpus.search_documents(star)), _requests(spark, data_dir)
-    hits = search.hybrid_search(index, _embeddings(spark, data_dir), requests, FILTERED_HITS)
-    return summaries.summarise_hits(hits, requests, index.documents, star.problems)
+    requests = _requests(spark, data_dir)
+    hits = _cited_hits(star, requests, data_dir, FILTERED_HITS)
+    return summaries.summarise_hits(hits, requests, star)
 
 
 def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find ten cited segments that tell of each request's failure, in whatever words."""
     star = parsed_star(spark, data_dir, *INDEXED_TABLES, PROBLEMS)
-    documents = pin(corpus.search_documents(star).drop("token_count"))
-    hits = encoders.semantic_search(documents, star.problems, _requests(spark, data_dir))
-    cited = documents.join(measured(hits), TEXT_KEY)
+    segments = corpus.citable_segments(star.narratives)
+    hits = encoders.semantic_search(segments, star.problems, _requests(spark, data_dir), HITS)
+    cited = corpus.cite(hits, star)
     return with_notice(cited.select(*hits.columns, *search.CITATION_COLUMNS, "narrative_text"))
 
 

@@ -41,8 +41,12 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
         _STATIC_BROADCAST: "-1",
         # Split a skewed join even if the step after it must then shuffle again.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-        # Payloads and archives unpack about tenfold, so even small files are worth splitting.
+        # Join without sorting when every task's share of one side is seen to be small.
+        "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
+        # Reports unpack about tenfold, so files and shuffled partitions are split early.
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
         # Few bytes can still be many partition files to write, so keep all cores busy.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
         # List many partition folders per task instead of one.

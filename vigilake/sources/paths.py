@@ -1,7 +1,12 @@
 """Questions about paths, answered by the file system that Spark itself would use."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+from vigilake.session import scratch_folder
+
 # On a mounted disk Hadoop would put a checksum file beside every data file, doubling the files
 # of a table with thousands of partitions. Other file systems ignore these options.
 WRITE_OPTIONS = {
@@ -32,6 +37,17 @@ def has_partition_folders(spark: SparkSession, path: str) -> bool:
     return False
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """Lend a new folder that every executor can reach, and remove just that one afterwards."""
+    folder = scratch_folder(spark, purpose)
+    file_system, hadoop_path = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        file_system.delete(hadoop_path, True)
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """Spell a path with its scheme, so that it means the same on every machine."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -52,6 +52,12 @@ STAR = {
     PROBLEMS: "mdr_report_key string, device_problem string, _partition string",
 }
 
+EVENT_STAR = """
+    mdr_report_key string, event_type string, report_year int, date_received date,
+    report_source_code string, reporter_occupation string, reporting_lag_days int,
+    brand_name string, generic_name string, product_code string, device_class string,
+    medical_specialty string, manufacturer_name string, patient_sex string"""
+
 FOLLOWED_LOADS = "_partition string, load_ts timestamp_ntz"
 
 DELIVERED_LINES = f"line_no bigint, kind string, {STAR[EVENTS]}"

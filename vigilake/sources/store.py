@@ -1,5 +1,6 @@
 """The layout of a store: every table that the jobs keep, under one root folder."""
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,9 @@ class Store:
         self.cells = self.table("search/cells", schemas.CELLS)
         self.cell_vectors = self.table("search/cell_vectors", schemas.CELL_VECTORS, "cell")
 
+        self.event_star = self.table(
+            "analytics/event_star", schemas.EVENT_STAR, "report_year", sort_by=["product_code"]
+        )
         self.enrichment = self.table("analytics/event_enrichment", schemas.ENRICHMENT)
         self.monitor_results = self.table("analytics/monitor_results", schemas.MONITOR_RESULTS)
         self.models = self.table("analytics/models", schemas.MODELS)
@@ -99,8 +103,8 @@ class Store:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def table(self, name: str, ddl: str, *folders_by: str) -> Table:
-        return Table(self.spark, self.path(name), ddl, folders_by)
+    def table(self, name: str, ddl: str, *folders_by: str, sort_by: Sequence[str] = ()) -> Table:
+        return Table(self.spark, self.path(name), ddl, folders_by, sort_by)
 
     def partitioned(self, name: str, ddl: str, *sort_by: str) -> PartitionedTable:
         return PartitionedTable(self.spark, self.path(name), ddl, sort_by)

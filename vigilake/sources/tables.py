@@ -51,7 +51,7 @@ class Table:
         writer.mode("overwrite").parquet(self.path)
 
     def _scan(self) -> DataFrame:
-        return self.spark.read.schema(self.ddl).parquet(self.path)
+        return self.spark.read.schema(self.ddl).parquet(self.path).select(self.schema.names)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if not self.folders_by:
@@ -89,19 +89,18 @@ class PartitionedTable(Table):
         """Read just the partitions that the ``_partition`` column of ``wanted`` names."""
         return only_partitions(self.read(), wanted)
 
-    def replace_partitions(self, rows: DataFrame, emptied: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, emptied: DataFrame | None = None) -> None:
         """Replace the partitions that ``rows`` has, and clear those that ``emptied`` names."""
-        tombstones = emptied.select(PARTITION, F.lit(True).alias(_TOMBSTONE))
-        writer = self._writer(stack([rows.to(self.schema), tombstones]))
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        rows = rows.to(self.schema).withColumn(_TOMBSTONE, F.lit(None).cast("boolean"))
+        if emptied is not None:
+            rows = stack([rows, emptied.select(PARTITION, F.lit(True).alias(_TOMBSTONE))])
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.path)
 
     def rewrite(self, partitions: DataFrame, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the given partitions. The rows may be read twice."""
-        if self.exists():
-            emptied = partitions.join(rows.select(PARTITION).distinct(), PARTITION, "left_anti")
-        else:
-            emptied = partitions.limit(0)
-        self.replace_partitions(rows, emptied)
+        emptied = partitions.join(rows.select(PARTITION).distinct(), PARTITION, "left_anti")
+        self.replace_partitions(rows, emptied if self.exists() else None)
 
     def versions(self) -> DataFrame:
         """Give each partition a ``version`` that changes whenever the partition is written.
@@ -122,13 +121,15 @@ class PartitionedTable(Table):
         return _with_partition_id(rows).where(F.isnull(_TOMBSTONE)).select(self.schema.names)
 
 
-def only_partitions(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Keep the rows of some partitions; unless they are very many, the scan skips all others."""
-    wanted = wanted.select(PARTITION).distinct()
-    named = [row[PARTITION] for row in wanted.orderBy(PARTITION).take(MAX_NAMED_PARTITIONS + 1)]
+def only_partitions(rows: DataFrame, wanted: DataFrame, column: str = PARTITION) -> DataFrame:
+    """Keep the rows of some partitions; unless they are very many, the scan skips all others.
+
+    ``wanted`` should name each partition once.
+    """
+    named = [row[0] for row in wanted.select(column).orderBy(column).take(MAX_NAMED_PARTITIONS + 1)]
     if len(named) > MAX_NAMED_PARTITIONS:
-        return join_on_key(rows, wanted, PARTITION, "left_semi")
-    return rows.where(F.col(PARTITION).isin(named))
+        return join_on_key(rows, wanted.select(column).distinct(), column, "left_semi")
+    return rows.where(F.col(column).isin(named))
 
 
 def _with_partition_id(rows: DataFrame) -> DataFrame:

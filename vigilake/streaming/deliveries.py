@@ -26,12 +26,12 @@ def apply_lines(store: Store, lines: DataFrame) -> None:
     store.delivered_lines.append(typed)
 
     delivery = {PARTITION_ID: F.col(PARTITION), "export_date": F.col("_export_date")}
-    known = store.delivered_lines.read_partitions(typed).withColumns(delivery)
+    touched = typed.select(PARTITION).distinct()
+    known = store.delivered_lines.read_partitions(touched).withColumns(delivery)
     chosen = newest_good(judge_deliveries(known)).where(F.col("reports") > 0)
     chosen = measured(chosen.select(*DELIVERY))
     # Lines that were sent or applied twice are equal in every column, their number included.
     events = known.where(F.col("kind") == "report").join(chosen, list(DELIVERY)).distinct()
-    touched = typed.select(PARTITION).distinct()
     emptied = touched.join(chosen, F.col(PARTITION) == F.col(PARTITION_ID), "left_anti")
     store.delivered_events.replace_partitions(events.hint("rebalance", PARTITION), emptied)
 
