@@ -99,7 +99,9 @@ def test_a_task_passes_on_only_the_first_of_countless_tied_copies():
 
 def test_semantic_search_finds_a_failure_in_other_words(spark):
     star = Star.over_raw(raw_frame(spark, worded_reports()))
-    requests = requests_for(spark, "valve leaking", "lost link", "unheard")
+    requests = requests_for(
+        spark, "valve leaking", "lost link", "unheard", "Find the reports describing unheard"
+    )
     documents = corpus.citable_segments(star.narratives)
     hits = encoders.semantic_search(documents, star.problems, requests, k=350)
     found = dicts(hits.join(documents, "mdr_text_key"))

@@ -22,25 +22,28 @@ def json_fields(column: str, schema: StructType) -> Column:
     a one-row generator, which keeps Spark from copying the parser into each filter above it.
     """
     struct = StructType([*schema.fields, StructField(_MISFIT, StringType())]).simpleString()
+    needs_second_look = (
+        f"quick.{_MISFIT} IS NOT NULL OR (({_may_hold_fraction('quick', schema)}) IS TRUE"
+        rf" AND {column} RLIKE r':\s*+{_FRACTION}')"
+    )
+    parsed = f"""transform(
+        array({_quick_parse(column, struct)}),
+        quick -> if({needs_second_look}, {_lenient_parse(column, struct, schema)}, quick))"""
+    return F.explode(F.expr(parsed))
+
+
+def _quick_parse(column: str, struct: str) -> str:
+    """Write SQL that parses strict JSON and keeps the text of a row that doesn't fit."""
     options = {**_STRICT, "columnNameOfCorruptRecord": _MISFIT}
     option_list = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    field_names = "|".join(_text_field_names(schema))
-    bare_fraction = rf'("(?:{field_names})"\s*+:\s*+)({_FRACTION})'
-    return F.expr(
-        rf"""
-        explode(transform(
-            array(from_json({column}, '{struct}', map({option_list}))),
-            quick -> if(
-                quick.{_MISFIT} IS NOT NULL
-                    OR (({_may_hold_fraction("quick", schema)}) IS TRUE
-                        AND {column} RLIKE r':\s*+{_FRACTION}'),
-                try_variant_get(
-                    try_parse_json(regexp_replace({column}, r'{bare_fraction}', '$1"$2"')),
-                    '$',
-                    '{struct}'),
-                quick)))
-        """
-    )
+    return f"from_json({column}, '{struct}', map({option_list}))"
+
+
+def _lenient_parse(column: str, struct: str, schema: StructType) -> str:
+    """Write SQL that reads by way of a variant, with fractions quoted to keep their spelling."""
+    bare_fraction = rf'("(?:{"|".join(_text_field_names(schema))})"\s*+:\s*+)({_FRACTION})'
+    quoted = f"""regexp_replace({column}, r'{bare_fraction}', '$1"$2"')"""
+    return f"try_variant_get(try_parse_json({quoted}), '$', '{struct}')"
 
 
 def _text_field_names(kind: DataType) -> Iterator[str]:

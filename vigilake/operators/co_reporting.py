@@ -33,7 +33,7 @@ def hidden_manufacturers(devices: DataFrame) -> DataFrame:
 
 def _shared_reports(devices: DataFrame, column: str, ignored: tuple[str, ...]) -> DataFrame:
     """Give each ``name`` on the reports that have several, with their number and the least."""
-    named = (
+    named = pin(
         devices.where(F.isnotnull(REPORT_KEY) & ~F.col(column).isin(*ignored))
         .select(REPORT_KEY, F.col(column).alias("name"))
         .distinct()

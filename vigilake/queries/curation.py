@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from vigilake.names import DEVICES, EVENTS, NARRATIVES, PARTITION, PATIENTS, PROBLEMS
 from vigilake.operators import curate, star
+from vigilake.operators.metrics import event_aggregates
 from vigilake.plans import refresh
 from vigilake.plans.landing import land_lines
+from vigilake.plans.publishing import write_event_star
 from vigilake.queries.common import lazy_star, parsed_star, raw_rows, working_copy
 from vigilake.sources.inputs import read_input
 from vigilake.sources.store import Store
@@ -74,6 +76,13 @@ def curate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.table_sizes(star.Star.stored(store))
 
 
+def publish_event_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the event star for metrics without joins, and give its yearly metrics as read back."""
+    store = Store.scratch(spark)
+    write_event_star(store, parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS))
+    return store.event_star.read().groupBy("report_year").agg(*event_aggregates())
+
+
 def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curate, land the staged deliveries, refresh, and show what each partition then holds."""
     store = working_copy(spark, data_dir, "raw_device_event")
