@@ -72,6 +72,8 @@ def test_an_update_without_news_only_catches_up_on_labels(run, installed):
 
 
 def test_the_checks_find_a_sound_store(run, installed):
+    loaded = run("status {store}").where("status = 'LOADED'").first()
+    assert loaded.rows_loaded == installed.raw_rows
     assert run("reconcile {store} {manifest}").where("ledger_mismatch").isEmpty()
     assert run("repair {store} {manifest} {archives}").isEmpty()
     profile = run("profile {store}").where("measure IN ('raw_rows', 'fact_rows', 'control_loaded')")
@@ -110,6 +112,18 @@ def test_a_question_to_a_store_is_answered_like_its_sql(run, adopted, sample_dir
     assert_same_rows(dicts(run(f"{question} {adopted}")), stated(query, sample_dir))
 
 
+def test_problem_estimates_are_near_the_exact_metric(run, adopted):
+    estimate = run(f"estimate-problems {adopted}").where("level = 'all'").first()
+    exact = run(f"metrics affected_report_count {adopted}").first()[0]
+    assert estimate.affected_reports == pytest.approx(exact, rel=0.05)
+
+
+def test_the_stores_own_vectors_can_be_clustered(run, adopted):
+    run(f"index {adopted}")
+    run(f"embed {adopted}")
+    assert set(bag(run(f"themes {adopted} --themes 3"), "theme")) == {0, 1, 2}
+
+
 def test_search_hits_can_be_summed_up(run, installed):
     (summary,) = run("search leaking {store} --hits 3 --summary").collect()
     assert summary.segments == 3 and summary.summary.endswith(NOTICE)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilake.cli.options import SOURCE_OPTIONS, STREAM_SCHEMAS, Arguments, Commands
 from vigilake.operators import profiling, quality
 from vigilake.operators.classify import TAXONOMIES, Classifier
+from vigilake.operators.encoders import Encoder
 from vigilake.operators.star import Star
 from vigilake.plans import (
     adopt,
@@ -94,6 +95,12 @@ def run_ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.ingest(store, *_source(store, args), mode, *limits)
 
 
+@JOBS.add("status", "--store")
+def run_status(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show load progress as partitions and rows per ledger status."""
+    return quality.load_status(Store(spark, args.store).ledger.current())
+
+
 @JOBS.add("reconcile", "--store", "--manifest")
 def run_reconcile(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the partitions on which manifest, ledger and raw table disagree."""
@@ -141,6 +148,14 @@ def run_embed(spark: SparkSession, args: Arguments) -> DataFrame:
     return vectors.refresh_vectors(Store(spark, args.store), refit=args.full)
 
 
+@JOBS.add("themes", "--store", "--themes")
+def run_themes(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Cluster the stored vectors into failure themes, and give each segment's theme."""
+    store = Store(spark, args.store)
+    width = Encoder.from_table(store.encoder.read()).width
+    return vectors.discover_themes(store, store.vectors.read(), args.themes, width)
+
+
 @JOBS.add(
     "enrich", "extent", "--store", "--cues", "--sample-size", "--min-corpus-rows", "--batch-size"
 )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.operators import metrics, trends, worklist
 from vigilake.operators.corpus import DEFAULT_BASE_URL
-from vigilake.plans import adopt, enrichment
+from vigilake.plans import adopt, enrichment, vectors
 from vigilake.queries.catalog import QUERIES
 from vigilake.sources import schemas
 
@@ -48,6 +48,7 @@ OPTIONS = {
     "--batch-size": dict(type=int, default=enrichment.BATCH_SIZE),
     "--base-url": dict(default=DEFAULT_BASE_URL, help="the server that citations link to"),
     "--full": dict(action="store_true", help="rebuild everything, changed or not"),
+    "--themes": dict(type=int, default=vectors.THEMES, help="how many clusters to look for"),
     "--inbox": dict(required=True, help="the folder in which files arrive"),
     "--every": dict(help="an interval such as '10 minutes'; by default, catch up and end"),
     "--at": dict(type=datetime.fromisoformat, help="the UTC time of measurement; by default now"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.cli.options import Arguments, Commands
 from vigilake.frames import local_frame
-from vigilake.operators import evidence, metrics, questions, trends
+from vigilake.operators import evidence, metrics, questions, sketches, trends
 from vigilake.operators.corpus import ATTRIBUTES
 from vigilake.operators.notice import with_notice
 from vigilake.operators.star import Star
@@ -65,6 +65,15 @@ def run_metrics(spark: SparkSession, args: Arguments) -> DataFrame:
     return with_notice(result)
 
 
+@QUESTIONS.add("estimate-problems", "--store")
+def run_estimate_problems(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Estimate the reports per problem from the sketches that the curate job keeps."""
+    summaries = Store(spark, args.store).problem_summaries
+    if not summaries.exists():
+        raise ValueError("the store has no problem sketches; run curate first")
+    return with_notice(sketches.approximate_affected_reports(summaries.read()))
+
+
 @QUESTIONS.add("search", "texts", "--store", "--where", "--hits", "--summary")
 def run_search(spark: SparkSession, args: Arguments) -> DataFrame:
     """Find cited narrative segments."""

@@ -15,7 +15,7 @@ from vigilake.session import shared_folder
 Order = Sequence[Column | str]
 
 BROADCAST_BYTES = 64 << 20
-ROWS_FOR_ONE_TASK = 50_000
+ROWS_FOR_ONE_TASK = 2_000_000
 
 _BYTES_PER_ROW = 48
 
@@ -108,8 +108,13 @@ def number_within(rows: DataFrame, key: str, order: Order, name: str, size: str)
 
 
 def first_rows(rows: DataFrame, order: Order, count: int) -> DataFrame:
-    """Keep the first rows of a total order, even if they are too many for one task."""
-    if count <= ROWS_FOR_ONE_TASK:
+    """Keep the first of some grouped rows in a total order, however many are wanted.
+
+    A plain limit sends that many rows from every partition to one task, so it serves only while
+    their sum is small.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    if count * partitions <= ROWS_FOR_ONE_TASK:
         return rows.orderBy(*order).limit(count)
     return number_rows(rows, order, "_number").where(F.col("_number") <= count).drop("_number")
 

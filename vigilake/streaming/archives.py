@@ -14,10 +14,14 @@ from vigilake.streaming import runner
 
 
 def load_arrivals(store: Store, files: DataFrame, arrivals: DataFrame) -> None:
-    """Load the listed archives among the arrivals; of one URL's arrivals, the latest counts."""
-    latest = pin(first_per_key(arrivals, ["file_url"], [F.desc("arrived_at"), "http_status"]))
-    arrived = files.join(latest.select("file_url"), "file_url", "left_semi")
-    load_files(store, plan_load(arrived, store.ledger.current()), RecordedArchives(latest))
+    """Load the listed archives among the arrivals; of one URL's arrivals, the latest counts.
+
+    Only their ``arrival`` marks are compared, so no archive is shuffled.
+    """
+    answer = ("file_url", "arrival")
+    latest = first_per_key(arrivals.select(*answer), ["file_url"], [F.desc("arrival")])
+    work = plan_load(files.join(latest, "file_url"), store.ledger.current())
+    load_files(store, work, RecordedArchives(arrivals, answer))
 
 
 def follow_archives(
@@ -29,7 +33,8 @@ def follow_archives(
     """
     record_manifests(store, manifest.latest_capture(manifest_pages))
     files = pin(manifest.current_files(manifest_pages))
-    arrivals = archives.withColumn("arrived_at", F.col("_metadata.file_modification_time"))
+    place = ("file_modification_time", "file_path", "row_index")
+    arrivals = archives.withColumn("arrival", F.struct(*(f"_metadata.{name}" for name in place)))
     return runner.start(
         store, "archives", arrivals, lambda batch, _: load_arrivals(store, files, batch), every
     )

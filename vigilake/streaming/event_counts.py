@@ -11,9 +11,14 @@ from vigilake.names import DEVICES, EVENTS
 from vigilake.operators.curate import CHILD_LISTS, CORE_FIELDS, parse_reports, with_event_columns
 from vigilake.operators.metrics import EVENT_COUNTS, event_aggregates
 from vigilake.operators.star import PRIMARY_DEVICE_ORDER
+from vigilake.session import shuffle_partitions_at_most
 from vigilake.sources.store import Store
 from vigilake.streaming import runner
 
+# Each state partition writes files in every batch, and adaptive execution can't merge them.
+# Reports are counted before the shuffle, so a few are enough for any amount of input.
+STATE_PARTITIONS = 16
+
 
 def _in_primary_order(device: Column) -> Column:
     """Give a struct that sorts like the primary-device order, nulls last."""
@@ -43,4 +48,5 @@ def follow_event_counts(store: Store, raw: DataFrame, every: str | None = None)
     def upsert(changed_counts: DataFrame, batch_id: int) -> None:
         store.monthly_counts.append(changed_counts.withColumn("batch_id", F.lit(batch_id)))
 
-    return runner.start(store, "event_counts", monthly_counts(raw), upsert, every)
+    with shuffle_partitions_at_most(raw.sparkSession, STATE_PARTITIONS):
+        return runner.start(store, "event_counts", monthly_counts(raw), upsert, every)
