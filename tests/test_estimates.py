@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, dicts, input_rows, stated
+from tests.support import bag, input_rows, stated
 from vigilake.frames import local_frame
 from vigilake.names import DESCRIPTION
 from vigilake.operators import sketches

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tests.awkward import PARTITIONS
 from tests.support import bag, files_under, final_plan, replace_raw, report
 from vigilake import frames
-from vigilake.session import shared_folder
+from vigilake.session import shared_folder, shuffle_partitions_at_most
 from vigilake.sources import tables
 
 NO_BROADCAST = {"spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
@@ -74,6 +74,13 @@ def test_the_first_row_per_key_is_chosen_before_the_shuffle_too(spark):
     assert "row_number(), 1, Partial" in plan
 
 
+def test_shuffle_partitions_are_only_lowered_and_then_restored(spark):
+    for most, expected in ((2, "2"), (100, "8")):
+        with shuffle_partitions_at_most(spark, most):
+            assert spark.conf.get("spark.sql.shuffle.partitions") == expected
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.frames import first_per_key, join_on_key, pin, stack, top
+from vigilake.frames import first_per_key, pin, stack, top
 from vigilake.functions.text import has_value, is_description, mentions
 from vigilake.names import REPORT_KEY, TEXT_KEY
 from vigilake.operators.classify import Classifier, keyed_descriptions

@@ -20,103 +20,157 @@ AS_OF = date(2026, 6, 30)
 
 
 def metric_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slice the event metrics of class 3 devices by product code, maker, year and patient sex."""
+    """Slice the event metrics of class 3 devices by product code, maker, year and patient sex.
+
+    This is one sample request; ``metrics.query_metrics`` answers any other.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS)
     dimensions = ["product_code", "manufacturer_name", "report_year", "patient_sex"]
     return query_metrics(star, list(EVENT_METRICS), dimensions, [one_of("device_class", "3")])
 
 
 def metrics_by_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the event metrics in total and by each dimension that may slice them."""
+    """Give the event metrics in total and by each dimension that may slice them.
+
+    Every dimension adds up to the total, which makes this a quick check for fan-out too.
+    """
     return metrics.metrics_by_dimension(parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS))
 
 
 def metrics_by_problem(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct reports that cite each problem, by event type and year."""
+    """Count the distinct reports that cite each problem, by event type and year.
+
+    A report counts under each of its problems, so the figures must not be added across problems.
+    """
     star = parsed_star(spark, data_dir, EVENTS, PROBLEMS)
     return query_metrics(star, [PROBLEM_METRIC], ["device_problem", "event_type", "report_year"])
 
 
 def metrics_problem_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the event metrics of reports that cite a leak or a crack, by specialty."""
+    """Give the event metrics of reports that cite a leak or a crack, by specialty.
+
+    A report that cites both counts once.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, PROBLEMS)
     citing = one_of("device_problem", "Leak", "Crack")
     return query_metrics(star, list(EVENT_METRICS), ["medical_specialty"], [citing])
 
 
 def metrics_mixed_grain(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show event metrics beside the problem metric, by product code and year."""
+    """Show event metrics beside the problem metric, by product code and year.
+
+    ``affected_report_count`` is the number of distinct reports that have any coded problem.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, PROBLEMS)
     wanted = ["report_count", "death_count", "avg_reporting_lag", PROBLEM_METRIC]
     return query_metrics(star, wanted, ["product_code", "report_year"])
 
 
 def recent_event_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the last three years' malfunction reports for infusion pumps."""
+    """Count the last three years' malfunction reports for infusion pumps.
+
+    Rows and distinct reports are both given, so that repeated landings show.
+    """
     star, device = parsed_star(spark, data_dir, EVENTS, DEVICES), device_named("infusion pump")
     return questions.recent_event_count(star, device, "Malfunction", years=3, as_of=AS_OF)
 
 
 def event_counts_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare death, injury and malfunction reports for coronary stents by year."""
+    """Compare death, injury and malfunction reports for coronary stents by year.
+
+    Only a report's primary device decides whether it is about a stent. Undated reports form a row
+    of their own.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES)
     return questions.event_counts_by_year(star, device_named("coronary stent"))
 
 
 def top_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten most-reported makers of surgical staplers."""
+    """Rank the ten most-reported makers of surgical staplers.
+
+    Names count as they are spelled, so one firm can hold several places.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES)
     return questions.top_manufacturers(star, device_named("surgical stapler"))
 
 
 def top_problems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the ten problems most often reported for insulin pumps."""
+    """Rank the ten problems most often reported for insulin pumps.
+
+    A problem counts once per report, however often the report lists it.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, PROBLEMS)
     return questions.top_problems(star, device_named("insulin pump"))
 
 
 def product_code_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every product code's quarterly reports: in all, by event type and by problem."""
+    """Give every product code's quarterly reports: in all, by event type and by problem.
+
+    ``breakdown`` tells the three series apart. Quarters without reports have no row.
+    """
     return trends.product_code_trend(parsed_star(spark, data_dir, EVENTS, DEVICES, PROBLEMS))
 
 
 def compare_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the brands of every product code by event mix and leading problem."""
+    """Compare the brands of every product code by event mix and leading problem.
+
+    It supports a choice between like devices. A brand that sells more is also reported more, so the
+    counts rank no brand's safety.
+    """
     return questions.compare_devices(parsed_star(spark, data_dir, EVENTS, DEVICES, PROBLEMS))
 
 
 def spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flag months in which a product code or a problem jumps above its trailing year."""
+    """Flag months in which a product code or a problem jumps above its trailing year.
+
+    A flag is a reason to read the reports. One row per series and month with a z-score of at least
+    3.
+    """
     return trends.detect_spikes(parsed_star(spark, data_dir, EVENTS, DEVICES, PROBLEMS))
 
 
 def device_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile three years of infusion pumps: event types, problems, outcomes and citations."""
+    """Profile three years of infusion pumps: event types, problems, outcomes and citations.
+
+    It answers 'what is reported about this device?' in one table, divided by ``section``.
+    """
     star = parsed_star(spark, data_dir, *STAR_TABLES)
     return evidence.device_profile(star, device_named("infusion pump"), years=3, as_of=AS_OF)
 
 
 def device_failure_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count last year's insulin pump malfunctions by the failure modes they describe."""
+    """Count last year's insulin pump malfunctions by the failure modes they describe.
+
+    A report counts under each mode that its descriptions give, or under null if it has none.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES)
     classify, device = cue_classifier(spark, data_dir), device_named("insulin pump")
     return evidence.device_failure_modes(star, classify, device, year=AS_OF.year - 1)
 
 
 def top_death_code_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote the newest accounts for the product code with the most death reports."""
+    """Quote the newest accounts for the product code with the most death reports.
+
+    Each of the ten rows is one cited description, with the code's count beside it.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES)
     return evidence.top_death_code_evidence(star)
 
 
 def spike_year_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quote from the year in which coronary stent injuries and malfunctions rose most."""
+    """Quote from the year in which coronary stent injuries and malfunctions rose most.
+
+    The counts say when something changed; the ten cited descriptions help to see what.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES)
     return evidence.spike_year_evidence(star, device_named("coronary stent"))
 
 
 def top_manufacturer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the problems and outcomes of the most-reported maker of surgical staplers."""
+    """Count the problems and outcomes of the most-reported maker of surgical staplers.
+
+    One row per coded item, with the distinct reports that name it.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS, PROBLEMS)
     return evidence.top_manufacturer_outcomes(star, device_named("surgical stapler"))
 
@@ -128,12 +182,18 @@ def top_problem_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count all reports that mention device migration, by product code and outcome."""
+    """Count all reports that mention device migration, by product code and outcome.
+
+    Unlike a search, this finds every mention, so its counts are complete.
+    """
     star = parsed_star(spark, data_dir, DEVICES, NARRATIVES, PATIENTS)
     return evidence.mention_outcomes(star, "device migration")
 
 
 def problem_harm_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count which patient harms are reported with which product problems, per product code."""
+    """Count which patient harms are reported with which product problems, per product code.
+
+    The matrix feeds risk files. Being on one report doesn't mean that the problem caused the harm.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS, PROBLEMS)
     return evidence.problem_harm_matrix(star)

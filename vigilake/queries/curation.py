@@ -15,27 +15,42 @@ from vigilake.sources.store import Store
 
 
 def fact_adverse_event(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Type each raw report as one event row, with its reporting lag."""
+    """Type each raw report as one event row, with its reporting lag.
+
+    A date or number that can't be read becomes null; no report is rejected or merged.
+    """
     return curate.curate(raw_rows(spark, data_dir), EVENTS)
 
 
 def dim_device(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per device named on a report, with its classification."""
+    """Give one row per device named on a report, with its classification.
+
+    Joining this to events multiplies them. To count reports by device, use ``event_star``.
+    """
     return curate.curate(raw_rows(spark, data_dir), DEVICES)
 
 
 def event_narrative(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per narrative segment, with its length and whether it is redacted."""
+    """Give one row per narrative segment, with its length and whether it is redacted.
+
+    Segments without any text are left out, but empty texts stay.
+    """
     return curate.curate(raw_rows(spark, data_dir), NARRATIVES)
 
 
 def patient_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per patient on a report, with problems and outcomes as JSON text."""
+    """Give one row per patient on a report, with problems and outcomes as JSON text.
+
+    The lists are kept as they came, nesting included; ``patient_codes`` flattens them.
+    """
     return curate.curate(raw_rows(spark, data_dir), PATIENTS)
 
 
 def bridge_device_problem(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one row per product problem coded on a report."""
+    """Give one row per product problem coded on a report.
+
+    Repeats stay, so count distinct report keys rather than rows.
+    """
     return curate.curate(raw_rows(spark, data_dir), PROBLEMS)
 
 
@@ -45,32 +60,52 @@ def patient_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def device_primary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose each report's primary device."""
+    """Choose each report's primary device.
+
+    One device per report is what lets reports be counted by device. The lowest sequence number
+    wins, compared as text.
+    """
     return star.device_primary(lazy_star(spark, data_dir).devices)
 
 
 def patient_primary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each report's patients to one sex value."""
+    """Reduce each report's patients to one sex value.
+
+    The alphabetically first stated value wins; a report whose patients state none is 'Unknown'.
+    """
     return star.patient_primary(lazy_star(spark, data_dir).patients)
 
 
 def narrative_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each narrative segment beside its event and primary device."""
+    """Put each narrative segment beside its event and primary device.
+
+    A report that landed twice multiplies its segments. For one row per segment, use
+    ``search_documents``.
+    """
     return star.narrative_enriched(parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES))
 
 
 def event_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rows that event metrics count: events with their primary device and patient."""
+    """Give the rows that event metrics count: events with their primary device and patient.
+
+    There is exactly one row per event row, so totals are the same however they are sliced.
+    """
     return star.event_star(parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS))
 
 
 def problem_star(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rows that problem metrics count: coded problems beside their events."""
+    """Give the rows that problem metrics count: coded problems beside their events.
+
+    A report has a row for each of its problems, so only distinct report keys may be counted here.
+    """
     return star.problem_star(parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS, PROBLEMS))
 
 
 def curate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the five curated tables, and give their sizes per partition as read back."""
+    """Write the five curated tables, and give their sizes per partition as read back.
+
+    Payloads are parsed once here so that no later question has to.
+    """
     store = Store.scratch(spark)
     refresh.write_star(store, None, raw_rows(spark, data_dir))
     return refresh.table_sizes(star.Star.stored(store))
@@ -84,7 +119,10 @@ def publish_event_star(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_curated(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Curate, land the staged deliveries, refresh, and show what each partition then holds."""
+    """Curate, land the staged deliveries, refresh, and show what each partition then holds.
+
+    Only the partitions that the deliveries replaced are rebuilt; ``refreshed`` marks them.
+    """
     store = working_copy(spark, data_dir, "raw_device_event")
     refresh.refresh_curated(store)
     land_lines(store, read_input(spark, data_dir, "staged_lines"))

@@ -23,24 +23,37 @@ TEST_LABELS_FROM = datetime(2026, 6, 1)
 
 
 def classify_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every narrative segment a failure mode and a severity from the cue phrases."""
+    """Give every narrative segment a failure mode and a severity from the cue phrases.
+
+    The label whose cues weigh most wins. Without a positive score the taxonomy's last label is
+    given.
+    """
     labelled = cue_classifier(spark, data_dir)(lazy_star(spark, data_dir).narratives)
     return labelled.select(TEXT_KEY, REPORT_KEY, *classify.TAXONOMIES)
 
 
 def extract_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pull lot numbers, error codes and time in use out of the narratives."""
+    """Pull lot numbers, error codes and time in use out of the narratives.
+
+    One row per segment and field, with the first value found.
+    """
     return classify.extract_fields(lazy_star(spark, data_dir).narratives)
 
 
 def severity_triage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the reports whose description reads more severe than their coded event type."""
+    """List the reports whose description reads more severe than their coded event type.
+
+    Such reports may be miscoded and deserve a person's look. Each cites the segment that raised it.
+    """
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES)
     return evidence.severity_triage(star, cue_classifier(spark, data_dir))
 
 
 def enrich_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replace the enrichment table with a classified sample of 200 descriptions."""
+    """Replace the enrichment table with a classified sample of 200 descriptions.
+
+    A small, repeatable sample lets a classifier be judged before it is paid for on everything.
+    """
     return enrichment.enrich_sample(
         working_copy(spark, data_dir, "event_enrichment"),
         parsed_star(spark, data_dir, NARRATIVES).narratives,
@@ -50,7 +63,10 @@ def enrich_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the next batch of descriptions without labels, and give the appended rows."""
+    """Append the next batch of descriptions without labels, and give the appended rows.
+
+    The batch bounds the cost of a run; the next one goes on where this one ended.
+    """
     return enrichment.enrich_incremental(
         working_copy(spark, data_dir, "event_enrichment"),
         parsed_star(spark, data_dir, NARRATIVES).narratives,
@@ -59,7 +75,10 @@ def enrich_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_until_done(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off all pending descriptions in two bounded runs; count old and new rows per label."""
+    """Work off all pending descriptions in two bounded runs; count old and new rows per label.
+
+    Each run finds its work in the stored table, so a stop between runs loses and doubles nothing.
+    """
     store = working_copy(spark, data_dir, "event_enrichment")
     narratives = parsed_star(spark, data_dir, NARRATIVES).narratives
     pending = classify.pending_descriptions(narratives, store.enrichment.read())
@@ -80,10 +99,16 @@ def _learn(spark: SparkSession, data_dir: str, taxonomy: str) -> DataFrame:
 
 
 def failure_mode_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn failure modes from the labelled descriptions and predict one for each description."""
+    """Learn failure modes from the labelled descriptions and predict one for each description.
+
+    The latest labels are held out, and the model's accuracy on them is stored with it.
+    """
     return _learn(spark, data_dir, "failure_mode")
 
 
 def severity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn severities from the labelled descriptions and predict one for each description."""
+    """Learn severities from the labelled descriptions and predict one for each description.
+
+    Only the text is used, so a prediction can be set against the coded event type.
+    """
     return _learn(spark, data_dir, "severity_bucket")

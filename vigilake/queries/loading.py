@@ -26,20 +26,30 @@ from vigilake.sources.store import Store
 
 
 def manifest_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the current manifest's archives with their partition ids, order and declared sizes."""
+    """List the current manifest's archives with their partition ids, order and declared sizes.
+
+    Every load starts from this list. A partition that is listed twice appears once, as its last
+    entry.
+    """
     files = number_rows(current_files(spark, data_dir), ["listed_at"], "ordinal")
     return files.select(PARTITION_ID, "ordinal", "file_url", "manifest_records", "export_date")
 
 
 def manifest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record every capture of the manifest, and show how each differs from the one before."""
+    """Record every capture of the manifest, and show how each differs from the one before.
+
+    This is the audit trail for files that appeared, vanished or changed size. One row per capture.
+    """
     store = Store.scratch(spark)
     ingest.record_manifests(store, manifest_pages(spark, data_dir))
     return manifest.capture_changes(store.manifest_pages.read())
 
 
 def load_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say for each listed archive which kinds of load would take it, and why."""
+    """Say for each listed archive which kinds of load would take it, and why.
+
+    It is a dry run: nothing is fetched or written.
+    """
     ledger = read_input(spark, data_dir, "load_control")
     flags = [worklist.taken_by(mode).alias(f"in_{mode.lower()}") for mode in worklist.MODES]
     planned = worklist.plan_load(manifest_files(spark, data_dir), ledger)
@@ -47,7 +57,10 @@ def load_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fetch_archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save all listed archives to a download folder, and give each file's size and digest."""
+    """Save all listed archives to a download folder, and give each file's size and digest.
+
+    A failed download leaves no file, and shows as a row with ``fetched`` false.
+    """
     files = current_files(spark, data_dir)
     answers = archives.fetch_listed(files, archive_source(spark, data_dir))
     saved = archives.save_archives(answers, scratch_folder(spark, "downloads"))
@@ -58,13 +71,20 @@ def fetch_archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Say whether each listed archive can be loaded, and whether its count is the declared one."""
+    """Say whether each listed archive can be loaded, and whether its count is the declared one.
+
+    Use it to tell a publisher's fault from a loader's. ``outcome`` names the first thing found
+    wrong: the download, the zip, a missing document or its JSON.
+    """
     files = current_files(spark, data_dir)
     return archive_audit.validate_archives(files, archive_source(spark, data_dir))
 
 
 def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Unpack all listed archives to staged files, and give the reports as read back."""
+    """Unpack all listed archives to staged files, and give the reports as read back.
+
+    A broken archive gives no report at all, so that no partition can land by half.
+    """
     fetched = archives.fetch_listed(current_files(spark, data_dir), archive_source(spark, data_dir))
     stage = Stage(spark, scratch_folder(spark, "stage"))
     stage.write(archives.unpack(fetched))
@@ -74,14 +94,21 @@ def archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the results of parallel loaders into the ledger; each partition's latest one wins."""
+    """Merge the results of parallel loaders into the ledger; each partition's latest one wins.
+
+    Results may come twice or out of order without changing the outcome.
+    """
     store = working_copy(spark, data_dir, "load_control")
     store.ledger.append(read_input(spark, data_dir, "load_outcomes"))
     return store.ledger.current().drop("outcome_id")
 
 
 def late_report_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the reports that the source has added, amended or withdrawn since they landed."""
+    """List the reports that the source has added, amended or withdrawn since they landed.
+
+    It shows what a sync would change. One row per partition and report key; other spacing or field
+    order in the JSON is no change.
+    """
     return archive_audit.late_report_changes(
         current_files(spark, data_dir), archive_source(spark, data_dir), raw_rows(spark, data_dir)
     )
@@ -107,7 +134,10 @@ def _raw_overview(store: Store) -> DataFrame:
 
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every archive that is not yet LOADED; give the ledger with the rows really landed."""
+    """Load every archive that is not yet LOADED; give the ledger with the rows really landed.
+
+    A file that fails keeps its old rows and is tried again by the next run.
+    """
     store = _loaded_store(spark, data_dir)
     _ingest(store, data_dir, "BACKFILL")
     ledger = quality.with_landed_counts(store.ledger.current(), store.raw.read())
@@ -115,14 +145,21 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_weekly_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the new and republished archives; give an overview of the raw table."""
+    """Reload the new and republished archives; give an overview of the raw table.
+
+    Whole partitions are replaced, which is how late, amended and withdrawn reports take effect.
+    """
     store = _loaded_store(spark, data_dir)
     _ingest(store, data_dir, "SYNC")
     return _raw_overview(store)
 
 
 def ingest_scoped_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill an empty store with the last ten years; give each file's checked counts."""
+    """Fill an empty store with the last ten years; give each file's checked counts.
+
+    A scope gets a new store into use sooner. Partition ids decide what lies in it, not report
+    dates.
+    """
     store = Store.scratch(spark)
     _ingest(store, data_dir, "BACKFILL", scope="last_10_years")
     ledger = ingest.reconciled_ledger(store)
@@ -130,19 +167,28 @@ def ingest_scoped_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_capped_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync the first six due files of 2021 to 2025; give the run's summary."""
+    """Sync the first six due files of 2021 to 2025; give the run's summary.
+
+    A filter and a cap make a trial run, or spread a long load over several nights.
+    """
     store, years = _loaded_store(spark, data_dir), "(2021|2022|2023|2024|2025)q%"
     return _ingest(store, data_dir, "SYNC", partition_filter=years, max_partitions=6)
 
 
 def repair_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reload the partitions whose landed rows disagree with the ledger; give both states."""
+    """Reload the partitions whose landed rows disagree with the ledger; give both states.
+
+    One row per damaged partition. One that is no longer published stays PENDING.
+    """
     store = _loaded_store(spark, data_dir)
     return ingest.repair(store, manifest_pages(spark, data_dir), archive_source(spark, data_dir))
 
 
 def land_staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land each partition's newest good delivery; give an overview of the raw table."""
+    """Land each partition's newest good delivery; give an overview of the raw table.
+
+    One bad line rejects its whole delivery, and a delivery of blank lines empties its partition.
+    """
     store = working_copy(spark, data_dir, "raw_device_event")
     land_lines(store, read_input(spark, data_dir, "staged_lines"))
     return _raw_overview(store)

@@ -24,32 +24,50 @@ MEASUREMENT_TIME = datetime(2026, 7, 27, 14)
 
 
 def volume_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count reports per year received."""
+    """Count reports per year received.
+
+    Undated reports count under a null year, so the rows add up to the raw table.
+    """
     return profiling.volume_by_year(lazy_star(spark, data_dir).events)
 
 
 def quarterly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the reports per quarter and their change from the quarter before."""
+    """Show the reports per quarter and their change from the quarter before.
+
+    Quarters without reports are shown too, since they often mean that a file is missing.
+    """
     return trends.quarterly_growth(lazy_star(spark, data_dir).events)
 
 
 def event_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count reports per year and event type from 2010 to 2026."""
+    """Count reports per year and event type from 2010 to 2026.
+
+    Null and empty types are shown together as '(blank)'.
+    """
     return profiling.event_mix_by_year(lazy_star(spark, data_dir).events)
 
 
 def category_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the counts and shares of event types, report sources and device classes."""
+    """Give the counts and shares of event types, report sources and device classes.
+
+    Null and empty values are shown together as '(blank)'.
+    """
     return profiling.category_distribution(parsed_star(spark, data_dir, EVENTS, DEVICES))
 
 
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how often key fields are missing."""
+    """Measure how often key fields are missing.
+
+    It tells how much of the data a slice by each field leaves unexplained.
+    """
     return profiling.field_completeness(parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS))
 
 
 def device_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the distinct product codes, brands, manufacturers and specialties."""
+    """Count the distinct product codes, brands, manufacturers and specialties.
+
+    The counts are exact; ``cardinality_approx`` is the cheaper way for routine use.
+    """
     return profiling.device_cardinality(lazy_star(spark, data_dir).devices)
 
 
@@ -69,54 +87,86 @@ def narrative_length_distribution(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the date coverage and the typical delay from event to receipt."""
+    """Give the date coverage and the typical delay from event to receipt.
+
+    Negative lags and those above a century are taken for typing errors and left out.
+    """
     return profiling.lag_profile(lazy_star(spark, data_dir).events)
 
 
 def child_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how many device, narrative, patient and problem rows a report has."""
+    """Measure how many device, narrative, patient and problem rows a report has.
+
+    It shows by how much a careless join to each table would inflate report counts.
+    """
     return profiling.child_fanout(parsed_star(spark, data_dir, *STAR_TABLES))
 
 
 def primary_device_loss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure what is lost by keeping only each report's primary device."""
+    """Measure what is lost by keeping only each report's primary device.
+
+    One row, with the reports that have several devices, brands or manufacturers.
+    """
     return profiling.primary_device_loss(parsed_star(spark, data_dir, EVENTS, DEVICES))
 
 
 def hidden_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank the manufacturers that the primary-device view hides."""
+    """Rank the manufacturers that the primary-device view hides.
+
+    Metrics by manufacturer undercount these firms by the reports shown.
+    """
     return co_reporting.hidden_manufacturers(parsed_star(spark, data_dir, DEVICES).devices)
 
 
 def co_reported_manufacturers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the reports that name two different manufacturers together."""
+    """Count the reports that name two different manufacturers together.
+
+    One row per pair, with the names in alphabetical order.
+    """
     return co_reporting.co_reported_manufacturers(lazy_star(spark, data_dir).devices)
 
 
 def device_systems(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group brands into systems of devices that are reported together."""
+    """Group brands into systems of devices that are reported together.
+
+    Brands belong together if any chain of shared reports links them. A system is named after its
+    first brand.
+    """
     return co_reporting.device_systems(lazy_star(spark, data_dir).devices)
 
 
 def cardinality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct reports, brands, makers and lots per product code and overall."""
+    """Estimate the distinct reports, brands, makers and lots per product code and overall.
+
+    Sketches of fixed size take the place of four distinct counts, at an error of about one percent.
+    """
     return sketches.approximate_cardinality(curate(raw_rows(spark, data_dir), DEVICES))
 
 
 def lag_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the median and the tail of every product code's reporting delay."""
+    """Estimate the median and the tail of every product code's reporting delay.
+
+    A long tail warns that a code's latest months are still incomplete.
+    """
     return sketches.approximate_lag_quantiles(parsed_star(spark, data_dir, EVENTS, DEVICES))
 
 
 def affected_reports_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch per partition and problem, and estimate affected reports from them alone."""
+    """Store a sketch per partition and problem, and estimate affected reports from them alone.
+
+    Sketches merge without counting a report twice, so a reloaded partition needs only its own
+    redone.
+    """
     summaries = Store.scratch(spark).problem_summaries
     summaries.overwrite(sketches.problem_summaries(lazy_star(spark, data_dir).problems))
     return sketches.approximate_affected_reports(summaries.read())
 
 
 def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that there is one raw row per report."""
+    """Check that there is one raw row per report.
+
+    Loading never deduplicates, so this is where repeats come to light.
+    """
     return quality.duplicate_key_audit(raw_rows(spark, data_dir))
 
 
@@ -125,7 +175,10 @@ def _ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the totals of manifest, ledger, raw table and event table side by side."""
+    """Set the totals of manifest, ledger, raw table and event table side by side.
+
+    In a complete, sound store they are equal; ``partition_reconciliation`` shows where they aren't.
+    """
     return quality.load_reconciliation(
         raw_rows(spark, data_dir),
         lazy_star(spark, data_dir).events,
@@ -135,7 +188,10 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partition_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every partition on which manifest, ledger and raw table disagree."""
+    """List every partition on which manifest, ledger and raw table disagree.
+
+    Four flags name the kinds of disagreement. ``repair_partitions`` mends ``ledger_mismatch``.
+    """
     return quality.partition_reconciliation(
         current_files(spark, data_dir), _ledger(spark, data_dir), raw_rows(spark, data_dir)
     )
@@ -153,7 +209,10 @@ def enrichment_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def citation_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every searchable segment has a citation id of its own."""
+    """Check that every searchable segment has a citation id of its own.
+
+    If it fails, some segments share an id or have none, and search can't cite them.
+    """
     return quality.citation_id_check(lazy_star(spark, data_dir).narratives)
 
 
@@ -163,13 +222,19 @@ def monitor_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_monitor_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take one day's measurements of the event table and add them to the history."""
+    """Take one day's measurements of the event table and add them to the history.
+
+    Each comes with the last value before it, so that a sudden drop stands out.
+    """
     store = working_copy(spark, data_dir, "monitor_results")
     return monitoring.run_monitors(store, lazy_star(spark, data_dir).events, MEASUREMENT_TIME)
 
 
 def profiling_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the whole data profile from one pass over the reports, and give all its figures."""
+    """Store the whole data profile from one pass over the reports, and give all its figures.
+
+    Each of the nine results is stored as a table; the rows given here are their numeric cells.
+    """
     return monitoring.write_profile(
         Store.scratch(spark),
         parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES, PATIENTS),

@@ -41,24 +41,37 @@ def _cited_hits(star: Star, requests: DataFrame, data_dir: str, k: int) -> DataF
 
 
 def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the searchable segments with their attributes, citation title and source link."""
+    """Give the searchable segments with their attributes, citation title and source link.
+
+    Nothing is deduplicated here; ``search_documents`` is what gets indexed.
+    """
     return corpus.search_corpus(parsed_star(spark, data_dir, *INDEXED_TABLES))
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exactly one citable document per segment id."""
+    """Give exactly one citable document per segment id.
+
+    Where an id repeats, a fixed order picks the same segment every time, so citations stay stable.
+    """
     return corpus.search_documents(parsed_star(spark, data_dir, *INDEXED_TABLES)).drop(PARTITION)
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the stored keyword index, and give its vocabulary."""
+    """Build the stored keyword index, and give its vocabulary.
+
+    No word is dropped or stemmed, so lot numbers and error codes can be found too.
+    """
     store = Store.scratch(spark)
     indexing.build_index(store, parsed_star(spark, data_dir, *INDEXED_TABLES))
     return vocabulary(store.postings.read())
 
 
 def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index, land the staged deliveries, update the index, and compare the two vocabularies."""
+    """Index, land the staged deliveries, update the index, and compare the two vocabularies.
+
+    Only the documents that the new deliveries affect are redone, yet the index equals a rebuilt
+    one.
+    """
     store = working_copy(spark, data_dir, "raw_device_event")
 
     def refreshed_vocabulary(when: str) -> DataFrame:
@@ -75,20 +88,29 @@ def search_index_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten best segments for each request's words."""
+    """Find the ten best segments for each request's words.
+
+    Hits rank by BM25, with the text key breaking ties. Filters are ignored.
+    """
     index = SessionIndex(_segments(spark, data_dir))
     return search.keyword_search(index, _requests(spark, data_dir))
 
 
 def vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the ten segments whose given vectors lie closest to each request's."""
+    """Find the ten segments whose given vectors lie closest to each request's.
+
+    Every usable vector is compared, which makes this the yardstick for ``vector_search_approx``.
+    """
     return search.vector_search(
         _citation_ids(spark, data_dir), _embeddings(spark, data_dir), _requests(spark, data_dir)
     )
 
 
 def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a vector index, and find ten near-best segments per request in a part of it."""
+    """Store a vector index, and find ten near-best segments per request in a part of it.
+
+    Scores are true cosines, but a segment in a cell that wasn't probed can be missed.
+    """
     store = Store.scratch(spark)
     vectors.build_vector_index(store, _citation_ids(spark, data_dir), _embeddings(spark, data_dir))
     requests = _requests(spark, data_dir)
@@ -96,25 +118,38 @@ def vector_search_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def narrative_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request, whatever its filters, with ten cited segments."""
+    """Answer each request, whatever its filters, with ten cited segments.
+
+    The keyword and the vector ranking are fused, so a hit may match in words, in meaning or in
+    both.
+    """
     star, requests = parsed_star(spark, data_dir, *INDEXED_TABLES), _requests(spark, data_dir)
     hits = _cited_hits(star, requests.drop("filters"), data_dir, HITS)
     return hits.drop("product_code", "brand_name")
 
 
 def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request with fifteen cited segments that pass its filters."""
+    """Answer each request with fifteen cited segments that pass its filters.
+
+    Filters apply before ranking, so a segment that fails them never takes up a place.
+    """
     star = parsed_star(spark, data_dir, *INDEXED_TABLES)
     return _cited_hits(star, _requests(spark, data_dir), data_dir, FILTERED_HITS)
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group each request's filtered hits by product code, brand and event type."""
+    """Group each request's filtered hits by product code, brand and event type.
+
+    It shows at a glance whether a failure belongs to one product or to many.
+    """
     return search.search_facets(filtered_search(spark, data_dir))
 
 
 def failure_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a short, cited summary of the failure patterns in each request's filtered hits."""
+    """Write a short, cited summary of the failure patterns in each request's filtered hits.
+
+    One row per request. Every statement is a count or a quotation with its source.
+    """
     star = parsed_star(spark, data_dir, *INDEXED_TABLES, PROBLEMS)
     requests = _requests(spark, data_dir)
     hits = _cited_hits(star, requests, data_dir, FILTERED_HITS)
@@ -122,7 +157,11 @@ def failure_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find ten cited segments that tell of each request's failure, in whatever words."""
+    """Find ten cited segments that tell of each request's failure, in whatever words.
+
+    No outside model is needed: which wordings mean the same is learned from the problems coded on
+    their reports.
+    """
     star = parsed_star(spark, data_dir, *INDEXED_TABLES, PROBLEMS)
     segments = corpus.citable_segments(star.narratives)
     hits = encoders.semantic_search(segments, star.problems, _requests(spark, data_dir), HITS)
@@ -131,7 +170,11 @@ def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every searchable segment a vector from an encoder fitted to the corpus."""
+    """Give every searchable segment a vector from an encoder fitted to the corpus.
+
+    The encoder is stored with the vectors. Existing labels serve only to check that like failures
+    lie close.
+    """
     store = Store.scratch(spark)
     embedded = vectors.embed_documents(store, _segments(spark, data_dir))
     vectors.check_embeddings(store, embedded, read_input(spark, data_dir, "event_enrichment"))
@@ -139,5 +182,8 @@ def embed_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_theme_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Discover recurring failure themes by clustering the given narrative vectors."""
+    """Discover recurring failure themes by clustering the given narrative vectors.
+
+    The segments with the least ``distance`` are the ones to read to learn what a theme is about.
+    """
     return vectors.discover_themes(Store.scratch(spark), _embeddings(spark, data_dir))
