@@ -67,6 +67,8 @@ def test_an_update_without_news_only_catches_up_on_labels(run, installed):
     assert (done.partitions_loaded, done.partitions_curated, done.partitions_indexed) == (0, 0, 0)
     assert done.segments_enriched > 0
     assert run("enrich all {store} {cues}").isEmpty()
+    labelled = sum(bag(run("labels {store}"), "segments").elements())
+    assert labelled == installed.enriched_rows + 5 + done.segments_enriched
     measured = run("monitor {store}").where("metric_name = 'row_count'").first()
     assert measured.metric_value == measured.previous_value == installed.fact_rows
 

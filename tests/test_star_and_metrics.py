@@ -170,6 +170,7 @@ def test_a_filter_does_not_parse_the_payload_again(spark, sample_dir):
         "mention_outcomes",
         "problem_harm_matrix",
         "severity_triage",
+        "labelled_failures",
         "narrative_search",
         "filtered_search",
     ],

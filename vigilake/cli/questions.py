@@ -185,6 +185,12 @@ def run_harms(spark: SparkSession, args: Arguments) -> DataFrame:
     return evidence.problem_harm_matrix(_star(spark, args))
 
 
+@QUESTIONS.add("labels", "--store")
+def run_labels(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Count the stored labels by product code, failure mode and severity."""
+    return evidence.labelled_failures(_star(spark, args), Store(spark, args.store).all_enrichment())
+
+
 @QUESTIONS.add("triage", "--store", "--cues")
 def run_triage(spark: SparkSession, args: Arguments) -> DataFrame:
     """List the reports whose description reads more severe than their coded event type."""

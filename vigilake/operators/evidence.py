@@ -1,6 +1,6 @@
 """Answers that combine counts, coded outcomes and cited narratives.
 
-Each one narrows the star to a cohort of reports first, so that only their text is ever shuffled.
+Those that quote narrow the star to a cohort of reports first, so that only its text is shuffled.
 All carry the notice on what report counts can't show.
 """
 
@@ -9,10 +9,10 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.frames import first_per_key, pin, stack, top
+from vigilake.frames import first_per_key, join_on_key, nulls_last, pin, stack, top
 from vigilake.functions.text import has_value, is_description, mentions
 from vigilake.names import REPORT_KEY, TEXT_KEY
-from vigilake.operators.classify import Classifier, keyed_descriptions
+from vigilake.operators.classify import TAXONOMIES, Classifier, keyed_descriptions
 from vigilake.operators.corpus import DEFAULT_BASE_URL, cohort_documents
 from vigilake.operators.curate import patient_codes
 from vigilake.operators.metrics import Filter, between, event_aggregates, one_of, select_events
@@ -209,6 +209,25 @@ def problem_harm_matrix(star: Star) -> DataFrame:
     )
 
 
+def labelled_failures(star: Star, enrichment: DataFrame) -> DataFrame:
+    """Count labelled segments and their reports by product code, failure mode and severity.
+
+    Each segment counts once, with its latest labels, and only while its report still has it.
+    """
+    segment = [TEXT_KEY, REPORT_KEY]
+    latest = [F.desc("enriched_at"), *nulls_last(*TAXONOMIES, REPORT_KEY)]
+    # Repeats are settled on both sides before they meet, so a hot key stays small.
+    living = first_per_key(enrichment, segment, latest).join(
+        star.narratives.select(*segment).distinct(), segment
+    )
+    devices = device_primary(star.devices).select(REPORT_KEY, "product_code")
+    return with_notice(
+        join_on_key(first_per_key(living, [TEXT_KEY], latest), devices, REPORT_KEY, "left")
+        .groupBy("product_code", *TAXONOMIES)
+        .agg(F.count("*").alias("segments"), F.count_distinct(REPORT_KEY).alias("reports"))
+    )
+
+
 def severity_triage(star: Star, classify: Classifier) -> DataFrame:
     """List the reports whose description reads more severe than their coded event type."""
 

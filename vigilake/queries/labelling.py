@@ -49,6 +49,15 @@ def severity_triage(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.severity_triage(star, cue_classifier(spark, data_dir))
 
 
+def labelled_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the stored labels by product code, failure mode and severity.
+
+    This is what the enrichment is kept for. Superseded labels and withdrawn segments don't count.
+    """
+    star = parsed_star(spark, data_dir, DEVICES, NARRATIVES)
+    return evidence.labelled_failures(star, read_input(spark, data_dir, "event_enrichment"))
+
+
 def enrich_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the enrichment table with a classified sample of 200 descriptions.
 
