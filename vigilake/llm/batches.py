@@ -68,8 +68,9 @@ class Ragged(NamedTuple):
         return (self.values[start:stop] for start, stop in pairwise(self.offsets.tolist()))
 
     def take(self, numbers: np.ndarray) -> "Ragged":
-        sizes = self.sizes[numbers]
-        return Ragged(self.values[ranges(self.offsets[numbers], sizes)], offsets_of(sizes))
+        starts = self.offsets.take(numbers)
+        sizes = self.offsets[1:].take(numbers) - starts
+        return Ragged(self.values.take(ranges(starts, sizes)), offsets_of(sizes))
 
     def keep(self, wanted: np.ndarray) -> "Ragged":
         """Drop the values that are not wanted; every list stays, if only as an empty one."""

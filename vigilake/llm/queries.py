@@ -3,7 +3,16 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigilake.llm import language_id, line_dedup, packing, token_counts, tokenizing
+from vigilake.llm import (
+    decontamination,
+    jaccard_join,
+    language_id,
+    line_dedup,
+    packing,
+    token_counts,
+    tokenizing,
+    toxicity,
+)
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -53,3 +62,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_id.identify_languages(docs, references).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score", "bits_per_byte"
     )
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> toxicity.ToxicityModel:
+    """Fit the toxicity grammar to a folder's labelled documents, but for the held-out third."""
+    labels = read_table(spark, data_dir, "labels").where(~_in_fold(3, 1))
+    return toxicity.fit_toxicity(read_table(spark, data_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned without the third that is held out."""
+    docs = read_table(spark, data_dir, "documents")
+    return toxicity.score_toxicity(docs, toxicity_model(spark, data_dir)).select(
+        "doc_id",
+        _in_fold(3, 1).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        "evidence",
+        "n_clauses",
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group and links, where three-word shingles must agree to 90 percent."""
+    docs = read_table(spark, data_dir, "documents")
+    return jaccard_join.similar_documents(docs, width=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each pair of a document and a benchmark item that it holds, with their similarity."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.Decontaminator().find(docs, benchmark)
