@@ -3,22 +3,36 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigilake.frames import local_frame
 from vigilake.llm import (
     decontamination,
     jaccard_join,
     language_id,
     line_dedup,
+    neighbours,
     packing,
+    pii,
+    segmentation,
     token_counts,
     tokenizing,
     toxicity,
+    url_filter,
 )
+from vigilake.llm.pii_labelers import KINDS
 
 TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 2048
 
+URL_RULES = [
+    {"host": "org", "path": "/", "verdict": url_filter.ALLOW},
+    {"host": "example.org", "path": "/es/", "verdict": url_filter.BLOCK},
+    {"host": "example.org", "path": "/en/1", "verdict": url_filter.BLOCK},
+    {"host": "com", "path": "/fr/", "verdict": url_filter.ALLOW},
+    {"host": "com", "path": "/de/", "verdict": url_filter.BLOCK},
+]
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the table that the folder holds as ``<name>.parquet``."""
@@ -93,3 +107,37 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pair of a document and a benchmark item that it holds, with their similarity."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
     return decontamination.Decontaminator().find(docs, benchmark)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, with host names split by the pages' own vocabulary."""
+    pages = read_table(spark, data_dir, "pages")
+    visible = pages.select(F.regexp_replace("html", "<[^<>]*+>", " ").alias("text"))
+    rules = local_frame(spark, URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(pages, rules, segmentation.word_counts(visible))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty nearest vectors found, among all rows, for each whose id is divisible by 20."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    queries = vectors.where(F.col("vec_id") % 20 == 0)
+    return neighbours.NeighbourSearch(k=20).nearest(vectors, queries)
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's spans of personal data, with counts and a digest of the four base kinds."""
+    base = [kind.name for kind in KINDS if kind.base]
+
+    def of_kinds(*names: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*names))
+
+    def spelled(spans: Column) -> Column:
+        parts = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(parts, ",")
+
+    return pii.find_personal_data(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        *[F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in base],
+        F.sha2(spelled(of_kinds(*base)), 256).alias("base_sha256"),
+        spelled(F.col("spans")).alias("spans"),
+    )
