@@ -114,7 +114,7 @@ def _variants(lines: DataFrame, max_edits: int) -> DataFrame:
                 "deletions": deletions + (change > 0).cast("int"),
             }
         )
-    return variants.select("rank", "key", "edits", "deletions")
+    return variants.select("rank", key_through(size).alias("key"), "edits", "deletions")
 
 
 def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
