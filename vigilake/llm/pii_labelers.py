@@ -40,6 +40,7 @@ _PHONE_CUES = _any_of("call cell fax mobile phone tel telefon telephone teléfon
 _NUMBERING_CUES = _any_of("build invoice isbn order part serial sku ticket tracking version")
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[0-9]{0,2})"
 _CAPITALISED = r"\p{Lu}\p{Ll}++"
+_NAME_PART = rf"(?!{_TITLES}(?!\p{{L}})){_CAPITALISED}(?!\p{{L}})"
 
 
 def _vote(is_for: Column, is_against: Column) -> Column:
@@ -180,7 +181,7 @@ KINDS = (
     ),
     Kind(
         "name",
-        rf"(?=\p{{Lu}})(?<!\p{{L}})(?!{_TITLES} ){_CAPITALISED}(?: {_CAPITALISED}){{1,2}}(?!\p{{L}})",
+        rf"(?={_CAPITALISED} \p{{Lu}})(?<!\p{{L}}){_NAME_PART}(?: {_NAME_PART}){{1,2}}",
         _form(_NEVER, r"^(\p{L}++) \1"),
         _form(rf"(?U)\b{_GIVEN_NAMES} |\s{_SURNAMES}$", f" {_STREET_TYPES}$"),
         rf"(?:{_TITLES}(?=\.? \z)|name(?= is \z|: ?\z))",
