@@ -24,12 +24,12 @@ from vigilake.llm.toxicity_grammar import (
 
 THRESHOLD = 0.7
 
-# An insult occurs in so many toxic texts, and so many standard errors more often than by chance.
+# An insult has so many uses in toxic texts, and so many standard errors more than by chance.
 _LEAST_SUPPORT = 3
 _LEAST_Z_SCORE = 4.0
 _MILD_PRECISION, _FULL_PRECISION = 0.6, 0.75
 # In some toxic text it has at least this share of the support of the best entry there.
-_LEAST_SHARE_OF_BEST = 0.25
+_LEAST_SHARE_OF_BEST = 0.4
 # A stem adds nothing if one longer entry has this share of its support.
 _REDUNDANT_SHARE = 0.9
 
@@ -99,19 +99,20 @@ def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
 
 
 def _entries(sample: DataFrame) -> DataFrame:
-    """List each text's distinct words and stems."""
+    """List each text's distinct words, and a stem once for each of them that it begins."""
 
     def stems(length: int) -> Column:
         long_enough = F.filter("words", lambda word: F.length(word) >= length)
         return F.transform(long_enough, lambda w: F.concat(w.substr(1, length), F.lit(STEM_MARK)))
 
-    entries = F.array_distinct(F.concat("words", *map(stems, STEM_LENGTHS)))
+    entries = F.concat("words", *map(stems, STEM_LENGTHS))
     return sample.select("family", "toxic", F.explode(entries).alias("entry"))
 
 
 def _learn_insults(sample: DataFrame) -> dict[str, Symbol]:
     """Find the words and stems that mark toxic texts, and that no far better one explains away."""
-    base_rate = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
+    toxic_words = F.sum(F.size("words") * F.col("toxic").cast("int"))
+    base_rate = sample.agg(F.try_divide(toxic_words, F.sum(F.size("words")))).first()[0]
     if base_rate in (None, 0, 1):
         return {}
     entries, support, texts = _entries(sample), F.col("support"), F.col("texts")
