@@ -68,23 +68,37 @@ def _described(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return pin(keyed.mapInArrow(describe, f"{schema}, signatures array<long>"))
 
 
+def _postings(sets: DataFrame) -> DataFrame:
+    return sets.select("tag", F.explode("signatures").alias("signature"))
+
+
+def _holders(sets: DataFrame) -> DataFrame:
+    """Give each signature the least ``tag`` that holds it as its ``seed``, and say if others do."""
+    is_shared = (F.min("tag") < F.max("tag")).alias("is_shared")
+    return _postings(sets).groupBy("signature").agg(F.min("tag").alias("seed"), is_shared)
+
+
+def _sharing_a_signature(described: DataFrame) -> DataFrame:
+    """Keep the few sets that can have a link. Counting finds them, so no posting is joined."""
+    sets = described.select(F.xxhash64("digest").alias("tag"), "signatures")
+    private = _holders(sets).where(~F.col("is_shared")).groupBy("seed").count()
+    sharing = sets.select("tag", F.size("signatures")).distinct().subtract(private)
+    return pin(sets.join(measured(sharing.select("tag"), BROADCAST_BYTES), "tag", "left_semi"))
+
+
 def _seed_regions(described: DataFrame) -> DataFrame:
     """Give the ``regions`` of each set, by its ``tag``, if it shares a signature with another.
 
     All holders of a signature go to one region. It is named after the least set that any of them
     shares a signature with, so that a group of near copies mostly ends up in just one.
     """
-    postings = described.select(
-        F.xxhash64("digest").alias("tag"), F.explode("signatures").alias("signature")
-    )
-    holders = postings.groupBy("signature").agg(F.min("tag").alias("seed"), F.max("tag").alias("last"))
-    shared = measured(holders.where(F.col("seed") < F.col("last")).drop("last"), BROADCAST_BYTES)
-    seeds = postings.join(shared, "signature").groupBy("tag").agg(F.collect_set("seed").alias("all"))
-    entries = pin(seeds).select("tag", F.array_min("all").alias("least"), "all")
-    entries = entries.select("tag", "least", F.explode("all").alias("seed"))
-    merged = measured(entries.groupBy("seed").agg(F.min("least").alias("region")), BROADCAST_BYTES)
+    sets = _sharing_a_signature(described)
+    shared = join_on_key(_postings(sets), _holders(sets).where("is_shared"), "signature")
+    seeds = pin(shared.groupBy("tag").agg(F.collect_set("seed").alias("all")))
+    entries = seeds.select("tag", F.array_min("all").alias("least"), F.explode("all").alias("seed"))
+    merged = entries.groupBy("seed").agg(F.min("least").alias("region"))
     regions = F.sort_array(F.collect_set("region")).alias("regions")
-    return entries.join(merged, "seed").groupBy("tag").agg(regions)
+    return join_on_key(entries, merged, "seed").groupBy("tag").agg(regions)
 
 
 def _members(docs: DataFrame, seeded: DataFrame, width: int) -> DataFrame:
