@@ -7,6 +7,7 @@ from tests.llm.support import prose, table, with_clashes
 from tests.support import bag
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+TOXIC_IDS = range(200, 224)
 
 
 def write_folder(spark, folder, texts: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
@@ -20,7 +21,8 @@ def write_folder(spark, folder, texts: list[tuple], labels: list[tuple], items:
 @pytest.fixture
 def planted_dir(spark, tmp_path) -> str:
     """A corpus with one planted case for each stage; 'grumbler' is a made-up insult."""
-    texts = [(n, f"{prose(n, 120)}{' grumbler' * (n < 9)}") for n in range(60)]
+    labels = [(n, int(n in TOXIC_IDS)) for n in [*range(60), *range(200, 340)]]
+    texts = [(n, f"{prose(n, 120)}{' grumbler' * toxic}") for n, toxic in labels]
     texts += [
         (60, f"{prose(10, 120)}\nown line"),
         (61, prose(11, 120)),
@@ -31,14 +33,13 @@ def planted_dir(spark, tmp_path) -> str:
         texts[20],
         (None, prose(66, 9_000)),
     ]
-    labels = [(n, int(n < 9)) for n in range(60)]
     return write_folder(spark, tmp_path, texts, labels, [(0, prose(100, 30))])
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, planted_dir):
     docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
     *cleaning, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), removed in zip(cleaning, [range(9), [61], [20, 62], [63]]):
+    for (name, stage), removed in zip(cleaning, [TOXIC_IDS, [61], [20, 62], [63]]):
         stage(spark, docs, planted_dir).write.parquet(f"{planted_dir}/{name}")
         kept = spark.read.parquet(f"{planted_dir}/{name}")
         assert kept.schema == docs.schema
