@@ -86,7 +86,8 @@ def test_a_template_that_many_items_share_is_no_leak(spark):
 def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
     def plain(name: str, key: str) -> list[tuple]:
         rows = input_rows(sample_dir, name)
-        return [(r[key], " ".join(["", *re.findall(r"\w+", r["text"].casefold()), ""])) for r in rows]
+        words = (" ".join(re.findall(r"\w+", row["text"].casefold())) for row in rows)
+        return [(row[key], f" {text} ") for row, text in zip(rows, words)]
 
     items, docs = plain("benchmark", "item_id"), plain("documents", "doc_id")
     expected = Counter((d, i) for d, text in docs for i, item in items if item in text)

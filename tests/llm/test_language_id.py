@@ -56,7 +56,8 @@ def test_references_are_bounded_and_do_not_depend_on_row_order(spark):
 
 def test_empty_tables_teach_nothing_and_give_nothing(spark):
     nothing = fit_references(table(spark, [], "text string, lang string"))
-    assert bag(identify_languages(documents(spark, [(1, "word")]), nothing), "lang_pred") == {"und": 1}
+    found = identify_languages(documents(spark, [(1, "word")]), nothing)
+    assert bag(found, "lang_pred") == {"und": 1}
     assert identify_languages(documents(spark, []), {"en": ENGLISH}).isEmpty()
 
 

@@ -90,7 +90,8 @@ def test_the_classifier_adds_spans_by_their_votes_and_all_are_redacted(spark):
 def test_expectation_maximisation_recovers_planted_reliabilities():
     rng, planted = np.random.default_rng(0), np.array([0.95, 0.8, 0.65])
     truth = np.where(rng.random((20_000, 1)) < 0.3, 1, -1)
-    votes = np.where(rng.random((20_000, 3)) < planted, truth, -truth) * (rng.random((20_000, 3)) < 0.8)
+    is_cast = rng.random((20_000, 3)) < 0.8
+    votes = np.where(rng.random((20_000, 3)) < planted, truth, -truth) * is_cast
     patterns, counts = np.unique(votes, axis=0, return_counts=True)
     reliability, prevalence, _ = estimate_reliabilities(np.ones((len(counts), 1)), patterns, counts)
     assert np.allclose([*reliability, *prevalence], [*planted, 0.3], atol=0.03)

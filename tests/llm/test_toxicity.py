@@ -38,7 +38,7 @@ def test_clauses_are_scored_by_their_grammar(spark):
         "You can kill the process.": 0,
     }
     scored = score_toxicity(documents(spark, enumerate(evidence)), MODEL).orderBy("doc_id")
-    assert dict(zip(evidence, (row.evidence for row in scored.collect()))) == pytest.approx(evidence)
+    assert dict(zip(evidence, (r.evidence for r in scored.collect()))) == pytest.approx(evidence)
 
 
 def test_only_toxic_rows_go_however_long_or_odd(spark):

@@ -40,7 +40,8 @@ def plain_ruling(url: str | None, rules: list[tuple]) -> tuple:
 
 def test_viterbi_finds_the_cheapest_of_all_splits(spark):
     rng = random.Random(0)
-    known = {"".join(rng.choices("abc", k=rng.randint(1, 4))): rng.randint(1, 99) for _ in range(25)}
+    vocabulary = ["".join(rng.choices("abc", k=rng.randint(1, 4))) for _ in range(25)]
+    known = {word: rng.randint(1, 99) for word in vocabulary}
     names = {"".join(rng.choices("abcd", k=rng.randint(1, 9))) for _ in range(60)}
     total = 2 + sum(known.values())
 
@@ -63,7 +64,7 @@ def test_viterbi_finds_the_cheapest_of_all_splits(spark):
 def test_the_longest_fitting_rule_wins_on_odd_urls(spark):
     rules = [tuple(rule.values()) for rule in queries.URL_RULES]
     urls = ["HTTP://A.Example.ORG/en/12?x#y", "http://example.org/EN/1", "http://org/", "x://org"]
-    urls += ["http://notexample.org/es/", "http://a.com/de", "http://a.com:80/de/", "http://É.com/fr/"]
+    urls += ["x://notexample.org/es/", "x://a.com/de", "x://a.com:80/de/", "x://É.com/fr/"]
     urls += ["http://a.com?/de/", "/?to=http://a.com/de/\n", "://", "a.org/", "", None, None]
     urls += [f"http://{'a.' * 3_000}com/de/{'ab' * 5_000}%zz"]
     pages = [(n if n else None, url) for n, url in enumerate(urls)] * 2
@@ -75,9 +76,10 @@ def test_the_longest_fitting_rule_wins_on_odd_urls(spark):
 
 def test_seed_words_are_found_inside_names_but_not_inside_known_words(spark):
     ordinary = [f"http://{a}{b}.test/tips" for a, b in product(VOCABULARY[:4], repeat=2)]
-    urls = ["http://bestonlinecasino.test/", "http://news.test/winbig%70oker", "http://essexcounty.test/"]
+    urls = ["x://bestonlinecasino.test/", "x://news.test/winbig%70oker", "x://essexcounty.test/"]
     found = judge(spark, enumerate(urls + ordinary)).orderBy("page_id").collect()
-    assert [row.words for row in found[:3]] == ["best online casino", "news win big poker", "essex county"]
+    words = ["best online casino", "news win big poker", "essex county"]
+    assert [row.words for row in found[:3]] == words
     assert [row.page_id for row in found if row.verdict == "block"] == [0, 1]
 
 

@@ -10,8 +10,6 @@ from vigilake.frames import measured
 
 Built = TypeVar("Built")
 
-BROADCAST_BYTES = 32 << 20
-
 
 def id_and_text(docs: DataFrame, *more: Column | str) -> DataFrame:
     """Keep only what an operator reads, so that no other column can clash with its own."""
@@ -37,7 +35,7 @@ def join_documents(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
     If the findings measure small they are broadcast, and no text is shuffled.
     """
     packed = docs.select(F.struct("*").alias("row"), document_key().alias("document"))
-    return packed.join(measured(findings, BROADCAST_BYTES), "document", how)
+    return packed.join(measured(findings), "document", how)
 
 
 def per_worker(

@@ -43,7 +43,8 @@ class _Item(NamedTuple):
 def word_hashes(texts: pa.Array) -> Ragged:
     """Hash each text's runs of letters and digits, ignoring case and compatibility forms."""
     words = Words.of(texts)
-    plain = pc.replace_substring(pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKC")), "ß", "ss")
+    lower = pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKC"))
+    plain = pc.replace_substring(lower, "ß", "ss")
     runs = pc.split_pattern_regex(plain, r"[^\pL\pN]+")
     hashes = Ragged(string_hashes(runs.flatten()), offsets_of(runs.value_lengths().to_numpy()))
     return words.expanded(hashes.keep(pc.binary_length(runs.flatten()).to_numpy() > 0).to_arrow())

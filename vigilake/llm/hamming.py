@@ -46,7 +46,8 @@ class ProbedIndex:
         if radius not in self._flips:
             self._flips[radius] = _flips(self._block_type, len(self._tables), radius)
         is_met = np.zeros(len(self._codes), bool)
-        for table, key, flips in zip(self._tables, code.view(self._block_type), self._flips[radius]):
+        keys = code.view(self._block_type)
+        for table, key, flips in zip(self._tables, keys, self._flips[radius]):
             is_met[table.take(key ^ flips).values] = True
         met = np.flatnonzero(is_met)
         return met[distances(self._codes.take(met, axis=0), code) <= radius]

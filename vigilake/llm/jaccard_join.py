@@ -16,13 +16,7 @@ from pyspark.sql import functions as F
 
 from vigilake.frames import first_per_key, join_on_key, measured, pin
 from vigilake.llm.batches import Batches, text_slices
-from vigilake.llm.common import (
-    BROADCAST_BYTES,
-    document_key,
-    id_and_text,
-    join_documents,
-    per_worker,
-)
+from vigilake.llm.common import document_key, id_and_text, join_documents, per_worker
 from vigilake.llm.shingle_sets import shingle_sets, signatures
 from vigilake.llm.voronoi_join import SETS_PER_BLOCK, enter_regions, join_regions
 from vigilake.operators.components import connected_components
@@ -83,7 +77,7 @@ def _sharing_a_signature(described: DataFrame) -> DataFrame:
     sets = described.select(F.xxhash64("digest").alias("tag"), "signatures")
     private = _holders(sets).where(~F.col("is_shared")).groupBy("seed").count()
     sharing = sets.select("tag", F.size("signatures")).distinct().subtract(private)
-    return pin(sets.join(measured(sharing.select("tag"), BROADCAST_BYTES), "tag", "left_semi"))
+    return pin(sets.join(measured(sharing.select("tag")), "tag", "left_semi"))
 
 
 def _seed_regions(described: DataFrame) -> DataFrame:
@@ -116,9 +110,9 @@ def _members(docs: DataFrame, seeded: DataFrame, width: int) -> DataFrame:
 
 
 def _grouped(
-    docs: DataFrame, width: int, percent: int, count_links: bool, sets_per_block: int
+    docs: DataFrame, width: int, percent: int, sets_per_block: int, count_links: bool
 ) -> DataFrame:
-    """Give each row's ``document`` and ``n_shingles``, and if linked its ``leader``, ``n_links``."""
+    """Give each row's ``document`` and ``n_shingles``; if linked, ``leader`` and ``n_links``."""
     if width < 1 or not 50 <= percent <= 100:
         raise ValueError("the width must be positive and the percentage from 50 to 100")
     docs = id_and_text(docs)
@@ -138,7 +132,7 @@ def _grouped(
     linked = pin(linked.join(sets.drop("copies"), "digest"))
     leaders = linked.groupBy("component").agg(F.min("document").alias("leader"))
     classes = join_on_key(linked, leaders, "component").select("digest", "leader", "n_links")
-    return described.join(measured(classes, BROADCAST_BYTES), "digest", "left")
+    return described.join(measured(classes), "digest", "left")
 
 
 def similar_documents(
@@ -156,7 +150,7 @@ def similar_documents(
     to nothing. Repeated rows link to each other, and rows that share only an id are unrelated. A
     null id names a component only if that has no other. Other columns are ignored.
     """
-    return _grouped(docs, width, percent, True, sets_per_block).select(
+    return _grouped(docs, width, percent, sets_per_block, count_links=True).select(
         "document.doc_id",
         "n_shingles",
         F.coalesce("leader", "document")["doc_id"].alias("component_id"),
@@ -172,7 +166,8 @@ def drop_near_duplicates(
     Groups are those of ``similar_documents``, so rows without words all stay. Between rows with
     the same id a hash of the text decides, and then the other columns.
     """
-    linked = _grouped(docs, width, percent, False, sets_per_block).where(F.col("leader").isNotNull())
+    grouped = _grouped(docs, width, percent, sets_per_block, count_links=False)
+    linked = grouped.where(F.col("leader").isNotNull())
     verdicts = linked.groupBy("document", (F.col("leader") == F.col("document")).alias("leads"))
     affected = pin(verdicts.count().where(~F.col("leads") | (F.col("count") > 1)))
     kept = join_documents(docs, affected, "left_anti")

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.frames import measured, number_rows, pin
-from vigilake.llm.common import BROADCAST_BYTES, document_key, id_and_text, join_documents, running
+from vigilake.llm.common import document_key, id_and_text, join_documents, running
 
 
 def _words(line: Column | str) -> Column:
@@ -63,7 +63,7 @@ def _contenders(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """
     anchors = firsts.select("place", F.explode("anchors").alias("anchor"))
     shared = anchors.groupBy("anchor").count().where(F.col("count") > 1).select("anchor")
-    places = anchors.join(measured(shared, BROADCAST_BYTES), "anchor", "left_semi")
+    places = anchors.join(measured(shared), "anchor", "left_semi")
     wanted = places.groupBy("place.document").agg(F.collect_set("place.line").alias("lines"))
     holders = join_documents(id_and_text(docs), wanted, "inner").select(
         "document", "lines", F.split("row.text", "\n").alias("contents")
@@ -124,7 +124,7 @@ def _candidates(lines: DataFrame, max_edits: int) -> DataFrame:
     holders = variants.groupBy("key").agg(
         F.array(*earliest).alias("earliest"), (F.max(rank) > earliest[-1]).alias("is_shared")
     )
-    shared = measured(holders.where("is_shared").drop("is_shared"), BROADCAST_BYTES)
+    shared = measured(holders.where("is_shared").drop("is_shared"))
     earlier = F.col("earliest")[max_edits - F.col("edits")].alias("earlier")
     pairs = variants.join(shared, "key").select("rank", earlier)
     return pairs.where(F.col("earlier") < rank).distinct()
@@ -170,9 +170,9 @@ def _repeats(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
         raise ValueError("max_edits must be at least 0 and less than half of min_words")
     lines = pin(_lines(docs, max_edits, min_words))
     copied = lines.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    copies = lines.join(measured(copied, BROADCAST_BYTES), "digest", "left_semi")
+    copies = lines.join(measured(copied), "digest", "left_semi")
     originals = copies.groupBy("digest").agg(F.min("place").alias("original"))
-    lines = lines.join(measured(originals, BROADCAST_BYTES), "digest", "left")
+    lines = lines.join(measured(originals), "digest", "left")
     is_copy = F.coalesce(F.col("place") != F.col("original"), F.lit(False))
     exact = lines.where(is_copy).select("place", "original", F.lit(True).alias("exact"))
     if not max_edits:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.frames import first_per_key, first_rows, pin, top_per_key
+from vigilake.frames import first_per_key, first_rows, local_frame, pin, top_per_key
 from vigilake.llm import hamming
 from vigilake.llm.batches import Batches, Ragged
 
@@ -76,12 +76,47 @@ def _nearest(
         best = np.lexsort((row_ids[found], -products))[:k]
         places.append(found[best])
         scores.append(products[best])
-    owners, places = np.repeat(np.arange(len(asked)), list(map(len, places))), np.concatenate(places)
+    owners = np.repeat(np.arange(len(asked)), list(map(len, places)))
+    places = np.concatenate(places)
     apart = hamming.distances(coder.query_codes(asked)[owners], coder.row_codes(vectors)[places])
     columns = [query_ids[owners], row_ids[places], np.concatenate(scores), apart]
     return pa.table(columns, ["query_id", "vec_id", "score", "bits_apart"])
 
 
+def _search_shard(
+    queries: pa.Table, shard: pa.Table, coder: BinaryCoder, k: int, radius: int, n_rows: int
+) -> pa.Table:
+    """Index one shard of the ``n_rows`` rows, and rank the codes around each query's."""
+    index = hamming.ProbedIndex(coder.row_codes(_matrix(shard["embedding"])))
+    # A lonely query widens its radius until the shards together are sure to fill its list.
+    quota = min(len(shard), math.ceil((k + 1) * len(shard) / n_rows))
+
+    def retrieve(code: np.ndarray) -> np.ndarray:
+        widening = 0
+        while len(found := index.within(code, radius + widening)) < quota:
+            widening = 2 * widening + 2
+        return found
+
+    codes = coder.query_codes(_matrix(queries["embedding"]))
+    return _nearest(queries, shard, coder, k, map(retrieve, codes))
+
+
+def _tiles(rows: DataFrame, queries: DataFrame, shards: int, blocks: int) -> DataFrame:
+    """Deal rows into shards and queries into blocks, so that each block meets each shard."""
+    counts = {"shard": shards, "block": blocks}
+
+    def dealt(vectors: DataFrame, own: str, every: str) -> DataFrame:
+        return vectors.select(
+            "vec_id",
+            "embedding",
+            F.lit(own == "block").alias("is_query"),
+            F.pmod(F.xxhash64("vec_id"), counts[own]).cast("int").alias(own),
+            F.explode(F.sequence(F.lit(0), F.lit(counts[every] - 1))).alias(every),
+        )
+
+    return dealt(rows, "shard", "block").unionByName(dealt(queries, "block", "shard"))
+
+
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
     return top_per_key(hits, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
 
@@ -140,43 +175,21 @@ class NeighbourSearch(NamedTuple):
         apart = [hit.bits_apart for hit in true_hits.select("bits_apart").collect()]
         return int(np.quantile(apart or [0], self.recall, method="higher"))
 
-    def _search_shards(self, rows: DataFrame, queries: DataFrame, n_rows: int, longest: float):
-        coder = BinaryCoder.fit(_matrix(_drawn(rows, self.sample_rows)["embedding"]), longest, self.bits)
-        radius, k = self._radius(rows, queries, coder), self.k
+    def _hits(self, rows: DataFrame, queries: DataFrame, n_rows: int, longest: float) -> DataFrame:
+        sample = _matrix(_drawn(rows, self.sample_rows)["embedding"])
+        coder = BinaryCoder.fit(sample, longest, self.bits)
+        settings = coder, self.k, self._radius(rows, queries, coder), n_rows
 
-        def search(asked: pa.Table, shard: pa.Table) -> pa.Table:
-            index = hamming.ProbedIndex(coder.row_codes(_matrix(shard["embedding"])))
-            # A lonely query widens its radius until the shards together are sure to fill its list.
-            quota = min(len(shard), math.ceil((k + 1) * len(shard) / n_rows))
-
-            def retrieve(code: np.ndarray) -> np.ndarray:
-                widening = 0
-                while len(found := index.within(code, radius + widening)) < quota:
-                    widening = 2 * widening + 2
-                return found
-
-            codes = coder.query_codes(_matrix(asked["embedding"]))
-            return _nearest(asked, shard, coder, k, map(retrieve, codes))
-
-        def search_tile(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def search(tile: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             both = pa.Table.from_batches(tile)
             is_query = both["is_query"].to_numpy()
             if is_query.any() and not is_query.all():
-                yield from search(both.filter(is_query), both.filter(~is_query)).to_batches()
-
-        counts = {"shard": -(-n_rows // self.shard_rows), "block": -(-queries.count() // self.block_rows)}
-
-        def dealt(vectors: DataFrame, own: str, every: str) -> DataFrame:
-            return vectors.select(
-                "vec_id",
-                "embedding",
-                F.lit(own == "block").alias("is_query"),
-                F.pmod(F.xxhash64("vec_id"), counts[own]).cast("int").alias(own),
-                F.explode(F.sequence(F.lit(0), F.lit(counts[every] - 1))).alias(every),
-            )
+                hits = _search_shard(both.filter(is_query), both.filter(~is_query), *settings)
+                yield from hits.to_batches()
 
-        tiles = dealt(rows, "shard", "block").unionByName(dealt(queries, "block", "shard"))
-        return tiles.groupBy("shard", "block").applyInArrow(search_tile, _HIT_COLUMNS)
+        shards = math.ceil(n_rows / self.shard_rows)
+        tiles = _tiles(rows, queries, shards, math.ceil(queries.count() / self.block_rows))
+        return tiles.groupBy("shard", "block").applyInArrow(search, _HIT_COLUMNS)
 
     def nearest(self, vectors: DataFrame, queries: DataFrame) -> DataFrame:
         """Give ``query_id``, ``rank``, ``vec_id`` and ``score`` for each query's k nearest found.
@@ -194,7 +207,7 @@ class NeighbourSearch(NamedTuple):
         is_comparable = size == (shape.size if shape else 0)
         rows, queries = rows.where(is_comparable), _usable(queries).where(is_comparable)
         if queries.isEmpty():
-            hits = queries.select(F.col("vec_id").alias("query_id"), "vec_id", F.lit(0.0).alias("score"))
+            hits = local_frame(queries.sparkSession, [], _HIT_COLUMNS)
         else:
-            hits = self._search_shards(rows, queries, shape.rows, shape.longest)
+            hits = self._hits(rows, queries, shape.rows, shape.longest)
         return _ranked(hits, self.k).select("query_id", "rank", "vec_id", "score")

@@ -61,7 +61,8 @@ def _with_depth(entries: DataFrame) -> DataFrame:
     runs = runs.select(*run, "first", depth_before.alias("before"))
     open_before = F.col("before") + F.col("bracket") * (F.col("rank") - F.col("first"))
     depth = open_before + (F.col("bracket") == _OPENS).cast("int")
-    return ranked.join(F.broadcast(runs), run).select(*entries.columns, "rank", depth.alias("depth"))
+    in_runs = ranked.join(F.broadcast(runs), run)
+    return in_runs.select(*entries.columns, "rank", depth.alias("depth"))
 
 
 def _sweep(waiting: DataFrame, slots: DataFrame) -> DataFrame:
@@ -95,7 +96,8 @@ def pack_best_fit(pieces: DataFrame, capacity: int) -> DataFrame:
     size = F.when(F.col("length").between(1, capacity), F.col("length").cast("int")).otherwise(
         F.raise_error(f"every length must be from 1 to {capacity}")
     )
-    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"), size.alias("size"))
+    unplaced = pieces.drop("sequence_id", "offset")
+    rows = unplaced.select(F.struct("*").alias("row"), size.alias("size"))
     waiting = pin(rows.withColumn("tie_break", F.xxhash64("row")))
     gaps = spark.range(0).select(F.col("id").alias("sequence_id"), F.lit(capacity).alias("size"))
     placed = [waiting.limit(0).withColumn("sequence_id", F.lit(None).cast("long"))]

@@ -71,7 +71,8 @@ def _with_candidates(rows: DataFrame, text: Column) -> DataFrame:
         gaps[between] = F.when(F.size(matches) > 0, F.split(text, kind.pattern))
         candidates.append(_candidates(number, kind, F.col(matches), F.col(between)))
     together = F.sort_array(F.flatten(F.array_compact(F.array(*candidates))))
-    return rows.withColumns(found).withColumns(gaps).select(*rows.columns, together.alias("candidates"))
+    matched = rows.withColumns(found).withColumns(gaps)
+    return matched.select(*rows.columns, together.alias("candidates"))
 
 
 def _log_odds(chances: np.ndarray) -> np.ndarray:
@@ -93,7 +94,8 @@ def estimate_reliabilities(
         right = (counts * truth) @ (votes > 0) + (counts * (1 - truth)) @ (votes < 0)
         cast = counts @ (votes != 0)
         reliability = ((right + _PRIOR_RIGHT) / (cast + _PRIOR_VOTES)).clip(*_RELIABILITY_RANGE)
-        prevalence = (((counts * truth) @ kinds + 1) / (counts @ kinds + 2)).clip(*_PREVALENCE_RANGE)
+        share = ((counts * truth) @ kinds + 1) / (counts @ kinds + 2)
+        prevalence = share.clip(*_PREVALENCE_RANGE)
     return reliability, prevalence, truth
 
 
@@ -117,7 +119,7 @@ def _furthest_ends(spans: Column) -> Column:
 
 
 def _with_spans(proposed: DataFrame, model: SpanModel) -> DataFrame:
-    """Add the ``spans``: base ones that pass their check, and others that the classifier accepts."""
+    """Add the ``spans``: base ones that pass their check, and others the classifier accepts."""
 
     def is_base(span: Column) -> Column:
         return F.lit([kind.base for kind in KINDS])[span["kind"]]
@@ -176,7 +178,8 @@ def redact(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     def masked(span: Column, i: Column) -> Column:
         mask = F.format_string("[%s]", F.upper(span["kind"]))
-        return F.when(span["start"] >= reached[i], F.concat(between(reached[i], span["start"]), mask))
+        is_apart = span["start"] >= reached[i]
+        return F.when(is_apart, F.concat(between(reached[i], span["start"]), mask))
 
     rest = between(F.element_at(reached, -1), F.size("letters"))
     redacted = F.concat(F.array_join(F.transform(spans, masked), ""), rest)

@@ -60,11 +60,12 @@ def _digits(value: Column) -> Column:
 
 
 def _card_vote(value: Column) -> Column:
-    return _passes(F.length(_digits(value)).between(12, 19) & F.call_function("luhn_check", _digits(value)))
+    digits = _digits(value)
+    return _passes(F.length(digits).between(12, 19) & F.call_function("luhn_check", digits))
 
 
 def _iban_vote(value: Column) -> Column:
-    """Check the remainder modulo 97, with the first four characters last and letters as 10 to 35."""
+    """Check the remainder modulo 97, with the first four characters last and A as 10."""
 
     def add(remainder: Column, character: Column) -> Column:
         number = F.conv(character, 36, 10).cast("int")

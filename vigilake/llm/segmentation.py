@@ -38,7 +38,8 @@ def _viterbi(name: Column, costs: Column, unseen_cost: float) -> Column:
 
         return F.array_append(best, F.array_min(F.transform(_starts(end), through)))
 
-    nothing = F.array(path(F.lit(0.0), F.array())).cast("array<struct<cost:double,words:array<string>>>")
+    path_type = "struct<cost: double, words: array<string>>"
+    nothing = F.array(path(F.lit(0.0), F.array())).cast(f"array<{path_type}>")
     ends = F.sequence(F.lit(1), F.length(name))
     return F.aggregate(ends, nothing, extend, lambda best: F.element_at(best, -1)["words"])
 

@@ -64,7 +64,8 @@ def signatures(sets: Ragged, common: pa.Array, percent: int) -> Ragged:
     dealt = sets.take(np.repeat(np.arange(len(ways)), ways))
     parts = np.repeat(own, ways) << ranges(np.zeros_like(ways), ways)
     first_part = offsets_of(parts)
-    part = np.repeat(first_part[:-1], dealt.sizes) + (dealt.values & np.repeat(parts - 1, dealt.sizes))
+    part = dealt.values & np.repeat(parts - 1, dealt.sizes)
+    part += np.repeat(first_part[:-1], dealt.sizes)
 
     hashes = scrambled(ranges(parts, parts).astype(np.uint64)).view(np.int64)
     np.add.at(hashes, part, dealt.values)

@@ -1,6 +1,6 @@
 """Toxicity scores from a weighted pattern grammar whose insults and scale are learned."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -94,7 +94,9 @@ def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     words = F.col("words")
     shingles = F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 5)))
     families = texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    families = families.withColumns({"family": F.array_min(shingles), "words": F.array_distinct(words)})
+    families = families.withColumns(
+        {"family": F.array_min(shingles), "words": F.array_distinct(words)}
+    )
     return pin(first_per_key(families, ["family", "toxic"], ["doc_id", "text"]))
 
 

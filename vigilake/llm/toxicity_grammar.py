@@ -37,7 +37,7 @@ STEM_MARK = "*"
 
 # The closed word classes in English, German, French and Spanish. Insults are learned instead.
 FUNCTION_WORDS = {
-    Symbol.INTENSIFIER: "absolute complete damn fucking total utter verdammter völliger sale maldito",
+    Symbol.INTENSIFIER: "absolute complete damn fucking total utter verdammter sale maldito",
     Symbol.INTENT: "going gonna ll shall will werde werden allons vais vamos voy",
     Symbol.VIOLENCE: (
         "beat hurt kill murder shoot stab strangle erschießen töten umbringen"
@@ -63,7 +63,7 @@ def lexicon_of(insults: Mapping[str, Symbol]) -> dict[str, Symbol]:
 
 
 def symbols_of(text: str, lexicon: Mapping[str, Symbol]) -> list[Symbol]:
-    """Give the role of each word and mark. A whole word wins over a stem, a long stem over a short."""
+    """Give the role of each word and mark, by the whole word or else by its longest stem."""
     symbols = []
     for word, end in _TOKEN.findall(_CONTRACTED_NOT.sub(" not", text.lower())):
         role = lexicon.get(word) if word else Symbol.CLAUSE_END if end else Symbol.QUOTE

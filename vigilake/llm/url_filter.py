@@ -5,12 +5,12 @@ counted and scored once, so a host with a third of all pages neither skews the w
 """
 
 import math
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.frames import join_on_key, measured, pin
-from vigilake.llm.common import BROADCAST_BYTES
 from vigilake.llm.segmentation import segment
 
 ALLOW, BLOCK = "allow", "block"
@@ -37,8 +37,8 @@ def _parsed(urls: DataFrame, *kept: str) -> DataFrame:
         F.coalesce(F.regexp_extract("url", "://([^/?#]*)([^?#]*)", group), F.lit(""))
         for group in (1, 2)
     )
-    upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    parts = urls.select(*kept, F.translate(host, upper, upper.lower()).alias("host"), path.alias("path"))
+    host = F.translate(host, ascii_uppercase, ascii_lowercase)
+    parts = urls.select(*kept, host.alias("host"), path.alias("path"))
     readable = F.concat_ws(
         " ", F.regexp_replace("host", r"\.[^.]*$", ""), F.coalesce(F.try_url_decode("path"), "path")
     )
@@ -65,13 +65,15 @@ def fit_naive_bayes(examples: DataFrame) -> tuple[float, DataFrame]:
     """
     sides = {"blocked": F.col("blocked"), "allowed": ~F.col("blocked")}
     per_side = [F.count_if(is_side).alias(side) for side, is_side in sides.items()]
-    counts = pin(examples.select("blocked", F.explode("words").alias("word")).groupBy("word").agg(*per_side))
+    uses = examples.select("blocked", F.explode("words").alias("word"))
+    counts = pin(uses.groupBy("word").agg(*per_side))
     n_blocked, n_allowed = examples.agg(*per_side).first()
     if not (n_blocked and n_allowed):
         return 0.0, counts.select("word", F.lit(0.0).alias("weight"))
     totals = counts.agg(*[F.sum(F.col(side) + _SMOOTHING).alias(side) for side in sides]).first()
     blocked, allowed = (F.log((F.col(side) + _SMOOTHING) / totals[side]) for side in sides)
-    return math.log(n_blocked / n_allowed), counts.select("word", (blocked - allowed).alias("weight"))
+    weights = counts.select("word", (blocked - allowed).alias("weight"))
+    return math.log(n_blocked / n_allowed), weights
 
 
 def _scores(urls: DataFrame, word_counts: DataFrame, labelled: DataFrame | None) -> DataFrame:
@@ -91,17 +93,19 @@ def _scores(urls: DataFrame, word_counts: DataFrame, labelled: DataFrame | None)
 
 
 def _rules_by_host(urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Give each ``host`` the ``rules`` of its own domain and those above it, the strongest first."""
+    """Give each ``host`` the ``rules`` of its domain and those above it, the strongest first."""
     depths = F.sequence(F.lit(1), F.size(F.split("host", r"\.")))
     deepest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 0
-    suffixes = urls.select("host").distinct().withColumn("depth", F.explode(F.slice(depths, 1, deepest)))
+    hosts = urls.select("host").distinct()
+    suffixes = hosts.withColumn("depth", F.explode(F.slice(depths, 1, deepest)))
     domain = F.call_function("substring_index", F.col("host"), F.lit("."), -F.col("depth"))
     spelled = F.concat("host", "path")
     rule = F.struct(F.length(spelled), "verdict", spelled.alias("rule"), "path").alias("rule")
     complete = rules.dropna(subset=["host", "path", "verdict"])
     by_domain = complete.select(F.col("host").alias("domain"), rule)
     fitting = suffixes.select("host", domain.alias("domain")).join(by_domain, "domain")
-    return fitting.groupBy("host").agg(F.sort_array(F.collect_set("rule"), asc=False).alias("rules"))
+    strongest_first = F.sort_array(F.collect_set("rule"), asc=False)
+    return fitting.groupBy("host").agg(strongest_first.alias("rules"))
 
 
 def judge_urls(
@@ -121,8 +125,8 @@ def judge_urls(
     ignored, and no rows give no rows.
     """
     urls = _parsed(pages, "page_id")
-    scores = measured(_scores(urls, word_counts, labelled), BROADCAST_BYTES)
-    by_host = measured(_rules_by_host(urls, rules), BROADCAST_BYTES)
+    scores = measured(_scores(urls, word_counts, labelled))
+    by_host = measured(_rules_by_host(urls, rules))
     joined = join_on_key(join_on_key(urls, by_host, "host", "left"), scores, "wording", "left")
     winner = F.get(F.filter("rules", lambda rule: F.startswith("path", rule["path"])), 0)
     by_words = F.when(F.col("log_odds") > 0, BLOCK).otherwise(ALLOW)

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from vigilake.frames import measured, pin, stack, top_per_key
 from vigilake.llm.batches import Ragged, offsets_of
-from vigilake.llm.common import BROADCAST_BYTES
 from vigilake.llm.shingle_sets import (
     PIVOTS,
     WORTHWHILE_SHARE,
@@ -38,9 +37,9 @@ _SET_COLUMNS = ["digest", "copies", "shingles"]
 def enter_regions(sets: DataFrame, regions: Column, earlier: Column) -> DataFrame:
     """Make a set a member of each of its regions, which all sets must list in the same order."""
     entered = sets.select(*_SET_COLUMNS, regions.alias("regions"), earlier.alias("earlier"))
-    return entered.select("*", F.posexplode("regions").alias("place", "region")).select(
-        "region", F.concat("earlier", F.slice("regions", 1, "place")).alias("earlier"), *_SET_COLUMNS
-    )
+    members = entered.select("*", F.posexplode("regions").alias("place", "region"))
+    before = F.concat("earlier", F.slice("regions", 1, "place")).alias("earlier")
+    return members.select("region", before, *_SET_COLUMNS)
 
 
 def _block_count(is_counted: Column, sets_per_block: int) -> Column:
@@ -84,7 +83,7 @@ def _divisible(placed: DataFrame) -> DataFrame:
     )
     share = F.sum(F.pow("members", 2)) / F.pow(F.sum("counted_once"), 2)
     shares = cells.groupBy("region").agg(share.alias("share"))
-    return measured(shares.where(F.col("share") <= WORTHWHILE_SHARE), BROADCAST_BYTES)
+    return measured(shares.where(F.col("share") <= WORTHWHILE_SHARE))
 
 
 def _tiles(members: DataFrame, is_settled: Column, sets_per_block: int) -> DataFrame:
@@ -96,7 +95,7 @@ def _tiles(members: DataFrame, is_settled: Column, sets_per_block: int) -> DataF
     draw, n_open = F.xxhash64("digest"), F.col("open")
     block = F.when(is_settled, n_open + F.pmod(draw, "settled")).otherwise(F.pmod(draw, n_open))
     partners = F.when(is_settled, n_open).otherwise(n_open + F.col("settled"))
-    paired = members.join(measured(counts.where(n_open > 0), BROADCAST_BYTES), "region").select(
+    paired = members.join(measured(counts.where(n_open > 0)), "region").select(
         "*", block.alias("block"), F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner")
     )
     low, high = F.least("block", "partner"), F.greatest("block", "partner")
@@ -136,7 +135,7 @@ def join_regions(
     while True:
         blocks = _block_count(F.lit(True), sets_per_block).alias("blocks")
         sizes = members.groupBy("region").agg(blocks).where(F.col("blocks") > 1)
-        large = measured(sizes, BROADCAST_BYTES)
+        large = measured(sizes)
         small = members.join(large, "region", "left_anti")
         tiles.append(small.withColumns(dict.fromkeys(["block", "low", "high"], F.lit(0))))
         if large.isEmpty():
