@@ -8,70 +8,90 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 
 _MISFIT = "_misfit"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_FRACTION = r"-?\d++[.eE][-+\deE]*+"
+_SEAL = "_seal"
+
+# The numbers that a JSON parser would spell differently: fractions, exponents and minus zero.
+_RESPELLED = r"(?:-?\d++[.eE][-+\deE]*+|-0(?!\d))"
+_OTHER_SCALAR = r'(?:"(?:[^"\\]++|\\.)*+"|null|true|false|-?\d++)'
 
 
 def json_fields(column: str, schema: StructType) -> Column:
     """Parse a column of JSON text into a struct. Select it on its own, with an alias.
 
     A text field gives a string's content, a number as written, and any other value as compact
-    JSON. A value of the wrong shape is null and spoils nothing around it.
+    JSON. A value of the wrong shape is null and spoils nothing around it. Text that is not
+    exactly one JSON object has no fields.
 
     Nearly all rows take the quick ``from_json`` path. That parser drops a whole list for one
-    odd element and respells fractions, so such rows are read again as variants. The result is
+    odd element and respells some numbers, so such rows are read again as variants. The result is
     a one-row generator, which keeps Spark from copying the parser into each filter above it.
     """
-    struct = StructType([*schema.fields, StructField(_MISFIT, StringType())]).simpleString()
+    # Spark's parsers ignore what follows the first value, so the text is put in a list before a
+    # seal, its own hash, which is reached only if nothing is left over.
+    seal = f"string(xxhash64({column}))"
+    sealed = f"""concat('{{"items":[', {column}, ',{{"{_SEAL}":', {seal}, '}}]}}')"""
+    items = ArrayType(StructType([*schema.fields, StructField(_SEAL, StringType())]))
+    struct = StructType().add("items", items).add(_MISFIT, StringType()).simpleString()
     needs_second_look = (
-        f"quick.{_MISFIT} IS NOT NULL OR (({_may_hold_fraction('quick', schema)}) IS TRUE"
-        rf" AND {column} RLIKE r':\s*+{_FRACTION}')"
+        f"quick.{_MISFIT} IS NOT NULL"
+        f" OR (({_may_be_respelled('get(quick.items, 0)', schema)}) IS TRUE"
+        rf" AND {column} RLIKE r'[:,\[]\s*+{_RESPELLED}')"
     )
+    lenient = _lenient_parse(sealed, struct, schema)
     parsed = f"""transform(
-        array({_quick_parse(column, struct)}),
-        quick -> if({needs_second_look}, {_lenient_parse(column, struct, schema)}, quick))"""
+        transform(
+            array({_quick_parse(sealed, struct)}),
+            quick -> if({needs_second_look}, {lenient}, quick).items),
+        items -> if(get(items, 1).{_SEAL} = {seal}, get(items, 0), NULL))"""
     return F.explode(F.expr(parsed))
 
 
-def _quick_parse(column: str, struct: str) -> str:
+def _quick_parse(text: str, struct: str) -> str:
     """Write SQL that parses strict JSON and keeps the text of a row that doesn't fit."""
     options = {**_STRICT, "columnNameOfCorruptRecord": _MISFIT}
     option_list = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
-    return f"from_json({column}, '{struct}', map({option_list}))"
+    return f"from_json({text}, '{struct}', map({option_list}))"
 
 
-def _lenient_parse(column: str, struct: str, schema: StructType) -> str:
-    """Write SQL that reads by way of a variant, with fractions quoted to keep their spelling."""
-    bare_fraction = rf'("(?:{"|".join(_text_field_names(schema))})"\s*+:\s*+)({_FRACTION})'
-    quoted = f"""regexp_replace({column}, r'{bare_fraction}', '$1"$2"')"""
-    return f"try_variant_get(try_parse_json({quoted}), '$', '{struct}')"
+def _lenient_parse(text: str, struct: str, schema: StructType) -> str:
+    """Write SQL that reads by way of a variant, with numbers quoted to keep their spelling."""
+    texts, lists = (
+        "|".join(_names_of_type(schema, kind)) or "(?!)"
+        for kind in (StringType(), ArrayType(StringType()))
+    )
+    in_field = rf'"(?:{texts})"\s*+:'
+    in_list = rf'(?:"(?:{lists})"\s*+:\s*+\[|\G(?!\A)\s*+,)(?:\s*+(?!-0\b){_OTHER_SCALAR}\s*+,)*+'
+    for before in (in_field, in_list):
+        text = rf"""regexp_replace({text}, r'({before}\s*+)({_RESPELLED})', '$1"$2"')"""
+    return f"try_variant_get(try_parse_json({text}), '$', '{struct}')"
 
 
-def _text_field_names(kind: DataType) -> Iterator[str]:
+def _names_of_type(kind: DataType, wanted: DataType) -> Iterator[str]:
     if isinstance(kind, ArrayType):
-        yield from _text_field_names(kind.elementType)
+        yield from _names_of_type(kind.elementType, wanted)
     elif isinstance(kind, StructType):
         for field in kind:
-            if isinstance(field.dataType, StringType):
+            if field.dataType == wanted:
                 yield field.name
-            yield from _text_field_names(field.dataType)
+            yield from _names_of_type(field.dataType, wanted)
 
 
-def _may_hold_fraction(value: str, kind: DataType) -> str:
-    """Write a cheap SQL test for a text field that starts like a number and has a point."""
+def _may_be_respelled(value: str, kind: DataType) -> str:
+    """Write a cheap SQL test for a text that could be the parser's spelling of such a number."""
     if isinstance(kind, StringType):
-        return f"({value} < ':' AND contains({value}, '.'))"
+        signs = f"contains({value}, '.') OR {value} = '0' OR contains({value}, 'Infinity')"
+        return f"({value} < ':' AND ({signs}))"
     if isinstance(kind, StructType):
-        return " OR ".join(_may_hold_fraction(f"{value}.{f.name}", f.dataType) for f in kind)
-    if isinstance(kind, ArrayType) and isinstance(kind.elementType, StructType):
-        return f"exists({value}, item -> {_may_hold_fraction('item', kind.elementType)})"
+        return " OR ".join(_may_be_respelled(f"{value}.{f.name}", f.dataType) for f in kind)
+    if isinstance(kind, ArrayType):
+        return f"exists({value}, item -> {_may_be_respelled('item', kind.elementType)})"
     return "false"
 
 
 def is_json_object(text: Column) -> Column:
     """Test whether the text is exactly one complete JSON object.
 
-    Spark's parsers ignore what follows the first value. The text is therefore parsed inside a
-    list that ends with a seal, the text's own hash, which is reached only if nothing is left over.
+    The text is sealed as in ``json_fields``, but none of its fields is read.
     """
     seal = F.xxhash64(text)
     sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
