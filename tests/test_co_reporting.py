@@ -36,3 +36,11 @@ def test_one_huge_report_is_not_expanded_into_its_pairs(spark):
     )
     systems = co_reporting.device_systems(devices).drop("brand_name")
     assert bag(systems.groupBy(*systems.columns).count()) == {("0", 100_000, 99_999, 100_000): 1}
+
+
+def test_huge_reports_with_the_same_brands_are_not_expanded_either(spark):
+    names = F.col("id").cast("string").alias("brand_name")
+    huge = spark.range(100_000).select(F.explode(F.lit(["a", "b"])).alias("mdr_report_key"), names)
+    small = spark.range(99_999, 100_001).select(F.lit("c"), names)
+    systems = co_reporting.device_systems(huge.union(small)).groupBy("linked_brands").count()
+    assert dict(systems.collect()) == {99_999: 99_999, 100_000: 1, 1: 1}

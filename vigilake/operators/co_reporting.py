@@ -47,11 +47,14 @@ def _shared_reports(devices: DataFrame, column: str, ignored: tuple[str, ...]) -
 def _with_partners(members: DataFrame, everyone: DataFrame) -> DataFrame:
     """Put each other name of the same report beside a member, as ``partner``.
 
-    The join is salted in proportion to a report's names, so no task gets a large report whole.
+    The join is salted in proportion to a report's members, so no task gets a large report whole.
     """
-    lanes = F.ceil(F.col("names") / NAMES_PER_LANE)
-    left = members.withColumn("lane", F.pmod(F.xxhash64("name"), lanes))
-    right = everyone.select(
+    counts = members.groupBy(REPORT_KEY).agg(F.ceil(F.count("*") / NAMES_PER_LANE).alias("lanes"))
+    counts, lanes = pin(counts), F.col("lanes")
+    left = join_on_key(members, counts, REPORT_KEY).withColumn(
+        "lane", F.pmod(F.xxhash64("name"), lanes)
+    )
+    right = join_on_key(everyone, counts, REPORT_KEY).select(
         REPORT_KEY,
         F.col("name").alias("partner"),
         F.explode(F.sequence(F.lit(0), lanes - 1)).alias("lane"),
@@ -73,12 +76,30 @@ def co_reported_manufacturers(devices: DataFrame) -> DataFrame:
     )
 
 
+def _twins(members: DataFrame, column: str, by: str) -> DataFrame:
+    """Give each value of a column its ``twins``, which go with the same set of ``by`` values.
+
+    The set is known by a 128-bit hash, so it is never gathered. ``first`` is the least twin.
+    """
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), by)) for half in range(2)]
+    hashed = pin(members.groupBy(column).agg(F.concat_ws(" ", *halves).alias("set")))
+    sets = hashed.groupBy("set").agg(F.min(column).alias("first"), F.count("*").alias("twins"))
+    return join_on_key(hashed, sets, "set").drop("set")
+
+
 def _direct_links(members: DataFrame) -> DataFrame:
     """Count the distinct names that share a report with each name.
 
-    A name's largest report is counted by its size. Only partners from its other reports are
-    listed, so one huge report never turns into all of its pairs.
+    Names with the same reports are counted as one, and so are reports with the same names. Then
+    a name's largest report is counted by its size, and only partners from its other reports are
+    listed. So neither one huge report nor several alike turn into all of their pairs.
     """
+    names = pin(_twins(members, "name", REPORT_KEY))
+    firsts = names.where(F.col("name") == F.col("first")).select("name", "twins")
+    reports = _twins(members, REPORT_KEY, "name").where(F.col(REPORT_KEY) == F.col("first"))
+    members = join_on_key(members, firsts, "name", "left_semi")
+    members = pin(join_on_key(members, reports, REPORT_KEY, "left_semi"))
+
     largest = first_per_key(members, ["name"], [F.desc("names"), REPORT_KEY]).select(
         "name", F.col(REPORT_KEY).alias("home"), (F.col("names") - 1).alias("at_home")
     )
@@ -89,11 +110,13 @@ def _direct_links(members: DataFrame) -> DataFrame:
         .select("name", "home", "partner")
         .distinct()
         .join(housemates, ["home", "partner"], "left_anti")
+        .join(firsts.toDF("partner", "twins"), "partner")
         .groupBy("name")
-        .count()
+        .agg(F.sum("twins").alias("away"))
     )
-    links = F.col("at_home") + F.coalesce("count", F.lit(0))
-    return largest.join(elsewhere, "name", "left").select("name", links.alias("linked_brands"))
+    links = (F.col("at_home") + F.coalesce("away", F.lit(0))).alias("linked_brands")
+    counted = largest.join(elsewhere, "name", "left").select(F.col("name").alias("first"), links)
+    return join_on_key(names, counted, "first").select("name", "linked_brands")
 
 
 def device_systems(devices: DataFrame) -> DataFrame:
