@@ -239,19 +239,47 @@ def first_deployment(data_dir):
 
 
 def weekly_update(data_dir):
-    loader = Loader(data_dir)
-    results = loader.load(lambda file: file["in_sync"])
+    def texts() -> set[tuple]:
+        segments = stated("event_narrative", data_dir, raw_device_event=loader.raw_rows())
+        return {(segment["mdr_text_key"], segment["narrative_text"]) for segment in segments}
+
+    loader, labels = Loader(data_dir), input_rows(data_dir, "event_enrichment")
+    before = texts()
+    tally = _tally(loader.load(lambda file: file["in_sync"]), "rows_loaded")
+    outdated = {key for key, _ in before - texts()} - {None}
+    kept = [label for label in labels if label["mdr_text_key"] not in outdated]
+    state = {"raw_device_event": loader.raw_rows(), "event_enrichment": kept}
     return [
         {
-            **_tally(results, "rows_loaded"),
-            "partitions_curated": len(loader.raw),
-            "segments_enriched": loader.size_of("pending_labels"),
-            "partitions_indexed": len(loader.raw),
+            **tally,
+            "partitions_curated": tally["partitions_loaded"],
+            "labels_retired": len(labels) - len(kept),
+            "segments_enriched": len(stated("pending_labels", data_dir, **state)),
+            "partitions_indexed": tally["partitions_loaded"],
             "indexed_documents": loader.size_of("search_documents"),
         }
     ]
 
 
+def resolve_report_versions(data_dir):
+    newest_by = "_export_date", "_loaded_at", "_partition", "payload", "_src_file"
+    rows, current = input_rows(data_dir, "raw_device_event"), {}
+    for row in sorted(rows, key=lambda row: [row[name] for name in newest_by], reverse=True):
+        report, newest = parsed(row["payload"]), current.setdefault(row["report_key"], row)
+        segments = report.get("mdr_text") if isinstance(report, dict) else None
+        row["event_type"] = field(report, "event_type")
+        row["text_count"] = len(segments) if isinstance(segments, list) else 0
+        if row["report_key"] is None:
+            row |= {"status": "no_key", "current_partition": None}
+        else:
+            older = "copy" if row["payload"] == newest["payload"] else "superseded"
+            row["status"] = "current" if row is newest else older
+            row["current_partition"] = newest["_partition"]
+    return pick(
+        rows, "report_key _partition _export_date event_type text_count status current_partition"
+    )
+
+
 def search_index_refresh(data_dir):
     landed = stated("reports_after_landing", data_dir)
     new_raw = [row | {"payload": row["report"] or ""} for row in landed]
@@ -282,6 +310,7 @@ EXPECTED = {
         repair_partitions,
         first_deployment,
         weekly_update,
+        resolve_report_versions,
         search_index_refresh,
     )
 }

@@ -101,6 +101,7 @@ def adopted(run, tmp_path_factory) -> str:
         ("compare", "compare_devices"),
         ("trend", "product_code_trend"),
         ("spikes", "spike_detection"),
+        ("spike-drivers", "spike_drivers"),
         ("device-profile --device 'infusion pump' --as-of 2026-06-30", "device_profile"),
         ("failure-modes --device 'insulin pump' --year 2025 {cues}", "device_failure_modes"),
         ("spike-year --device 'coronary stent'", "spike_year_evidence"),

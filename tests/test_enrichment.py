@@ -1,11 +1,14 @@
 """The jobs that fill the enrichment table."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import bag, files_under, raw_frame, report
+from tests.support import bag, files_under, published, raw_frame, replace_raw, report, stated
+from vigilake.frames import local_frame
 from vigilake.operators import classify
 from vigilake.operators.quality import IntegrityError
 from vigilake.operators.star import Star
+from vigilake.plans.deployment import update
 from vigilake.plans.enrichment import enrich_incremental, enrich_sample, enrich_until_done
 
 LONG = "the unit was dropped on the floor before it was used"
@@ -46,9 +49,67 @@ def test_repeated_runs_pick_up_after_a_stop(store, inputs):
     assert enriched(store) == ["10", "2", "3"]
 
 
-def test_a_cue_list_beyond_its_bound_is_refused_rather_than_cut(spark):
-    cues = spark.range(classify.MAX_CUES + 1).selectExpr(
-        "string(id) AS cue", "'severity_bucket' AS taxonomy", "'Death' AS label_name", "1 AS weight"
+def test_a_failing_classifier_leaves_the_stored_labels_alone(store, inputs, classifier):
+    def failing(segments):
+        error = F.raise_error("broken").cast("string")
+        return classifier(segments).withColumn("failure_mode", error)
+
+    enrich_incremental(*inputs)
+    with pytest.raises(Exception, match="broken"):
+        enrich_sample(*inputs[:2], failing, min_corpus_rows=1)
+    assert enriched(store) == ["10", "2", "3"]
+
+
+def test_every_one_of_20_001_cues_counts(spark):
+    cues = spark.range(20_001).selectExpr(
+        "format_string('<%05d>', id) AS cue",
+        "'severity_bucket' AS taxonomy",
+        "if(id = 1, 'Serious Injury', 'Death') AS label_name",
+        "if(id = 1, 5, 2) AS weight",
     )
-    with pytest.raises(ValueError, match="cues"):
-        classify.CueClassifier(cues)
+    expected = {
+        "<20000>": "Death",
+        "<00001> <00000> <20000>": "Serious Injury",
+        "<00001> <00000> <10000> <20000>": "Death",
+        "<20001>": "Unclear",
+    }
+    texts = local_frame(spark, [{"narrative_text": t} for t in expected], "narrative_text string")
+    assert dict(classify.CueClassifier(cues)(texts).drop("failure_mode").collect()) == expected
+
+
+def test_a_quote_is_the_unchanged_passage_around_its_cue(spark, classifier):
+    quotes = {
+        f"{'İ' * 400}. The İİ unit was DROPPED once. It broke.": "The İİ unit was DROPPED once.",
+        "It fell. Dropped! Then it broke.": "It fell. Dropped! Then it broke.",
+        f"{'a' * 500}dropped{'b' * 500}": f"{'a' * 150}dropped{'b' * 150}",
+        "Nothing here speaks for any mode.": None,
+    }
+    texts = local_frame(spark, [{"narrative_text": t} for t in quotes], "narrative_text string")
+    assert dict(classifier.with_quotes(texts).select("narrative_text", "quote").collect()) == quotes
+
+
+def test_an_update_relabels_amended_texts_and_retires_withdrawn_ones(spark, store, classifier):
+    def labels() -> dict:
+        return {row.mdr_text_key: row for row in store.all_enrichment().collect()}
+
+    same, moved = report("3", ("same", LONG)), report("4", ("moved", LONG))
+    old = [report("1", ("amended", "nothing happened")), report("2", ("withdrawn", LONG))]
+    replace_raw(store, **{"2024q1-0001": [*old, same, moved], "2023q1-0001": [report("5")]})
+    enrich_incremental(store, Star.over_raw(store.raw.read()).narratives, classifier)
+    before = labels()
+    files = {"2024q1-0001": [report("1", ("amended", LONG)), same], "2024q2-0001": [moved]}
+    done = update(store, *published(spark, files), classifier).first()
+
+    assert (done.partitions_curated, done.labels_retired, done.segments_enriched) == (2, 2, 1)
+    after = labels()
+    assert store.all_enrichment().count() == 3
+    assert before["amended"].failure_mode == "No Clear Failure"
+    assert after.pop("amended").failure_mode == "Use Error"
+    assert after == {key: before[key] for key in ("same", "moved")}
+
+
+@pytest.mark.parametrize("query", ["labelled_failures"])
+def test_every_labelled_segment_that_still_exists_is_counted(data_dir, query_rows):
+    (check,) = stated("enrichment_check", data_dir)
+    living = check["distinct_segments"] - check["orphan_segments"]
+    assert sum(row["segments"] for row in query_rows()) == living

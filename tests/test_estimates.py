@@ -12,12 +12,16 @@ from vigilake.frames import local_frame
 from vigilake.names import DESCRIPTION
 from vigilake.operators import sketches
 from vigilake.operators.classify import TAXONOMIES
-from vigilake.operators.encoders import Encoder, with_terms
+from vigilake.operators.encoders import LATENT_WIDTH, Encoder, with_terms
 from vigilake.plans import training, vectors
 from vigilake.queries.catalog import QUERIES
 from vigilake.sources import schemas
 from vigilake.sources.inputs import read_input
 
+ALSO_ON_THE_LARGE_SAMPLE = pytest.mark.parametrize(
+    "data_dir", ["awkward_dir", "sample_dir", "empty_dir", "large_dir"], indirect=True
+)
+
 
 def grouped(rows: list[dict], column: str) -> dict:
     groups = defaultdict(list)
@@ -85,6 +89,7 @@ def test_lag_quantiles_are_lags_of_nearly_the_right_rank(data_dir, query_rows):
             assert min(abs(rank - level * len(lags)) for rank in ranks) <= 0.01 * len(lags) + 1
 
 
+@ALSO_ON_THE_LARGE_SAMPLE
 @pytest.mark.parametrize("query", ["vector_search_approx"])
 def test_approximate_search_finds_nine_in_ten_of_the_best(data_dir, query_rows):
     scores = stated("cosine_scores", data_dir)
@@ -102,6 +107,7 @@ def test_approximate_search_finds_nine_in_ten_of_the_best(data_dir, query_rows):
     assert good >= 0.9 * len(hits)
 
 
+@ALSO_ON_THE_LARGE_SAMPLE
 @pytest.mark.parametrize("query", ["failure_theme_clusters"])
 def test_themes_are_tight_and_repeatable(spark, store, data_dir, query_rows):
     units = {}
@@ -149,7 +155,7 @@ def test_the_stored_encoder_and_its_check_match_the_vectors(spark, store, sample
     embedded = vectors.embed_documents(store, documents)
     vector_of = dict(embedded.collect())
 
-    reloaded = Encoder.from_table(store.encoder.read()).encode(spark, F.col("terms"))
+    reloaded = Encoder.from_table(store.encoder.read(), LATENT_WIDTH).encode(spark, F.col("terms"))
     assert dict(with_terms(documents).select("mdr_text_key", reloaded).collect()) == vector_of
 
     labels = [row for row in input_rows(sample_dir, "event_enrichment") if row["failure_mode"]]
@@ -167,6 +173,19 @@ def test_the_stored_encoder_and_its_check_match_the_vectors(spark, store, sample
     assert check.same_mode > check.different_modes
 
 
+def test_texts_of_rare_words_differ_however_large_the_vocabulary(spark, store):
+    words = F.array(*(F.concat_ws("w", F.col("id") % 2000, F.lit(n)) for n in range(20)))
+    documents = spark.range(4000).select(
+        F.col("id").cast("string").alias("mdr_text_key"),
+        F.array_join(words, " ").alias("narrative_text"),
+        F.lit("a").alias("_partition"),
+    )
+    vector_of = dict(vectors.embed_documents(store, documents.coalesce(2)).collect())
+    points = np.array([vector_of[str(number)] for number in range(2000)])
+    assert np.allclose(np.linalg.norm(points, axis=1), 1, atol=1e-4)
+    assert (points @ points.T - np.eye(2000)).max() < 0.7
+
+
 @pytest.mark.parametrize(
     ("query", "taxonomy", "margin"),
     [("failure_mode_model", "failure_mode", 0.3), ("severity_model", "severity_bucket", 0.15)],

@@ -2,7 +2,6 @@
 
 import random
 import re
-from collections import Counter, defaultdict
 
 import pyarrow as pa
 import pytest
@@ -11,6 +10,7 @@ from tests.support import (
     assert_same_rows,
     bag,
     dicts,
+    final_plan,
     input_rows,
     raw_frame,
     replace_raw,
@@ -18,8 +18,8 @@ from tests.support import (
     stated,
 )
 from vigilake.frames import local_frame
-from vigilake.operators import corpus, encoders, search, vector_tasks
-from vigilake.operators.keyword_index import StoredIndex
+from vigilake.operators import corpus, encoders, search, summaries, vector_tasks
+from vigilake.operators.keyword_index import KeywordIndex
 from vigilake.operators.notice import NOTICE
 from vigilake.operators.star import Star
 from vigilake.plans.indexing import build_index, refresh_index
@@ -78,9 +78,9 @@ def test_the_stored_index_answers_like_the_sql(spark, store, awkward_dir):
         for name in ("raw_device_event", "search_requests", "narrative_embeddings")
     )
     build_index(store, Star.over_raw(raw))
-    by_keywords = search.keyword_search(StoredIndex(store), requests)
+    by_keywords = search.keyword_search(KeywordIndex.stored(store), requests)
     assert_same_rows(dicts(by_keywords), stated("keyword_search", awkward_dir))
-    filtered = search.hybrid_search(StoredIndex(store), vectors, requests, k=15)
+    filtered = search.hybrid_search(KeywordIndex.stored(store), vectors, requests, k=15)
     assert_same_rows(dicts(filtered), stated("filtered_search", awkward_dir))
 
 
@@ -100,18 +100,59 @@ def test_a_task_passes_on_only_the_first_of_countless_tied_copies():
 def test_semantic_search_finds_a_failure_in_other_words(spark):
     star = Star.over_raw(raw_frame(spark, worded_reports()))
     requests = requests_for(
-        spark, "valve leaking", "lost link", "unheard", "Find the reports describing unheard"
+        spark, "valve leaking", "lost link", "unheard", "Find the reports describing: shattered"
     )
     documents = corpus.citable_segments(star.narratives)
     hits = encoders.semantic_search(documents, star.problems, requests, k=350)
     found = dicts(hits.join(documents, "mdr_text_key"))
-    assert {hit["request_id"] for hit in found} == {0, 1}
-    for request, problem in enumerate(["Leak", "Lost Link"]):
+    assert {hit["request_id"] for hit in found} == {0, 1, 3}
+    for request, problem in {0: "Leak", 1: "Lost Link", 3: "Fracture"}.items():
         own = [hit for hit in found if hit["request_id"] == request]
         assert all(hit["mdr_text_key"].startswith(problem) for hit in own)
         assert all(any(w in hit["narrative_text"] for hit in own) for w in WORDINGS[problem])
 
 
+def test_the_rarest_of_300_problems_is_found_in_other_words_among_40_000_terms(spark):
+    reports = [
+        report(
+            f"{problem} {n}",
+            (f"{problem} {n}", " ".join([f"fault{problem}x{n % 2}", *filler])),
+            product_problems=[f"Code{problem}"],
+        )
+        for problem in range(300)
+        for n in range(20 if problem == 299 else 22)
+        for filler in [[f"w{(22 * problem + n) * 6 + k}" for k in range(6)]]
+    ]
+    star = Star.over_raw(raw_frame(spark, reports).coalesce(2))
+    documents, request = corpus.citable_segments(star.narratives), requests_for(spark, "fault299x0")
+    hits = encoders.semantic_search(documents, star.problems, request, k=20)
+    assert len({f"299 {n}" for n in range(1, 20, 2)} & set(bag(hits, "mdr_text_key"))) >= 9
+
+
+def test_a_pattern_is_what_its_quote_says_whatever_the_report_is_coded_as(spark):
+    text = "The trocar was opened. It kept dripping on the drape. A new trocar was used."
+    planted = [
+        report("miscoded", ("t1", text), product_problems=["Fracture"], event_type="Injury"),
+        report("vague", ("t2", "Something odd happened to the trocar."), report_number="N-2"),
+    ]
+    star = Star.over_raw(raw_frame(spark, worded_reports() + planted).coalesce(2))
+    index = KeywordIndex.built(corpus.search_documents(star))
+    request = requests_for(spark, "trocar")
+    hits = search.fused_search(index, None, request)
+    summary = summaries.summarise_hits(hits, request, index.documents, star.problems).first()
+    assert {pattern.problem: (pattern.quote, pattern.listed) for pattern in summary.patterns} == {
+        "Leak": ("It kept dripping on the drape.", [("miscoded", None, "Injury")]),
+        summaries.NO_PATTERN: (None, [("vague", "N-2", None)]),
+    }
+
+
+def test_a_built_index_is_searched_without_reading_any_text(spark):
+    star = Star.over_raw(raw_frame(spark, worded_reports()[:50]))
+    index = KeywordIndex.built(corpus.search_documents(star))
+    plan = final_plan(search.fused_search(index, None, requests_for(spark, "valve leaking")))
+    assert "PushedFilters: [In(term" in plan and "narrative_text" not in plan
+
+
 def test_semantic_hits_agree_with_labels_that_it_never_saw(spark, sample_dir):
     """A request's expected label is the commonest one among its nearest given vectors."""
     labels = input_rows(sample_dir, "event_enrichment")
@@ -141,14 +182,12 @@ def test_semantic_hits_are_distinct_and_scored_by_cosine(query_rows):
 
 @pytest.mark.parametrize("query", ["failure_pattern_summary"])
 def test_summaries_only_count_quote_and_cite_their_own_hits(data_dir, query_rows):
-    summaries = query_rows()
-    assert len(summaries) == len(input_rows(data_dir, "search_requests"))
-    all_hits, coded = stated("filtered_search", data_dir), defaultdict(set)
-    for row in stated("bridge_device_problem", data_dir):
-        coded[row["mdr_report_key"]] |= {row["device_problem"]} - {""}
+    written = query_rows()
+    assert len(written) == len(input_rows(data_dir, "search_requests"))
+    all_hits = stated("filtered_search", data_dir)
     texts = {d["mdr_text_key"]: d["narrative_text"] for d in stated("search_documents", data_dir)}
 
-    for summary in summaries:
+    for summary in written:
         hits = {h["mdr_text_key"]: h for h in all_hits if h["request_id"] == summary["request_id"]}
         reports = {hit["mdr_report_key"] for hit in hits.values()}
         redacted = sum(hit["redaction_flag"] for hit in hits.values())
@@ -157,12 +196,15 @@ def test_summaries_only_count_quote_and_cite_their_own_hits(data_dir, query_rows
         assert ("are redacted" in summary["summary"]) == (redacted > 0)
         assert summary["summary"].endswith(NOTICE)
         assert bool(summary["patterns"]) == bool(hits)
-        support = Counter(problem for key in reports for problem in coded[key])
-        main_problems = Counter(
-            max(sorted(coded[key]), key=support.get, default="No coded problem") for key in reports
-        )
+        listed = [entry for pattern in summary["patterns"] for entry in pattern["listed"]]
+        named = "mdr_report_key", "report_number", "event_type"
+        every_report = {tuple(map(hit.get, named)) for hit in hits.values()}
+        assert {tuple(entry.values()) for entry in listed} == every_report
+        assert all(f"(key {key}, " in summary["summary"] for key in reports)
         for pattern in summary["patterns"]:
             key = pattern["mdr_text_key"]
-            assert key in hits and f"segment {key}" in summary["summary"]
-            assert pattern["quote"] in re.sub(r"\s+", " ", texts[key])
-            assert pattern["reports"] == main_problems[pattern["problem"]]
+            assert key in hits and pattern["reports"] == len(pattern["listed"])
+            assert (pattern["quote"] is None) == (pattern["problem"] == summaries.NO_PATTERN)
+            if pattern["quote"]:
+                assert f"segment {key}" in summary["summary"]
+                assert pattern["quote"] in re.sub(r"\s+", " ", texts[key])

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilake.cli.options import SOURCE_OPTIONS, STREAM_SCHEMAS, Arguments, Commands
 from vigilake.operators import profiling, quality
 from vigilake.operators.classify import TAXONOMIES, Classifier
-from vigilake.operators.encoders import Encoder
+from vigilake.operators.encoders import LATENT_WIDTH
 from vigilake.operators.star import Star
 from vigilake.plans import (
     adopt,
@@ -14,10 +14,12 @@ from vigilake.plans import (
     indexing,
     ingest,
     landing,
+    meanings,
     monitoring,
     refresh,
     training,
     vectors,
+    versions,
 )
 from vigilake.plans.publishing import publish_event_star
 from vigilake.sources import manifest, schemas
@@ -148,12 +150,26 @@ def run_embed(spark: SparkSession, args: Arguments) -> DataFrame:
     return vectors.refresh_vectors(Store(spark, args.store), refit=args.full)
 
 
+@JOBS.add("index-meanings", "--store", "--full")
+def run_index_meanings(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Bring the index for search by meaning up to date; --full fits new encoders and cells."""
+    return meanings.refresh_meanings(Store(spark, args.store), refit=args.full)
+
+
+@JOBS.add("resolve", "--store")
+def run_resolve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Publish each report's newest version under resolved/, and count the rows by status."""
+    store = Store(spark, args.store)
+    return versions.resolve_versions(store, store.raw.read()).groupBy("status").count()
+
+
 @JOBS.add("themes", "--store", "--themes")
 def run_themes(spark: SparkSession, args: Arguments) -> DataFrame:
     """Cluster the stored vectors into failure themes, and give each segment's theme."""
     store = Store(spark, args.store)
-    width = Encoder.from_table(store.encoder.read()).width
-    return vectors.discover_themes(store, store.vectors.read(), args.themes, width)
+    if not store.encoder.exists():
+        raise ValueError("the store has no vectors; run embed first")
+    return vectors.discover_themes(store, store.vectors.read(), args.themes, LATENT_WIDTH)
 
 
 @JOBS.add(

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vigilake.cli.options import Arguments, Commands
 from vigilake.frames import local_frame
 from vigilake.operators import evidence, metrics, questions, sketches, trends
+from vigilake.operators.classify import CueClassifier
 from vigilake.operators.corpus import ATTRIBUTES
 from vigilake.operators.notice import with_notice
 from vigilake.operators.star import Star
-from vigilake.operators.summaries import summarise_hits
+from vigilake.operators.summaries import summarise_hits, supporting_reports
 from vigilake.plans import deployment, vectors
 from vigilake.plans.publishing import serving_star
 from vigilake.plans.training import choose_classifier
@@ -41,6 +42,12 @@ def _subject(spark: SparkSession, args: Arguments) -> tuple[Star, metrics.Filter
     return _star(spark, args), device
 
 
+def _cues(spark: SparkSession, args: Arguments) -> CueClassifier:
+    if not args.cues:
+        raise ValueError("this question needs --cues, to find the passages that it quotes")
+    return CueClassifier(spark.read.schema(schemas.LABEL_CUES).parquet(args.cues))
+
+
 def _period(args: Arguments) -> tuple[int, date]:
     return args.years, args.as_of or datetime.now(UTC).date()
 
@@ -74,9 +81,9 @@ def run_estimate_problems(spark: SparkSession, args: Arguments) -> DataFrame:
     return with_notice(sketches.approximate_affected_reports(summaries.read()))
 
 
-@QUESTIONS.add("search", "texts", "--store", "--where", "--hits", "--summary")
+@QUESTIONS.add("search", "texts", "--store", "--where", "--hits", "--summary", "--cues")
 def run_search(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Find cited narrative segments."""
+    """Find cited narrative segments; with --cues, list their reports by failure mode instead."""
     if unknown := set(dict(args.where)) - set(ATTRIBUTES):
         raise ValueError(f"unknown attribute {min(unknown)!r}; choose from {', '.join(ATTRIBUTES)}")
     filters = [{"attribute_name": name, "wanted": value} for name, value in args.where]
@@ -85,9 +92,14 @@ def run_search(spark: SparkSession, args: Arguments) -> DataFrame:
         for number, text in enumerate(args.texts, start=1)
     ]
     requests = local_frame(spark, asked, schemas.SEARCH_REQUESTS)
-    hits = vectors.search_store(Store(spark, args.store), requests, args.hits)
+    store = Store(spark, args.store)
+    hits, documents = vectors.search_store(store, requests, args.hits), store.documents.read()
     if args.summary:
-        return summarise_hits(hits, requests, _star(spark, args)).orderBy("request_id")
+        problems = Star.stored(store).problems
+        return summarise_hits(hits, requests, documents, problems).orderBy("request_id")
+    if args.cues:
+        reports = supporting_reports(hits, documents, _cues(spark, args))
+        return reports.orderBy("request_id", "failure_mode", "best_rank")
     return hits.orderBy("request_id", "hit_rank")
 
 
@@ -147,6 +159,13 @@ def run_spikes(spark: SparkSession, args: Arguments) -> DataFrame:
     return with_notice(spikes.orderBy("z_score", ascending=False))
 
 
+@QUESTIONS.add("spike-drivers", "--store", "--period", "--baseline", "--threshold")
+def run_spike_drivers(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Trace each spike of a product code to the brands, lots and problems behind it."""
+    settings = args.period or "month", args.baseline, args.threshold
+    return trends.spike_drivers(_star(spark, args), *settings)
+
+
 @QUESTIONS.add("device-profile", *DEVICE_OPTIONS, "--years", "--as-of", "--top", "--base-url")
 def run_device_profile(spark: SparkSession, args: Arguments) -> DataFrame:
     """Profile a device's last years: event types, problems, outcomes and cited accounts."""
@@ -173,6 +192,19 @@ def run_most_deaths(spark: SparkSession, args: Arguments) -> DataFrame:
     return evidence.top_death_code_evidence(_star(spark, args), args.top, args.base_url)
 
 
+@QUESTIONS.add("death-accounts", "--store", "--cues", "--base-url")
+def run_death_accounts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Sum up all death accounts of the product code with the most deaths, by failure mode."""
+    return evidence.death_narrative_summary(_star(spark, args), _cues(spark, args), args.base_url)
+
+
+@QUESTIONS.add("top-maker-accounts", *DEVICE_OPTIONS, "--cues", "--base-url")
+def run_top_maker_accounts(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Show what the narratives describe for a device's most-reported maker, with outcomes."""
+    star, device = _subject(spark, args)
+    return evidence.manufacturer_narrative_problems(star, _cues(spark, args), device, args.base_url)
+
+
 @QUESTIONS.add("mentions", "phrase", "--store")
 def run_mentions(spark: SparkSession, args: Arguments) -> DataFrame:
     """Count all reports that mention a phrase, by product code and patient outcome."""

@@ -1,12 +1,11 @@
 """Label narrative segments by weighted cue phrases, and pull named fields out of their text."""
 
-import json
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigilake.frames import first_per_key, join_on_key
+from vigilake.frames import first_per_key, join_on_key, pin, waves
 from vigilake.functions.text import is_description
 from vigilake.names import REPORT_KEY, TEXT_KEY
 
@@ -31,8 +30,12 @@ FIELD_PATTERNS = {
     "time_in_use": r"AFTER ([0-9]+ (?:HOUR|DAY|WEEK|MONTH)S?)",
 }
 
-# Cues are hand-kept rules that become part of the query plan.
-MAX_CUES = 20_000
+# Cues travel to the tasks as data, in pages of at most so many.
+CUES_PER_PAGE = 10_000
+
+# A quote has at least the first and, besides its cue, at most twice the second many characters.
+SHORTEST_QUOTE = 20
+QUOTE_REACH = 150
 
 # Anything that adds one column per taxonomy to rows that have a ``narrative_text``.
 Classifier = Callable[[DataFrame], DataFrame]
@@ -42,43 +45,78 @@ class CueClassifier:
     """Scores each label by the weights of its cues that occur in the text, in any case."""
 
     def __init__(self, label_cues: DataFrame):
-        rules = label_cues.select("cue", "taxonomy", "label_name", "weight").dropna().distinct()
-        self._rules = sorted(rules.withColumn("cue", F.lower("cue")).take(MAX_CUES + 1))
-        if len(self._rules) > MAX_CUES:
-            raise ValueError(f"more than {MAX_CUES} cues: train a model instead")
+        rules = label_cues.select("taxonomy", "label_name", "weight", "cue").dropna().distinct()
+        rules = pin(rules.select(F.struct("*").alias("rule")))
+        lowered = F.collect_list(F.col("rule").withField("cue", F.lower("rule.cue")))
+        pages = list(waves(rules, "rule", CUES_PER_PAGE)) or [rules]
+        self._pages = [page.agg(lowered) for page in pages]
 
     def __call__(self, segments: DataFrame) -> DataFrame:
-        lowered = segments.withColumn("_lowered", F.lower("narrative_text"))
-        labels = {taxonomy: self._best_label(taxonomy) for taxonomy in TAXONOMIES}
-        return lowered.withColumns(labels).drop("_lowered")
-
-    def _best_label(self, taxonomy: str) -> Column:
-        labels = TAXONOMIES[taxonomy]
-        # The fallback bids 0 ahead of all labels, so only a score above 0 can beat it.
-        bids = [(F.lit(0), labels[-1]), *((self._score(taxonomy, name), name) for name in labels)]
-        ranked = [
-            F.struct(
-                score.cast("bigint").alias("score"),
-                F.lit(-position).alias("precedence"),
-                F.lit(name).alias("label"),
-            )
-            for position, (score, name) in enumerate(bids)
-        ]
-        return F.greatest(*ranked)["label"]
-
-    def _score(self, taxonomy: str, label: str) -> Column:
-        cues = [
-            {"phrase": rule.cue, "weight": rule.weight}
-            for rule in self._rules
-            if (rule.taxonomy, rule.label_name) == (taxonomy, label)
-        ]
-
-        def add(score: Column, cue: Column) -> Column:
-            found = F.col("_lowered").contains(cue["phrase"])
-            return F.when(found, score + cue["weight"]).otherwise(score)
-
-        listed = F.from_json(F.lit(json.dumps(cues)), "array<struct<phrase: string, weight: int>>")
-        return F.aggregate(listed, F.lit(0).cast("bigint"), add)
+        return self._labelled(segments).drop("_lowered", "_found")
+
+    def with_quotes(self, segments: DataFrame) -> DataFrame:
+        """Add the labels, and as ``quote`` the passage around the failure mode's weightiest cue.
+
+        The quote is null if no cue in the text speaks for that failure mode.
+        """
+
+        def supports(rule: Column) -> Column:
+            is_for_mode = rule["label_name"] == F.col("failure_mode")
+            return (rule["taxonomy"] == "failure_mode") & is_for_mode & (rule["weight"] > 0)
+
+        weightiest = F.array_max(F.filter("_found", supports))
+        cued = self._labelled(segments).withColumn("_cue", weightiest)
+        quote = _passage_around(F.col("_cue.cue"), F.col("narrative_text"), F.col("_lowered"))
+        return cued.withColumn("quote", quote).drop("_lowered", "_found", "_cue")
+
+    def _labelled(self, segments: DataFrame) -> DataFrame:
+        pages = {f"_page{number}": page.scalar() for number, page in enumerate(self._pages)}
+        found = [F.filter(name, lambda r: F.col("_lowered").contains(r["cue"])) for name in pages]
+        return (
+            segments.withColumns({"_lowered": F.lower("narrative_text"), **pages})
+            .withColumn("_found", F.concat(*found))
+            .withColumns({taxonomy: _best_label(taxonomy) for taxonomy in TAXONOMIES})
+            .drop(*pages)
+        )
+
+
+def _best_label(taxonomy: str) -> Column:
+    def score(label: str) -> Column:
+        def add(so_far: Column, rule: Column) -> Column:
+            counts = (rule["taxonomy"] == taxonomy) & (rule["label_name"] == label)
+            return so_far + F.when(counts, rule["weight"]).otherwise(0)
+
+        return F.aggregate("_found", F.lit(0).cast("bigint"), add)
+
+    labels = TAXONOMIES[taxonomy]
+    # The fallback bids 0 ahead of all labels, so only a score above 0 can beat it.
+    bids = [(F.lit(0), labels[-1]), *((score(name), name) for name in labels)]
+    ranked = [
+        F.struct(
+            bid.cast("bigint").alias("score"),
+            F.lit(-position).alias("precedence"),
+            F.lit(name).alias("label"),
+        )
+        for position, (bid, name) in enumerate(bids)
+    ]
+    return F.greatest(*ranked)["label"]
+
+
+def _passage_around(cue: Column, text: Column, lowered: Column) -> Column:
+    """Cut out the sentence that holds a cue, or more if that is too short to stand alone."""
+    # Only this letter lower-cases to two characters. Doubled, it keeps both texts aligned.
+    single, doubled = F.lit("İ"), F.lit("İİ")
+    aligned, at = F.replace(text, single, doubled), F.position(cue, lowered)
+    before = F.right(F.left(aligned, at - 1), F.lit(QUOTE_REACH))
+    itself = aligned.substr(at, F.length(cue))
+    after = aligned.substr(at + F.length(cue), F.lit(QUOTE_REACH))
+    sentence = F.concat(
+        F.regexp_replace(before, r"(?s)^.*[.!?]\s+", ""),
+        itself,
+        F.regexp_replace(after, r"(?s)(?<=[.!?])\s.*", ""),
+    )
+    passage = F.when(F.length(F.replace(sentence, doubled, single)) >= SHORTEST_QUOTE, sentence)
+    return F.replace(passage.otherwise(F.concat(before, itself, after)), doubled, single)
 
 
 def extract_fields(segments: DataFrame, patterns: Mapping[str, str] = FIELD_PATTERNS) -> DataFrame:

@@ -102,15 +102,17 @@ def search_documents(star: Star, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     return documents.select(*CORPUS_COLUMNS, "token_count", PARTITION)
 
 
-def segments_with_keys(narratives: DataFrame, text_keys: DataFrame) -> DataFrame:
-    """Give the citable segments of some text keys without choosing all the others."""
-    return citable_segments(narratives.join(text_keys, TEXT_KEY, "left_semi"))
+def segments_with_keys(star: Star, rows: DataFrame) -> DataFrame:
+    """Give the citable segments of some text keys, reading only the text of reports with one."""
+    text_keys = measured(rows.select(TEXT_KEY).dropna().distinct())
+    holders = star.of_reports(star.segments.join(text_keys, TEXT_KEY, "left_semi"))
+    return citable_segments(holders.narratives.join(text_keys, TEXT_KEY, "left_semi"))
 
 
 def cite(hits: DataFrame, star: Star, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
     """Put its search document beside each hit, building only the documents that were hit."""
-    hits = measured(hits)
-    found = pin(segments_with_keys(star.narratives, hits).join(hits, TEXT_KEY))
+    hits = pin(hits)
+    found = pin(segments_with_keys(star, hits).join(hits, TEXT_KEY))
     return with_attributes(found, star.of_reports(found), base_url)
 
 
@@ -119,5 +121,5 @@ def cohort_documents(cohort: Cohort, base_url: str = DEFAULT_BASE_URL) -> DataFr
 
     A segment of another report can share a text key and win it, so those are looked at too.
     """
-    text_keys = measured(cohort.narratives.select(TEXT_KEY).dropna().distinct())
-    return with_attributes(segments_with_keys(cohort.whole.narratives, text_keys), cohort, base_url)
+    segments = cohort.whole.segments.join(cohort.keys, REPORT_KEY, "left_semi")
+    return with_attributes(segments_with_keys(cohort.whole, segments), cohort, base_url)

@@ -25,6 +25,7 @@ from vigilake.names import (
     PROBLEMS,
     REPORT_KEY,
     STAR_TABLES,
+    TEXT_KEY,
 )
 from vigilake.sources import schemas
 
@@ -152,6 +153,14 @@ def with_report_key(rows: DataFrame, *more_fields: str) -> DataFrame:
     )
 
 
+def with_overview(raw: DataFrame) -> DataFrame:
+    """Add each raw row's ``event_type``, and its number of segments as ``text_count``."""
+    fields = StructType.fromDDL("event_type string, mdr_text array<struct<mdr_text_key: string>>")
+    text_count = F.coalesce(F.array_size("report.mdr_text"), F.lit(0)).alias("text_count")
+    reports = raw.select("*", json_fields("payload", fields).alias("report"))
+    return reports.select(*raw.columns, "report.event_type", text_count)
+
+
 def _with_fields(rows: DataFrame, parent: Column, table: str, details: bool) -> DataFrame:
     return rows.select("*", *[field.read(parent) for field in _fields(table, details)])
 
@@ -171,11 +180,27 @@ def _child_rows(reports: DataFrame, table: str, details: bool) -> DataFrame:
     rows = _with_fields(rows, F.col("item"), table, details)
     if table == NARRATIVES:
         text = F.col("narrative_text")
-        measures = {"narrative_length": F.length(text), "redaction_flag": is_redacted(text)}
-        return rows.where(text.isNotNull()).withColumns(measures)
+        return rows.where(text.isNotNull()).select("*", *_text_measures(text))
     return rows
 
 
+def _text_measures(text: Column) -> list[Column]:
+    return [F.length(text).alias("narrative_length"), is_redacted(text).alias("redaction_flag")]
+
+
+def without_text(reports: DataFrame) -> DataFrame:
+    """Move parsed reports' narratives to a list of ``segments`` that only describes each text."""
+
+    def described(item: Column) -> Column:
+        fields = (item[name].alias(name) for name in (TEXT_KEY, "text_type_code"))
+        return F.struct(*fields, *_text_measures(item["text"]))
+
+    report, name = F.col("report"), CHILD_LISTS[NARRATIVES]
+    segments = F.transform(F.filter(report[name], lambda item: item["text"].isNotNull()), described)
+    emptied = report.withField(name, F.lit(None))
+    return reports.withColumns({"segments": segments, "report": emptied})
+
+
 def flatten(reports: DataFrame, table: str, details: bool = True) -> DataFrame:
     """Cut one table of the star schema from parsed reports."""
     if table == EVENTS:

@@ -12,16 +12,17 @@ from pyspark.sql import functions as F
 from vigilake.frames import first_per_key, join_on_key, nulls_last, pin, stack, top
 from vigilake.functions.text import has_value, is_description, mentions
 from vigilake.names import REPORT_KEY, TEXT_KEY
-from vigilake.operators.classify import TAXONOMIES, Classifier, keyed_descriptions
+from vigilake.operators.classify import TAXONOMIES, Classifier, CueClassifier, keyed_descriptions
 from vigilake.operators.corpus import DEFAULT_BASE_URL, cohort_documents
 from vigilake.operators.curate import patient_codes
 from vigilake.operators.metrics import Filter, between, event_aggregates, one_of, select_events
 from vigilake.operators.notice import with_notice
 from vigilake.operators.questions import first_day_of_last_years
-from vigilake.operators.star import Star, device_primary, distinct_problems
+from vigilake.operators.star import Cohort, Star, device_primary, distinct_problems
 
 _CITATION = (REPORT_KEY, "report_number", "citation_title", "source_url")
 _QUOTATION = (TEXT_KEY, *_CITATION, "redaction_flag", "narrative_text")
+_SUPPORT = (TEXT_KEY, *_CITATION, "redaction_flag", "quote")
 
 
 def _newest_first() -> list[Column]:
@@ -107,19 +108,51 @@ def device_failure_modes(star: Star, classify: Classifier, device: Filter, year:
     )
 
 
-def top_death_code_evidence(star: Star, k: int = 10, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
-    """Find the product code with the most death reports and quote its newest accounts."""
+def _death_accounts(star: Star, base_url: str) -> tuple[dict[str, Column], DataFrame]:
+    """Give the product code with the most death reports, and those reports' descriptions."""
     deaths = select_events(star, [one_of("event_type", "Death")], ["product_code"])
     deaths = pin(deaths.select(REPORT_KEY, "product_code"))
     leader = _most_frequent(deaths, "product_code", "death_count")
     cohort = star.of_reports(deaths.where(F.col("product_code") == leader["product_code"]))
-    accounts = cohort_documents(cohort, base_url).where(
-        is_description() & (F.col("event_type") == "Death")
-    )
+    is_account = is_description() & (F.col("event_type") == "Death")
+    return leader, cohort_documents(cohort, base_url).where(is_account)
+
+
+def _support() -> Column:
+    """Pack a quoted document so that the least of several is one with a quote, if any has."""
+    return F.struct(F.isnull("quote").alias("lacks_quote"), *_SUPPORT)
+
+
+def top_death_code_evidence(star: Star, k: int = 10, base_url: str = DEFAULT_BASE_URL) -> DataFrame:
+    """Find the product code with the most death reports and quote its newest accounts."""
+    leader, accounts = _death_accounts(star, base_url)
     quoted = top(accounts, _newest_first(), k).withColumns(leader)
     return with_notice(quoted.select("place", *leader, *_QUOTATION))
 
 
+def death_narrative_summary(
+    star: Star, cues: CueClassifier, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
+    """Count all death accounts of the code with the most deaths by failure mode, and quote one."""
+
+    def reports(condition: Column) -> Column:
+        return F.count_distinct(F.when(condition, F.col(REPORT_KEY)))
+
+    leader, accounts = _death_accounts(star, base_url)
+    figures = {
+        "segments": F.count("*"),
+        "reports": F.count_distinct(REPORT_KEY),
+        "death_described_reports": reports(F.col("severity_bucket") == "Death"),
+        "redacted_reports": reports(F.col("redaction_flag")),
+    }
+    modes = cues.with_quotes(accounts).groupBy("failure_mode").agg(
+        *(figure.alias(name) for name, figure in figures.items()), F.min(_support()).alias("cited")
+    )
+    place = F.row_number().over(Window.orderBy(F.desc("reports"), "failure_mode")).alias("place")
+    summary = modes.withColumns(leader).select(place, *leader, "failure_mode", *figures, "cited.*")
+    return with_notice(summary.drop("lacks_quote"))
+
+
 def spike_year_evidence(
     star: Star, device: Filter, k: int = 10, base_url: str = DEFAULT_BASE_URL
 ) -> DataFrame:
@@ -140,12 +173,47 @@ def spike_year_evidence(
     return with_notice(quoted.select("place", *leader, *_QUOTATION))
 
 
-def top_manufacturer_outcomes(star: Star, device: Filter) -> DataFrame:
-    """Count the problems and patient outcomes reported for a device's most-reported maker."""
+def _top_manufacturer(star: Star, device: Filter) -> tuple[Column, Cohort]:
+    """Give the name of a device's most-reported maker, and that maker's reports on the device."""
     events = select_events(star, [device], ["manufacturer_name"])
     events = pin(events.select(REPORT_KEY, "manufacturer_name"))
     maker = _most_frequent(events, "manufacturer_name")["manufacturer_name"]
-    cohort = star.of_reports(events.where(F.col("manufacturer_name") == maker))
+    return maker, star.of_reports(events.where(F.col("manufacturer_name") == maker))
+
+
+def manufacturer_narrative_problems(
+    star: Star, cues: CueClassifier, device: Filter, base_url: str = DEFAULT_BASE_URL
+) -> DataFrame:
+    """Cross the failure modes that the top maker's accounts describe with the patient outcomes.
+
+    Each row cites one account. Reports without a description count under a null failure mode,
+    and those without an outcome under a null one.
+    """
+    maker, cohort = _top_manufacturer(star, device)
+    accounts = cues.with_quotes(cohort_documents(cohort, base_url).where(is_description()))
+    described = accounts.groupBy(REPORT_KEY, "failure_mode").agg(F.min(_support()).alias("cited"))
+    modes = pin(cohort.keys.join(described, REPORT_KEY, "left"))
+    per_mode = modes.groupBy(F.col("failure_mode").alias("mode")).count()
+    return with_notice(
+        modes.join(_outcomes(cohort), REPORT_KEY, "left")
+        .groupBy("failure_mode", "outcome")
+        .agg(F.count("*").alias("reports"), F.min("cited").alias("cited"))
+        .join(per_mode, F.col("failure_mode").eqNullSafe(F.col("mode")))
+        .select(
+            maker.alias("manufacturer_name"),
+            "failure_mode",
+            "outcome",
+            "reports",
+            F.col("count").alias("mode_reports"),
+            "cited.*",
+        )
+        .drop("lacks_quote")
+    )
+
+
+def top_manufacturer_outcomes(star: Star, device: Filter) -> DataFrame:
+    """Count the problems and patient outcomes reported for a device's most-reported maker."""
+    maker, cohort = _top_manufacturer(star, device)
     counts = _reports_per_item(
         device_problem=(cohort.problems, "device_problem"),
         patient_problem=(_codes(cohort, "problem"), "code"),
@@ -212,17 +280,16 @@ def problem_harm_matrix(star: Star) -> DataFrame:
 def labelled_failures(star: Star, enrichment: DataFrame) -> DataFrame:
     """Count labelled segments and their reports by product code, failure mode and severity.
 
-    Each segment counts once, with its latest labels, and only while its report still has it.
+    Each segment counts once, with its latest labels, and only while it still exists. Its report
+    is the one that holds it, whatever the label says; the least key if several do.
     """
-    segment = [TEXT_KEY, REPORT_KEY]
-    latest = [F.desc("enriched_at"), *nulls_last(*TAXONOMIES, REPORT_KEY)]
+    newest_first = [F.desc("enriched_at"), *nulls_last(*TAXONOMIES)]
+    latest = first_per_key(enrichment, [TEXT_KEY], newest_first)
     # Repeats are settled on both sides before they meet, so a hot key stays small.
-    living = first_per_key(enrichment, segment, latest).join(
-        star.narratives.select(*segment).distinct(), segment
-    )
+    holders = star.segments.groupBy(TEXT_KEY).agg(F.min(REPORT_KEY).alias(REPORT_KEY))
     devices = device_primary(star.devices).select(REPORT_KEY, "product_code")
     return with_notice(
-        join_on_key(first_per_key(living, [TEXT_KEY], latest), devices, REPORT_KEY, "left")
+        join_on_key(latest.drop(REPORT_KEY).join(holders, TEXT_KEY), devices, REPORT_KEY, "left")
         .groupBy("product_code", *TAXONOMIES)
         .agg(F.count("*").alias("segments"), F.count_distinct(REPORT_KEY).alias("reports"))
     )

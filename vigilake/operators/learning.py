@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF, VarianceThresholdSelector
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,8 @@ from vigilake.functions.text import is_description, words_and_pairs
 from vigilake.names import TEXT_KEY
 from vigilake.operators.classify import TAXONOMIES
 
-MAX_PHRASES = 1 << 17
+# Every phrase is hashed to one of these; a bucket needs a few examples to get a weight.
+PHRASE_BUCKETS = 1 << 18
 MIN_PHRASE_EXAMPLES = 3
 
 # An elastic net drops the many phrases that fit only the few wrongly labelled examples.
@@ -54,22 +55,24 @@ class LabelModel:
             words_and_pairs(F.col("narrative_text")).alias("phrases"),
             (F.array_position(F.lit(labels), F.col("given_label")) - 1.0).alias("label"),
         )
-        # One blank example per label smooths the priors, so a label never seen stays possible.
+        # One wordless example per label smooths the priors, so a label never seen stays possible.
+        # They differ in the empty phrase, so that some feature varies even without other examples.
         smoothing = local_frame(
             examples.sparkSession,
-            [{"phrases": [""], "label": float(number)} for number in range(len(labels))],
+            [{"phrases": [""] * (n % 2), "label": float(n)} for n in range(len(labels))],
             "phrases array<string>, label double",
         )
-        counting = CountVectorizer(
-            inputCol="phrases",
-            outputCol="features",
-            vocabSize=MAX_PHRASES,
-            minDF=MIN_PHRASE_EXAMPLES,
-            binary=True,
+        training = pin(stack([rows, smoothing.coalesce(1)]))
+        hashing = HashingTF(
+            inputCol="phrases", outputCol="buckets", numFeatures=PHRASE_BUCKETS, binary=True
+        )
+        # A flag that is set in a share p of the rows has a variance of about p(1 - p).
+        share = (MIN_PHRASE_EXAMPLES - 0.5) / max(training.count(), 100)
+        selection = VarianceThresholdSelector(
+            featuresCol="buckets", outputCol="features", varianceThreshold=share * (1 - share)
         )
         regression = LogisticRegression(family="multinomial", **REGRESSION_SETTINGS)
-        training = pin(stack([rows, smoothing.coalesce(1)]))
-        return cls(taxonomy, Pipeline(stages=[counting, regression]).fit(training))
+        return cls(taxonomy, Pipeline(stages=[hashing, selection, regression]).fit(training))
 
     @classmethod
     def load(cls, path: str, taxonomy: str) -> "LabelModel":

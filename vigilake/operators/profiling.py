@@ -9,7 +9,7 @@ from vigilake.frames import side_by_side, stack, top
 from vigilake.functions.numbers import percent, rounded_quotient, total
 from vigilake.functions.payloads import listed_codes
 from vigilake.functions.text import has_value, or_blank_label
-from vigilake.names import REPORT_KEY
+from vigilake.names import NARRATIVES, REPORT_KEY
 from vigilake.operators.curate import CHILD_LISTS
 from vigilake.operators.star import Star
 
@@ -179,7 +179,7 @@ def child_fanout(star: Star) -> DataFrame:
     """Measure how many rows a report has in each child table."""
     keyed_rows = F.when(F.isnotnull(REPORT_KEY), F.col("count"))
     tables = stack(
-        star.table(name)
+        (star.segments if name == NARRATIVES else star.table(name))
         .groupBy(REPORT_KEY)
         .count()
         .agg(

@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigilake.frames import first_per_key, join_on_key, measured, nulls_last, pin
-from vigilake.names import DEVICES, EVENTS, NARRATIVES, PATIENTS, PROBLEMS, REPORT_KEY, TEXT_KEY
-from vigilake.operators.curate import curate, flatten, parse_reports
+from vigilake.names import (
+    DEVICES,
+    EVENTS,
+    NARRATIVES,
+    PARTITION,
+    PATIENTS,
+    PROBLEMS,
+    REPORT_KEY,
+    TEXT_KEY,
+)
+from vigilake.operators.curate import curate, flatten, parse_reports, without_text
 from vigilake.sources.store import Store
 
 # A report's primary device is its first by these columns, each as text, with nulls last.
@@ -45,10 +54,16 @@ class Star:
     """The five curated tables, wherever they come from. All analytics start from one of these.
 
     ``published`` is a stored copy of their ``event_star``, which then takes the place of its joins.
+    ``outline`` is a ready copy of their ``segments``.
     """
 
-    def __init__(self, load: Callable[[str], DataFrame], published: DataFrame | None = None):
-        self.table, self.published = cache(load), published
+    def __init__(
+        self,
+        load: Callable[[str], DataFrame],
+        published: DataFrame | None = None,
+        outline: DataFrame | None = None,
+    ):
+        self.table, self.published, self._outline = cache(load), published, outline
 
     @classmethod
     def stored(cls, store: Store, published: DataFrame | None = None) -> "Star":
@@ -61,10 +76,22 @@ class Star:
         return cls(lambda name: curate(raw, name, details=False))
 
     @classmethod
-    def snapshot(cls, raw: DataFrame, *tables: str) -> "Star":
-        """Parse the core columns of some tables in one pass, for work that reads them often."""
-        reports = pin(parse_reports(raw, tables, details=False))
-        return cls(lambda name: flatten(reports, name, details=False))
+    def snapshot(cls, raw: DataFrame, *tables: str, details: bool = False) -> "Star":
+        """Parse and pin the columns of some tables in one pass, for work that reads them often.
+
+        Narrative text is never pinned: naming that table pins only its ``segments``. Text is
+        parsed from the raw rows when it is read, after any filter on their report keys.
+        """
+        reports = parse_reports(raw, tables, details)
+        has_segments = NARRATIVES in tables
+        reports = pin(without_text(reports) if has_segments else reports)
+
+        def load(name: str) -> DataFrame:
+            return curate(raw, name) if name == NARRATIVES else flatten(reports, name, details)
+
+        if not has_segments:
+            return cls(load)
+        return cls(load, outline=reports.select(REPORT_KEY, F.inline("segments"), PARTITION))
 
     @property
     def events(self) -> DataFrame:
@@ -78,6 +105,11 @@ class Star:
     def narratives(self) -> DataFrame:
         return self.table(NARRATIVES)
 
+    @property
+    def segments(self) -> DataFrame:
+        """The narratives without their text: keys, type, length and redaction flag."""
+        return self.narratives.drop("narrative_text") if self._outline is None else self._outline
+
     @property
     def patients(self) -> DataFrame:
         return self.table(PATIENTS)

@@ -7,26 +7,18 @@ gathered into a list here belongs to the few hits of one request.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.frames import broadcast_if_small, first_per_key, pin, top_per_key
-from vigilake.functions.text import distinct_terms, has_value, or_blank_label
+from vigilake.frames import first_per_key, measured, pin
+from vigilake.functions.text import or_blank_label
 from vigilake.names import REPORT_KEY, TEXT_KEY
-from vigilake.operators.corpus import segments_with_keys
+from vigilake.operators.classify import CueClassifier
+from vigilake.operators.encoders import hashed_terms, problem_associations, with_terms
 from vigilake.operators.notice import NOTICE, with_notice
-from vigilake.operators.star import Star
 
-PATTERNS = 3
+NO_PATTERN = "No recognised failure"
+REDACTION_NOTE = "trade secrets or personal details were removed at the source"
 
-
-def _best_sentence(text: Column, query_terms: Column) -> Column:
-    """Pick the sentence that shares the most letters of query words; the first on ties."""
-
-    def rated(sentence: Column, position: Column) -> Column:
-        shared = F.array_intersect(distinct_terms(sentence), query_terms)
-        letters = F.coalesce(F.length(F.array_join(shared, "")), F.lit(0))
-        return F.struct((-letters).alias("miss"), position.alias("at"), sentence.alias("sentence"))
-
-    sentences = F.split(F.trim(F.regexp_replace(text, r"\s+", " ")), r"(?<=[.!?]) ")
-    return F.array_min(F.transform(sentences, rated))["sentence"]
+# A sentence tells of a problem if the weights of its terms for that problem add up to this.
+MIN_EVIDENCE = 0.2
 
 
 def _listed(order: Column, item: Column) -> Column:
@@ -34,60 +26,62 @@ def _listed(order: Column, item: Column) -> Column:
     return F.sort_array(F.collect_list(F.struct(order.alias("at"), item.alias("item"))))["item"]
 
 
-def _main_problems(hits: DataFrame, problems: DataFrame) -> DataFrame:
-    """Give each hit report the one of its coded problems that is commonest in its request."""
-    report = ["request_id", REPORT_KEY]
-    coded = problems.where(has_value("device_problem")).join(hits, REPORT_KEY, "left_semi")
-    coded = coded.select(REPORT_KEY, "device_problem").distinct().join(hits, REPORT_KEY)
-    support = F.count("*").over(Window.partitionBy("request_id", "device_problem"))
-    rated = coded.select(*report, "device_problem").distinct().withColumn("support", support)
-    return first_per_key(rated, report, [F.desc("support"), "device_problem"])
+def _readings(texts: DataFrame, associations: DataFrame) -> DataFrame:
+    """Give each text the ``problem`` that one of its sentences, the ``quote``, tells of best."""
+    sentences = F.split(F.trim(F.regexp_replace("narrative_text", r"\s+", " ")), r"(?<=[.!?]) ")
+    told = (
+        texts.select(TEXT_KEY, F.explode(F.array_distinct(sentences)).alias("quote"))
+        .withColumn("term", F.explode(hashed_terms(F.col("quote"))))
+        .join(associations, "term")
+        .groupBy(TEXT_KEY, "quote", F.col("device_problem").alias("problem"))
+        .agg(F.round(F.sum("weight"), 6).alias("evidence"))
+        .where(F.col("evidence") >= MIN_EVIDENCE)
+    )
+    return first_per_key(told, [TEXT_KEY], [F.desc("evidence"), "problem", "quote"])
 
 
-def _patterns(hits: DataFrame, star: Star) -> DataFrame:
-    """Group each request's reports by main problem, and quote the largest groups' best hits."""
-    quote = _best_sentence(F.col("narrative_text"), distinct_terms(F.col("query_text")))
-    problem = F.coalesce("device_problem", F.lit("No coded problem")).alias("problem")
+def _patterns(hits: DataFrame, documents: DataFrame, problems: DataFrame) -> DataFrame:
+    """Group all of a request's hits by what they tell of, quote the best and list every report."""
+    texts = documents.join(measured(hits.select(TEXT_KEY).distinct()), TEXT_KEY, "left_semi")
+    readings = _readings(texts, problem_associations(with_terms(documents), problems))
+    read = hits.join(readings, TEXT_KEY, "left").fillna({"problem": NO_PATTERN})
     example = F.struct(
         "hit_rank", TEXT_KEY, REPORT_KEY, "report_number", "source_url", "redaction_flag", "quote"
     )
-    groups = (
-        segments_with_keys(star.narratives, hits)
-        .select(TEXT_KEY, "narrative_text")
-        .join(hits, TEXT_KEY)
-        .withColumn("quote", quote)
-        .join(_main_problems(hits, star.problems), ["request_id", REPORT_KEY], "left")
-        .groupBy("request_id", problem)
-        .agg(F.count_distinct(REPORT_KEY).alias("reports"), F.min(example).alias("example"))
-        .select("request_id", "problem", "reports", "example.*")
-    )
-    pattern = F.struct(*(name for name in groups.columns if name != "request_id"))
-    order = [F.desc("reports"), "hit_rank"]
-    leading = top_per_key(groups, ["request_id"], order, PATTERNS, "place")
-    return leading.groupBy("request_id").agg(_listed(F.col("place"), pattern).alias("patterns"))
+    report = F.struct(REPORT_KEY, "report_number", "event_type")
+    listed = F.array_distinct(_listed(F.col("hit_rank"), report)).alias("listed")
+    groups = read.groupBy("request_id", "problem").agg(F.min(example).alias("example"), listed)
+    pattern = F.struct("problem", F.size("listed").alias("reports"), "example.*", "listed")
+    largest_first = F.struct(-F.size("listed"), "example.hit_rank")
+    return groups.groupBy("request_id").agg(_listed(largest_first, pattern).alias("patterns"))
 
 
 def _told(pattern: Column) -> Column:
-    return F.format_string(
-        '%s, on %d report(s), such as: "%s" [report %s, key %s, segment %s%s].',
-        pattern["problem"],
-        pattern["reports"],
+    def named(report: Column) -> Column:
+        number = F.coalesce(report["report_number"], F.lit("without number"))
+        event_type = F.coalesce(F.nullif(report["event_type"], F.lit("")), F.lit("(blank)"))
+        return F.format_string("%s (key %s, %s)", number, report[REPORT_KEY], event_type)
+
+    names = F.array_join(F.transform(pattern["listed"], named), ", ")
+    quote = F.format_string(
+        'For example: "%s" [key %s, segment %s%s].',
         pattern["quote"],
-        F.coalesce(pattern["report_number"], F.lit("without number")),
         pattern[REPORT_KEY],
         pattern[TEXT_KEY],
         F.when(pattern["redaction_flag"], ", redacted").otherwise(""),
     )
+    return F.concat_ws(
+        " ",
+        F.format_string("%s, on %d report(s): %s.", pattern["problem"], pattern["reports"], names),
+        F.when(pattern["quote"].isNotNull(), quote),
+    )
 
 
 def _summary() -> Column:
     size = F.format_string(
         "%d segment(s) from %d report(s) (%s).", "segments", "reports", "event_mix"
     )
-    redactions = F.format_string(
-        "%d segment(s) are redacted: trade secrets or personal details were removed at the source.",
-        "redacted",
-    )
+    redactions = F.format_string(f"%d segment(s) are redacted: {REDACTION_NOTE}.", "redacted")
     findings = F.concat_ws(
         " ",
         size,
@@ -98,11 +92,17 @@ def _summary() -> Column:
     return F.concat_ws(" ", body, F.lit(NOTICE))
 
 
-def summarise_hits(hits: DataFrame, requests: DataFrame, star: Star) -> DataFrame:
-    """Write one ``summary`` per request: its event mix, leading problems, quotes and redactions."""
+def summarise_hits(
+    hits: DataFrame, requests: DataFrame, documents: DataFrame, problems: DataFrame
+) -> DataFrame:
+    """Write one ``summary`` per request: its event mix, failure patterns, quotes and redactions.
+
+    A hit's pattern comes from its own text. Which words tell of which problem is learned from
+    all the documents and the problems coded on their reports.
+    """
     asked = requests.select("request_id", "query_text")
-    hits = pin(hits.join(asked, "request_id"))
-    patterns = _patterns(broadcast_if_small(hits), star)
+    hits = pin(hits)
+    patterns = _patterns(hits, documents, problems)
     totals = hits.groupBy("request_id").agg(
         F.count("*").alias("segments"),
         F.count_distinct(REPORT_KEY).alias("reports"),
@@ -123,3 +123,18 @@ def summarise_hits(hits: DataFrame, requests: DataFrame, star: Star) -> DataFram
         .withColumns({"patterns": F.coalesce("patterns", F.array()), "summary": _summary()})
         .drop("event_mix")
     )
+
+
+def supporting_reports(hits: DataFrame, documents: DataFrame, cues: CueClassifier) -> DataFrame:
+    """List each request's reports by the failure mode of their hits, quoting each one's best."""
+    found = documents.join(measured(hits.select("request_id", "hit_rank", TEXT_KEY)), TEXT_KEY)
+    citation = TEXT_KEY, "report_number", "event_type", "citation_title", "source_url", "quote"
+    pattern = "request_id", "failure_mode"
+    reports = cues.with_quotes(found).groupBy(*pattern, REPORT_KEY).agg(
+        F.count("*").alias("segments"),
+        F.bool_or("redaction_flag").alias("redacted"),
+        F.min(F.struct(F.col("hit_rank").alias("best_rank"), *citation)).alias("best"),
+    )
+    in_pattern = F.count("*").over(Window.partitionBy(*pattern)).alias("pattern_reports")
+    listed = reports.select(*pattern, REPORT_KEY, in_pattern, "segments", "redacted", "best.*")
+    return with_notice(listed.withMetadata("redacted", {"comment": f"True if {REDACTION_NOTE}."}))

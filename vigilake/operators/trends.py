@@ -1,12 +1,13 @@
 """Report counts over time, and the periods in which they jump."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from vigilake.frames import join_on_key, stack
+from vigilake.frames import join_on_key, measured, number_within, pin, stack
 from vigilake.functions.text import has_value
 from vigilake.names import REPORT_KEY
 from vigilake.operators.metrics import Filter, select_events
+from vigilake.operators.notice import with_notice
 from vigilake.operators.star import Star, device_primary, distinct_problems
 
 MONTHS_PER_PERIOD = {"month": 1, "quarter": 3, "year": 12}
@@ -18,6 +19,13 @@ def _period_start(period: str) -> Column:
     return F.trunc("date_received", period).alias(f"{period}_start")
 
 
+def _periods_before(series: list[str], period: str, baseline: int) -> WindowSpec:
+    """Look back over calendar periods. Empty ones add nothing to a sum, so they need no rows."""
+    start = f"{period}_start"
+    in_time = Window.partitionBy(*series).orderBy(F.year(start) * 12 + F.month(start))
+    return in_time.rangeBetween(-baseline * MONTHS_PER_PERIOD[period], -1)
+
+
 def product_code_trend(
     star: Star, period: str = "quarter", device: Filter | None = None
 ) -> DataFrame:
@@ -71,12 +79,7 @@ def detect_spikes(
         .agg(F.count("*").alias("reports"))
     )
 
-    # Empty periods add nothing to either sum, so they need no rows of their own.
-    before = (
-        Window.partitionBy("series_kind", "series_value")
-        .orderBy(F.year(start) * 12 + F.month(start))
-        .rangeBetween(-baseline * MONTHS_PER_PERIOD[period], -1)
-    )
+    before = _periods_before(["series_kind", "series_value"], period, baseline)
     reports = F.col("reports").cast("double")
     total = F.coalesce(F.sum(reports).over(before), F.lit(0.0))
     squares = F.coalesce(F.sum(reports * reports).over(before), F.lit(0.0))
@@ -94,6 +97,63 @@ def detect_spikes(
     )
 
 
+def _driver_values(star: Star, codes: DataFrame) -> DataFrame:
+    """Give the distinct brands, lots and problems of each report with one of the product codes."""
+    primary = pin(device_primary(star.devices).join(codes, "product_code", "left_semi"))
+    reports = primary.select(REPORT_KEY, "product_code")
+    lots = star.devices.select(REPORT_KEY, "product_code", "lot_number").distinct()
+    kinds = {
+        "brand": (primary, "brand_name"),
+        "lot": (lots.join(reports, reports.columns, "left_semi"), "lot_number"),
+        "problem": (distinct_problems(star).join(reports, REPORT_KEY), "device_problem"),
+    }
+    return stack(
+        rows.where(has_value(name)).select(
+            *reports.columns, F.lit(kind).alias("driver_kind"), F.col(name).alias("driver_value")
+        )
+        for kind, (rows, name) in kinds.items()
+    )
+
+
+def spike_drivers(
+    star: Star, period: str = "month", baseline: int = 12, threshold: float = 3.0
+) -> DataFrame:
+    """List the brands, lots and problems on the reports of each product code's spikes.
+
+    Within a spike and kind, values are placed by how far their reports exceed their own mean
+    over the ``baseline`` periods before. The star must have the devices' lot numbers.
+    """
+    start = f"{period}_start"
+    spike, series = ["product_code", start], ["product_code", "driver_kind", "driver_value"]
+    flagged = detect_spikes(star, period, baseline, threshold).where("series_kind = 'product_code'")
+    spikes = pin(flagged.select("series_value", start, "reports").toDF(*spike, "spike_reports"))
+    values = _driver_values(star, measured(spikes.select("product_code").distinct()))
+    dated = star.events.select(REPORT_KEY, _period_start(period)).dropna().distinct()
+    earlier = F.sum("reports").over(_periods_before(series, period, baseline))
+    drivers = pin(
+        values.join(dated, REPORT_KEY)
+        .groupBy(*series, start)
+        .agg(F.count("*").alias("reports"), F.min(REPORT_KEY).alias(REPORT_KEY))
+        .withColumn("baseline_reports", F.coalesce(earlier, F.lit(0)))
+        .join(spikes, spike)
+        .withColumn("list", F.to_json(F.struct(*spike, "driver_kind")))
+    )
+    excess = baseline * F.col("reports") - F.col("baseline_reports")
+    placed = number_within(drivers, "list", [excess.desc(), "driver_value"], "place", "list_size")
+    return with_notice(
+        placed.select(
+            *spike,
+            "spike_reports",
+            "driver_kind",
+            "driver_value",
+            F.col("place").cast("int"),
+            "reports",
+            "baseline_reports",
+            REPORT_KEY,
+        )
+    )
+
+
 def quarterly_growth(events: DataFrame) -> DataFrame:
     """Give the reports per quarter, empty ones too, and the change from the quarter before.
 

@@ -13,7 +13,8 @@ from vigilake.operators.metrics import (
     one_of,
     query_metrics,
 )
-from vigilake.queries.common import cue_classifier, parsed_star
+from vigilake.operators.star import Star
+from vigilake.queries.common import cue_classifier, parsed_star, raw_rows
 
 # The day on which the periods of the standing questions end.
 AS_OF = date(2026, 6, 30)
@@ -129,6 +130,15 @@ def spike_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.detect_spikes(parsed_star(spark, data_dir, EVENTS, DEVICES, PROBLEMS))
 
 
+def spike_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each spike of a product code to the brands, lots and problems behind it.
+
+    The first place of each kind is the value that rose most above its own past year.
+    """
+    raw = raw_rows(spark, data_dir)
+    return trends.spike_drivers(Star.snapshot(raw, EVENTS, DEVICES, PROBLEMS, details=True))
+
+
 def device_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile three years of infusion pumps: event types, problems, outcomes and citations.
 
@@ -143,7 +153,7 @@ def device_failure_modes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A report counts under each mode that its descriptions give, or under null if it has none.
     """
-    star = parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES)
+    star = parsed_star(spark, data_dir, EVENTS, DEVICES)
     classify, device = cue_classifier(spark, data_dir), device_named("insulin pump")
     return evidence.device_failure_modes(star, classify, device, year=AS_OF.year - 1)
 
@@ -157,6 +167,15 @@ def top_death_code_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.top_death_code_evidence(star)
 
 
+def death_narrative_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sum up all death accounts of the product code with the most deaths, by failure mode.
+
+    Each mode comes with its counts and one cited quote that shows why it was given.
+    """
+    star = parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES)
+    return evidence.death_narrative_summary(star, cue_classifier(spark, data_dir))
+
+
 def spike_year_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quote from the year in which coronary stent injuries and malfunctions rose most.
 
@@ -175,6 +194,16 @@ def top_manufacturer_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return evidence.top_manufacturer_outcomes(star, device_named("surgical stapler"))
 
 
+def manufacturer_narrative_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what the narratives describe for the top maker of surgical staplers, with outcomes.
+
+    It complements ``top_manufacturer_outcomes``, which sees only the problems that were coded.
+    """
+    star = parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES, PATIENTS)
+    cues, device = cue_classifier(spark, data_dir), device_named("surgical stapler")
+    return evidence.manufacturer_narrative_problems(star, cues, device)
+
+
 def top_problem_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the patient outcomes noted with each of the ten leading insulin pump problems."""
     star = parsed_star(spark, data_dir, EVENTS, DEVICES, PATIENTS, PROBLEMS)
@@ -186,7 +215,7 @@ def mention_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Unlike a search, this finds every mention, so its counts are complete.
     """
-    star = parsed_star(spark, data_dir, DEVICES, NARRATIVES, PATIENTS)
+    star = parsed_star(spark, data_dir, DEVICES, PATIENTS)
     return evidence.mention_outcomes(star, "device migration")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vigilake.names import DEVICES, EVENTS, NARRATIVES, PARTITION, PATIENTS, PROBLEMS
 from vigilake.operators import curate, star
 from vigilake.operators.metrics import event_aggregates
-from vigilake.plans import refresh
+from vigilake.plans import refresh, versions
 from vigilake.plans.landing import land_lines
 from vigilake.plans.publishing import write_event_star
 from vigilake.queries.common import lazy_star, parsed_star, raw_rows, working_copy
@@ -111,6 +111,16 @@ def curate_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.table_sizes(star.Star.stored(store))
 
 
+def resolve_report_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star from each report's newest version, and give every raw row's status.
+
+    Copies, superseded versions and rows without a key are kept in quarantine, never dropped.
+    """
+    resolved = versions.resolve_versions(Store.scratch(spark), raw_rows(spark, data_dir))
+    own = "report_key", PARTITION, "_export_date", "event_type", "text_count"
+    return curate.with_overview(resolved).select(*own, "status", "current_partition")
+
+
 def publish_event_star(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the event star for metrics without joins, and give its yearly metrics as read back."""
     store = Store.scratch(spark)

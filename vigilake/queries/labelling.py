@@ -45,7 +45,7 @@ def severity_triage(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Such reports may be miscoded and deserve a person's look. Each cites the segment that raised it.
     """
-    star = parsed_star(spark, data_dir, EVENTS, DEVICES, NARRATIVES)
+    star = parsed_star(spark, data_dir, EVENTS, DEVICES)
     return evidence.severity_triage(star, cue_classifier(spark, data_dir))
 
 
@@ -65,7 +65,7 @@ def enrich_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return enrichment.enrich_sample(
         working_copy(spark, data_dir, "event_enrichment"),
-        parsed_star(spark, data_dir, NARRATIVES).narratives,
+        lazy_star(spark, data_dir).narratives,
         cue_classifier(spark, data_dir),
         min_corpus_rows=MIN_CORPUS_ROWS,
     ).drop("enriched_at")
@@ -78,21 +78,23 @@ def enrich_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     return enrichment.enrich_incremental(
         working_copy(spark, data_dir, "event_enrichment"),
-        parsed_star(spark, data_dir, NARRATIVES).narratives,
+        lazy_star(spark, data_dir).narratives,
         cue_classifier(spark, data_dir),
     ).drop("enriched_at")
 
 
 def enrich_until_done(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Work off all pending descriptions in two bounded runs; count old and new rows per label.
+    """Work off all pending descriptions in bounded runs; count old and new rows per label.
 
     Each run finds its work in the stored table, so a stop between runs loses and doubles nothing.
+    A run takes at most 50,000 segments, and at most half of a small backlog.
     """
     store = working_copy(spark, data_dir, "event_enrichment")
-    narratives = parsed_star(spark, data_dir, NARRATIVES).narratives
+    narratives = lazy_star(spark, data_dir).narratives
     pending = classify.pending_descriptions(narratives, store.enrichment.read())
     half = max((pending.select(TEXT_KEY).distinct().count() + 1) // 2, 1)
-    stored = enrichment.enrich_until_done(store, narratives, cue_classifier(spark, data_dir), half)
+    size = min(half, enrichment.BATCH_SIZE)
+    stored = enrichment.enrich_until_done(store, narratives, cue_classifier(spark, data_dir), size)
     added = F.col("added")
     return stored.groupBy(*classify.TAXONOMIES).agg(
         F.count_if(~added).alias("earlier_rows"),

@@ -2,13 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from vigilake.frames import number_rows
-from vigilake.functions.payloads import json_fields
 from vigilake.names import PARTITION, PARTITION_ID
 from vigilake.operators import archive_audit, quality, worklist
 from vigilake.operators.curate import with_report_key
+from vigilake.operators.curate import with_overview
 from vigilake.plans import ingest
 from vigilake.plans.landing import land_lines
 from vigilake.queries.common import (
@@ -124,13 +123,8 @@ def _ingest(store: Store, data_dir: str, mode: str, **limits: int | str) -> Data
 
 
 def _raw_overview(store: Store) -> DataFrame:
-    """Show each stored raw row by its lineage, event type and number of segments."""
-    fields = StructType.fromDDL("event_type string, mdr_text array<struct<mdr_text_key: string>>")
-    reports = store.raw.read().select("*", json_fields("payload", fields).alias("report"))
-    text_count = F.coalesce(F.array_size("report.mdr_text"), F.lit(0)).alias("text_count")
-    return reports.select(
-        "report_key", PARTITION, "_export_date", "_src_file", "report.event_type", text_count
-    )
+    lineage = "report_key", PARTITION, "_export_date", "_src_file"
+    return with_overview(store.raw.read()).select(*lineage, "event_type", "text_count")
 
 
 def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

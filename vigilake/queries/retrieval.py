@@ -1,18 +1,22 @@
 """Queries that index and search the narratives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vigilake.frames import pin
-from vigilake.names import PARTITION, PROBLEMS
+from vigilake.functions.text import token_count
+from vigilake.functions.vectors import dot
+from vigilake.names import DEVICES, EVENTS, PARTITION, PROBLEMS, TEXT_KEY
 from vigilake.operators import clustering, corpus, encoders, search, summaries
-from vigilake.operators.keyword_index import SessionIndex, vocabulary
+from vigilake.operators.keyword_index import KeywordIndex, vocabulary
 from vigilake.operators.notice import with_notice
-from vigilake.operators.star import Star
-from vigilake.plans import indexing, vectors
+from vigilake.operators.text_models import token_count_model
+from vigilake.plans import indexing, meanings, vectors
 from vigilake.plans.indexing import INDEXED_TABLES
 from vigilake.plans.landing import land_lines
-from vigilake.queries.common import lazy_star, parsed_star, working_copy
+from vigilake.queries.common import cue_classifier, lazy_star, parsed_star, working_copy
 from vigilake.sources.inputs import read_input
+from vigilake.sources.paths import staged
 from vigilake.sources.store import Store
 
 HITS = 10
@@ -35,8 +39,11 @@ def _citation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus.citation_ids(lazy_star(spark, data_dir).narratives)
 
 
-def _cited_hits(star: Star, requests: DataFrame, data_dir: str, k: int) -> DataFrame:
-    index = SessionIndex(corpus.citable_segments(star.narratives), star)
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus.search_documents(parsed_star(spark, data_dir, EVENTS, DEVICES))
+
+
+def _cited_hits(index: KeywordIndex, requests: DataFrame, data_dir: str, k: int) -> DataFrame:
     return search.hybrid_search(index, _embeddings(requests.sparkSession, data_dir), requests, k)
 
 
@@ -45,7 +52,7 @@ def search_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Nothing is deduplicated here; ``search_documents`` is what gets indexed.
     """
-    return corpus.search_corpus(parsed_star(spark, data_dir, *INDEXED_TABLES))
+    return corpus.search_corpus(parsed_star(spark, data_dir, EVENTS, DEVICES))
 
 
 def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +60,7 @@ def search_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Where an id repeats, a fixed order picks the same segment every time, so citations stay stable.
     """
-    return corpus.search_documents(parsed_star(spark, data_dir, *INDEXED_TABLES)).drop(PARTITION)
+    return _documents(spark, data_dir).drop(PARTITION)
 
 
 def search_index_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +99,8 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Hits rank by BM25, with the text key breaking ties. Filters are ignored.
     """
-    index = SessionIndex(_segments(spark, data_dir))
+    length = token_count(F.col("narrative_text"))
+    index = KeywordIndex.built(_segments(spark, data_dir).withColumn("token_count", length))
     return search.keyword_search(index, _requests(spark, data_dir))
 
 
@@ -123,8 +131,8 @@ def narrative_search(spark: SparkSession, data_dir: str) -> DataFrame:
     The keyword and the vector ranking are fused, so a hit may match in words, in meaning or in
     both.
     """
-    star, requests = parsed_star(spark, data_dir, *INDEXED_TABLES), _requests(spark, data_dir)
-    hits = _cited_hits(star, requests.drop("filters"), data_dir, HITS)
+    index = KeywordIndex.built(_documents(spark, data_dir))
+    hits = _cited_hits(index, _requests(spark, data_dir).drop("filters"), data_dir, HITS)
     return hits.drop("product_code", "brand_name")
 
 
@@ -133,8 +141,9 @@ def filtered_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Filters apply before ranking, so a segment that fails them never takes up a place.
     """
-    star = parsed_star(spark, data_dir, *INDEXED_TABLES)
-    return _cited_hits(star, _requests(spark, data_dir), data_dir, FILTERED_HITS)
+    store, requests = Store.scratch(spark), _requests(spark, data_dir)
+    indexing.build_index(store, parsed_star(spark, data_dir, *INDEXED_TABLES))
+    return _cited_hits(KeywordIndex.stored(store), requests, data_dir, FILTERED_HITS)
 
 
 def search_facets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,10 +159,20 @@ def failure_pattern_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per request. Every statement is a count or a quotation with its source.
     """
-    star = parsed_star(spark, data_dir, *INDEXED_TABLES, PROBLEMS)
-    requests = _requests(spark, data_dir)
-    hits = _cited_hits(star, requests, data_dir, FILTERED_HITS)
-    return summaries.summarise_hits(hits, requests, star)
+    index, requests = KeywordIndex.built(_documents(spark, data_dir)), _requests(spark, data_dir)
+    hits = _cited_hits(index, requests, data_dir, FILTERED_HITS)
+    problems = lazy_star(spark, data_dir).problems
+    return summaries.summarise_hits(hits, requests, index.documents, problems)
+
+
+def supporting_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every report behind each request's filtered hits, under the failure mode it describes.
+
+    Each has its key, number and event type, and a quote that holds the cue for its mode.
+    """
+    index = KeywordIndex.built(_documents(spark, data_dir))
+    hits = _cited_hits(index, _requests(spark, data_dir), data_dir, FILTERED_HITS)
+    return summaries.supporting_reports(hits, index.documents, cue_classifier(spark, data_dir))
 
 
 def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,6 +188,43 @@ def semantic_text_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_notice(cited.select(*hits.columns, *search.CITATION_COLUMNS, "narrative_text"))
 
 
+def semantic_index_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index by meaning, land the staged deliveries, update the index, and answer each request.
+
+    The update encodes only the partitions that changed. A request gets fifteen cited segments
+    that pass its filters, from its nearest cells. The given vectors only check the hits' quality.
+    """
+    store, requests = working_copy(spark, data_dir, "raw_device_event"), _requests(spark, data_dir)
+
+    def refresh() -> None:
+        indexing.refresh_index(store)
+        meanings.refresh_meanings(store)
+
+    refresh()
+    land_lines(store, read_input(spark, data_dir, "staged_lines"))
+    refresh()
+    index = meanings.MeaningIndex.load(store)
+    hits = pin(index.search(requests, FILTERED_HITS))
+    index.mean_lift(hits, requests, _embeddings(spark, data_dir))
+    return hits.drop("product_code", "brand_name")
+
+
+def embed_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a supplied model's vector of every searchable segment, and describe each as read back.
+
+    The model here is a stand-in of 768 hashed token counts; any ``TextModel`` can take its place.
+    """
+    segments = staged(_segments(spark, data_dir), "segments")
+    stored = vectors.embed_with_model(Store.scratch(spark), segments, token_count_model())
+    embedding, width = F.col("embedding"), F.size("embedding")
+    return stored.select(
+        TEXT_KEY,
+        width.alias("width"),
+        F.size(F.array_remove(embedding, F.lit(0).cast("float"))).alias("nonzero_values"),
+        dot(embedding.cast("array<double>"), F.sequence(F.lit(1), width)).alias("weighted_sum"),
+    )
+
+
 def embed_narratives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every searchable segment a vector from an encoder fitted to the corpus.
 

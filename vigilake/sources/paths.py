@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from vigilake.session import scratch_folder
 
@@ -48,6 +48,13 @@ def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
         file_system.delete(hadoop_path, True)
 
 
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """Compute rows once, as Parquet in the shared folder, so that later reads can be pruned."""
+    spark, folder = rows.sparkSession, scratch_folder(rows.sparkSession, purpose)
+    rows.write.options(**WRITE_OPTIONS).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def as_uri(spark: SparkSession, path: str) -> str:
     """Spell a path with its scheme, so that it means the same on every machine."""
     file_system, hadoop_path = _resolve(spark, path)

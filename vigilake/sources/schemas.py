@@ -6,6 +6,8 @@ RAW = """
     report_key string, payload string, _partition string, _export_date date, _src_file string,
     _loaded_at timestamp_ntz"""
 
+QUARANTINE = f"{RAW}, status string, current_partition string"
+
 MANIFEST_PAGES = "page_id bigint, captured_at timestamp_ntz, raw_manifest string"
 
 MANIFEST_HISTORY = """
@@ -82,7 +84,11 @@ EMBEDDINGS = "mdr_text_key string, embedding array<float>"
 
 VECTORS = f"{EMBEDDINGS}, _partition string"
 
-ENCODER = "term string, vector array<float>"
+MODEL_VECTORS = f"{EMBEDDINGS}, digest bigint, model string"
+
+MEANINGS = f"{DOCUMENTS.replace('narrative_text string', 'embedding array<float>')}, cell int"
+
+ENCODER = "bucket int, vector array<float>"
 
 EMBEDDING_CHECK = "segments bigint, same_mode double, different_modes double"
 
@@ -100,6 +106,10 @@ ENRICHMENT = """
     mdr_text_key string, mdr_report_key string, failure_mode string, severity_bucket string,
     enriched_at timestamp_ntz"""
 
+RETIRED_LABELS = "mdr_text_key string, enriched_at timestamp_ntz"
+
+TEXT_DIGESTS = "mdr_text_key string, digest bigint, _partition string"
+
 PROBLEM_SUMMARIES = "device_problem string, reports binary, _partition string"
 
 MODELS = """

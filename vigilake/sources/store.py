@@ -21,6 +21,7 @@ class Store:
         self.spark, self.root = apply_defaults(spark), str(root).rstrip("/")
 
         self.raw = self.partitioned("raw/device_event", schemas.RAW)
+        self.quarantine = self.table("raw/quarantine", schemas.QUARANTINE)
         self.manifest_history = self.table("raw/manifest_history", schemas.MANIFEST_HISTORY)
         self.manifest_pages = self.table(
             "raw/manifest_pages", f"{schemas.MANIFEST_PAGES}, recorded_at timestamp_ntz"
@@ -39,6 +40,11 @@ class Store:
         self.encoder = self.table("search/encoder", schemas.ENCODER)
         self.vectors = self.partitioned("search/vectors", schemas.VECTORS)
         self.embedding_check = self.table("search/embedding_check", schemas.EMBEDDING_CHECK)
+        self.concept_encoder = self.table("search/concept_encoder", schemas.ENCODER)
+        self.wording_encoder = self.table("search/wording_encoder", schemas.ENCODER)
+        self.meaning_cells = self.table("search/meaning_cells", schemas.CELLS)
+        self.meanings = self.partitioned("search/meanings", schemas.MEANINGS, "cell")
+        self.model_vectors = self.table("search/model_vectors", schemas.MODEL_VECTORS, "model")
         self.cells = self.table("search/cells", schemas.CELLS)
         self.cell_vectors = self.table("search/cell_vectors", schemas.CELL_VECTORS, "cell")
 
@@ -46,6 +52,8 @@ class Store:
             "analytics/event_star", schemas.EVENT_STAR, "report_year", sort_by=["product_code"]
         )
         self.enrichment = self.table("analytics/event_enrichment", schemas.ENRICHMENT)
+        self.retired_labels = self.table("analytics/retired_labels", schemas.RETIRED_LABELS)
+        self.text_digests = self.partitioned("analytics/text_digests", schemas.TEXT_DIGESTS)
         self.monitor_results = self.table("analytics/monitor_results", schemas.MONITOR_RESULTS)
         self.models = self.table("analytics/models", schemas.MODELS)
         self.theme_centres = self.table("analytics/theme_centres", schemas.THEME_CENTRES)
@@ -58,6 +66,11 @@ class Store:
         """Open a new, empty store in the session's shared folder."""
         return cls(spark, scratch_folder(spark, "store"))
 
+    @cached_property
+    def resolved(self) -> "Store":
+        """A store within this one that holds only the current version of each report."""
+        return Store(self.spark, self.path("resolved"))
+
     @cached_property
     def ledger(self) -> Journal:
         """The result of the latest load of each partition."""
@@ -91,9 +104,14 @@ class Store:
         return Journal(self.spark, path, schemas.FOLLOWED_LOADS, [PARTITION], [F.desc("load_ts")])
 
     def all_enrichment(self) -> DataFrame:
-        """Read the labels of the batch jobs together with those of the stream."""
-        streamed = self.streamed_enrichment.current().drop("narrative_text")
-        return self.enrichment.read().unionByName(streamed)
+        """Read the labels of the batch jobs and of the stream, but for those retired since."""
+        labels = self.enrichment.read()
+        if self.streamed_enrichment.exists():
+            labels = labels.unionByName(self.streamed_enrichment.current().drop("narrative_text"))
+        if self.retired_labels.exists():
+            retired = self.retired_labels.read()
+            labels = labels.join(retired, retired.columns, "left_anti").select(labels.columns)
+        return labels
 
     def progress(self, follower: str) -> Journal:
         """The version of each source partition that a derived layer was last built from."""

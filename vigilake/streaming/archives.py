@@ -21,7 +21,7 @@ def load_arrivals(store: Store, files: DataFrame, arrivals: DataFrame) -> None:
     answer = ("file_url", "arrival")
     latest = first_per_key(arrivals.select(*answer), ["file_url"], [F.desc("arrival")])
     work = plan_load(files.join(latest, "file_url"), store.ledger.current())
-    load_files(store, work, RecordedArchives(arrivals, answer))
+    load_files(store, work, RecordedArchives(arrivals, answer, spread=True))
 
 
 def follow_archives(

@@ -21,14 +21,19 @@ def enrich_arrivals(store: Store, classify: Classifier, descriptions: DataFrame)
     table = store.streamed_enrichment
     arrivals = pin(one_per_segment(descriptions))
     keys = broadcast_if_small(arrivals.select(TEXT_KEY))
-    done = store.enrichment.read().join(keys, TEXT_KEY, "left_semi").select(TEXT_KEY).distinct()
-    stored = table.read().join(keys, TEXT_KEY, "left_semi")
+    # Labels are written in key order and new keys are mostly high, so this skips most files.
+    in_range = F.col(TEXT_KEY).between(*arrivals.agg(F.min(TEXT_KEY), F.max(TEXT_KEY)).first())
+    labelled, stored = (
+        labels.read().where(in_range).join(keys, TEXT_KEY, "left_semi")
+        for labels in (store.enrichment, table)
+    )
+    done = labelled.select(TEXT_KEY).distinct()
 
     contest = stack([arrivals.join(done, TEXT_KEY, "left_anti"), stored])
     stored_first = F.asc_nulls_last("enriched_at")
     winners = first_per_key(contest, table.keys, [*table.order, stored_first])
     new = winners.where(F.isnull("enriched_at")).select(arrivals.columns)
-    table.append(label(new, classify))
+    table.append(label(new.sortWithinPartitions(TEXT_KEY), classify))
 
 
 def follow_descriptions(
