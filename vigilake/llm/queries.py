@@ -35,8 +35,12 @@ URL_RULES = [
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read the table that the folder holds as ``<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """Read the table that the folder holds as ``<name>.parquet``.
+
+    A lone file can be a single row group, which one task reads, so its rows are dealt out.
+    """
+    rows = spark.read.parquet(f"{data_dir}/{name}.parquet")
+    return rows.hint("rebalance") if len(rows.inputFiles()) == 1 else rows
 
 
 def _in_fold(folds: int, fold: int) -> Column:
