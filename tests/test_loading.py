@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import json
+import random
 from datetime import timedelta
 from pathlib import Path
 
@@ -23,7 +24,7 @@ from vigilake.frames import local_frame
 from vigilake.operators.quality import IntegrityError
 from vigilake.plans.ingest import ingest, reconciled_ledger, repair
 from vigilake.plans.landing import land_deliveries
-from vigilake.sources import archives, manifest, paths
+from vigilake.sources import archives, manifest, paths, schemas
 from vigilake.sources.staging import Stage
 
 A, B, C = "2015q1-0001", "2021q2-0001", "all_other-0001"
@@ -168,6 +169,19 @@ def test_archives_are_downloaded_and_a_missing_one_fails_alone(store, mirror, tm
     assert [file.read_bytes() for file in folder.iterdir()] == [original.read_bytes()]
 
 
+def test_archives_from_one_input_split_are_unpacked_by_several_tasks(spark):
+    # Random bytes stand in for zips, which don't shrink in a shuffle either.
+    answers = [
+        {"file_url": str(n), "http_status": 200, "content": random.Random(n).randbytes(100_000)}
+        for n in range(24)
+    ]
+    table = local_frame(spark, answers, schemas.ARCHIVES)
+    files = local_frame(spark, answers, "file_url string").selectExpr("*", "file_url partition_id")
+    fetched = archives.RecordedArchives(table.coalesce(1)).fetch(files.hint("broadcast"))
+    placed = fetched.selectExpr("spark_partition_id() AS task", "content").collect()
+    assert len({row.task for row in placed}) > 3
+
+
 def test_a_manifest_cannot_name_local_files_unless_allowed(store, mirror, tmp_path):
     summary = ingest(store, mirror[0], archives.WebArchives(str(tmp_path / "downloads"))).first()
     assert summary.partitions_failed == 2

@@ -1,5 +1,7 @@
 """Session settings, the shared working folder, and running jobs side by side."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
@@ -78,7 +80,8 @@ def shuffle_partitions_at_most(spark: SparkSession, most: int) -> Iterator[None]
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out; it gets a new temporary folder, which
+    is removed when Python ends.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
@@ -87,6 +90,7 @@ def shared_folder(spark: SparkSession) -> str:
             if context.master != "local" and not context.master.startswith("local["):
                 raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
             folder = tempfile.mkdtemp(prefix="vigilake-")
+            atexit.register(shutil.rmtree, folder, ignore_errors=True)
         context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 

@@ -21,6 +21,6 @@ INPUT_SCHEMAS = {
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one input table by its declared schema."""
+    """Read one input table by its declared schema, after ``apply_defaults`` on the session."""
     reader = apply_defaults(spark).read.schema(INPUT_SCHEMAS[name])
     return reader.parquet(f"{data_dir}/{name}.parquet")

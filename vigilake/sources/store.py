@@ -13,7 +13,10 @@ from vigilake.sources.tables import Journal, PartitionedTable, Table
 
 
 class Store:
-    """The raw, curated, search and analytics layers. Each table takes one writer at a time."""
+    """The raw, curated, search and analytics layers. Each table takes one writer at a time.
+
+    Opening a store calls ``apply_defaults`` on its session.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         if not str(root).strip("/ "):
