@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vigilake.frames import pin, top_per_key
+from vigilake.frames import measured, pin, top_per_key
 from vigilake.llm.batches import Batches, ranges, text_slices
 from vigilake.llm.common import id_and_text, per_worker
 
@@ -33,14 +33,16 @@ def fit_references(
 ) -> dict[str, str]:
     """Draw each language's reference text from rows with a ``text`` and its ``lang``.
 
-    At most ``sample_documents`` texts per language are chosen by hash, and their passages, in
-    hash order too, fill ``bytes_per_language``. If there are many languages they share
-    ``total_bytes`` instead, which bounds the automata at about 4 bytes per reference byte, state
-    and distinct symbol. Rows with a null language or without a letter teach nothing.
+    At most ``sample_documents`` distinct texts per language are chosen by hash, and their passages,
+    in hash order too, fill ``bytes_per_language``. If there are many languages they share
+    ``total_bytes`` instead, which bounds the automata: they have at most two states per byte.
+    Rows with a null language or without a letter teach nothing.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    sample = top_per_key(drawn, ["lang"], ["draw"], sample_documents, "place")
+    draws = drawn.select("lang", "draw").distinct()
+    chosen = measured(top_per_key(draws, ["lang"], ["draw"], sample_documents, "place"))
+    sample = drawn.join(chosen, ["lang", "draw"], "left_semi")
     passage = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage")
     passages = pin(sample.select("lang", passage).distinct())
     languages = passages.select("lang").distinct().count()

@@ -6,6 +6,7 @@ query is retrieved, and those are ranked by their original vectors. The radius i
 the least that covers the wanted share of some queries' true neighbours.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,6 +24,8 @@ _ROTATION_STEPS = 30
 _SCORES_PER_STEP = 1 << 20
 _HIT_COLUMNS = "query_id long, vec_id long, score double, bits_apart int"
 
+logger = logging.getLogger(__name__)
+
 
 def _matrix(embeddings: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return Ragged.of(embeddings).values.astype(np.float64).reshape(len(embeddings), -1)
@@ -172,8 +175,10 @@ class NeighbourSearch(NamedTuple):
                     yield from _nearest(sample, some, coder, k, iter(best)).to_batches()
 
         true_hits = _ranked(rows.mapInArrow(brute_force, _HIT_COLUMNS), k)
-        apart = [hit.bits_apart for hit in true_hits.select("bits_apart").collect()]
-        return int(np.quantile(apart or [0], self.recall, method="higher"))
+        apart = np.array([hit.bits_apart for hit in true_hits.collect()] or [0])
+        radius = int(np.quantile(apart, self.recall, method="higher"))
+        logger.info("Radius %d recalls %.3f of the sample", radius, (apart <= radius).mean())
+        return radius
 
     def _hits(self, rows: DataFrame, queries: DataFrame, n_rows: int, longest: float) -> DataFrame:
         sample = _matrix(_drawn(rows, self.sample_rows)["embedding"])

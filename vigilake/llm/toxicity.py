@@ -97,7 +97,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     families = families.withColumns(
         {"family": F.array_min(shingles), "words": F.array_distinct(words)}
     )
-    return pin(first_per_key(families, ["family", "toxic"], ["doc_id", "text"]))
+    return pin(first_per_key(families, ["family", "toxic"], ["text"]))
 
 
 def _entries(sample: DataFrame) -> DataFrame:
