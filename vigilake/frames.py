@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import IntegralType, StructType
+from pyspark.sql.types import BinaryType, IntegralType, StructType
 
 from vigilake.session import shared_folder
 
@@ -137,13 +137,18 @@ def waves(rows: DataFrame, key: str, size: int) -> Iterator[DataFrame]:
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join on a text or integer key in a form that lets Spark split the task of a hot or null key.
+    """Join on a text, binary or integer key so that Spark can split the task of a hot or null key.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle,
-    and a side that was just grouped by the key would not be shuffled again. Matching on the
-    key's bytes, or its inverted bits, gives both sides a shuffle of their own.
+    and a side that was just grouped by the key would not be shuffled again. Matching on another
+    form of the key gives both sides a shuffle of their own.
     """
-    is_integer = isinstance(left.schema[key].dataType, IntegralType)
-    key_bytes = F.bitwise_not(key) if is_integer else F.col(key).cast("binary")
-    right = right.withColumn("_key_bytes", key_bytes).drop(key)
-    return left.join(right, key_bytes == F.col("_key_bytes"), how).drop("_key_bytes")
+    match left.schema[key].dataType:
+        case IntegralType():
+            other_form = F.bitwise_not(key)
+        case BinaryType():
+            other_form = F.hex(key)
+        case _:
+            other_form = F.col(key).cast("binary")
+    right = right.withColumn("_other_form", other_form).drop(key)
+    return left.join(right, other_form == F.col("_other_form"), how).drop("_other_form")
