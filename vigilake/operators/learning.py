@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -40,6 +41,19 @@ def labelled_descriptions(
     )
 
 
+def _feature_stages(examples: int) -> list:
+    """Hash ``phrases`` to flags, and keep as ``features`` those that a few examples set."""
+    hashing = partial(HashingTF, inputCol="phrases", binary=True)
+    if not examples:
+        return [hashing(outputCol="features", numFeatures=1)]
+    # A flag that is set in a share p of the rows has a variance of about p(1 - p).
+    share = (MIN_PHRASE_EXAMPLES - 0.5) / max(examples, 100)
+    selection = VarianceThresholdSelector(
+        featuresCol="buckets", outputCol="features", varianceThreshold=share * (1 - share)
+    )
+    return [hashing(outputCol="buckets", numFeatures=PHRASE_BUCKETS), selection]
+
+
 @dataclass(frozen=True)
 class LabelModel:
     """Logistic regression over the words and word pairs of a text."""
@@ -55,24 +69,16 @@ class LabelModel:
             words_and_pairs(F.col("narrative_text")).alias("phrases"),
             (F.array_position(F.lit(labels), F.col("given_label")) - 1.0).alias("label"),
         )
-        # One wordless example per label smooths the priors, so a label never seen stays possible.
-        # They differ in the empty phrase, so that some feature varies even without other examples.
+        # One blank example per label smooths the priors, so a label never seen stays possible.
         smoothing = local_frame(
             examples.sparkSession,
-            [{"phrases": [""] * (n % 2), "label": float(n)} for n in range(len(labels))],
+            [{"phrases": [""], "label": float(number)} for number in range(len(labels))],
             "phrases array<string>, label double",
         )
         training = pin(stack([rows, smoothing.coalesce(1)]))
-        hashing = HashingTF(
-            inputCol="phrases", outputCol="buckets", numFeatures=PHRASE_BUCKETS, binary=True
-        )
-        # A flag that is set in a share p of the rows has a variance of about p(1 - p).
-        share = (MIN_PHRASE_EXAMPLES - 0.5) / max(training.count(), 100)
-        selection = VarianceThresholdSelector(
-            featuresCol="buckets", outputCol="features", varianceThreshold=share * (1 - share)
-        )
         regression = LogisticRegression(family="multinomial", **REGRESSION_SETTINGS)
-        return cls(taxonomy, Pipeline(stages=[hashing, selection, regression]).fit(training))
+        stages = [*_feature_stages(training.count() - len(labels)), regression]
+        return cls(taxonomy, Pipeline(stages=stages).fit(training))
 
     @classmethod
     def load(cls, path: str, taxonomy: str) -> "LabelModel":
