@@ -60,6 +60,7 @@ def test_odd_rows_keep_their_place_and_columns(spark):
         (None, "head\nHead", "Head", 1),
         (6, long_line, long_line, 0),
         (7, f"{long_line} more\nend", "end", 1),
+        *[(8, prose(2, 20), prose(2, 20), 0)] * 2,
     ]
     docs = documents(spark, [case[:2] for case in cases])
     cleaned = drop_repeated_lines(docs)

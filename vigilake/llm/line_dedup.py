@@ -160,7 +160,9 @@ def within_edits(left: Column, right: Column, max_edits: int) -> Column:
 def _near_repeats(lines: DataFrame, max_edits: int) -> DataFrame:
     originals = lines.select("place", "words", "rank").toDF("original", "others", "earlier")
     pairs = _candidates(lines, max_edits).join(lines, "rank").join(originals, "earlier")
-    verified = pairs.where(within_edits(F.col("words"), F.col("others"), max_edits))
+    # A repeated row gives its lines two ranks, but they don't repeat themselves.
+    is_other_line = F.col("original") != F.col("place")
+    verified = pairs.where(is_other_line & within_edits(F.col("words"), F.col("others"), max_edits))
     return verified.groupBy("place").agg(F.min("original").alias("original"))
 
 
