@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigilake.llm import jaccard_join, line_dedup, toxicity
-from vigilake.llm.decontamination import Decontaminator
+from vigilake.llm.decontamination import Decontaminator, with_long_lines
 from vigilake.llm.queries import pack_documents, read_table, toxicity_model
 from vigilake.session import scratch_folder
 
@@ -43,8 +43,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
-    return Decontaminator().drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the folder's benchmark, or a long line of one.
+
+    An item that leaked more than once has lost its inner lines as repeats by now.
+    """
+    items = with_long_lines(read_table(spark, sf_dir, "benchmark"))
+    return Decontaminator().drop_contaminated(docs, items)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

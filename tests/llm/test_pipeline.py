@@ -8,6 +8,7 @@ from tests.support import bag
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 TOXIC_IDS = range(200, 224)
+THREE_LINES = f"{prose(101, 15)}\n{prose(102, 30)}\n{prose(103, 4)}"
 
 
 def write_folder(spark, folder, texts: list[tuple], labels: list[tuple], items: list[tuple]) -> str:
@@ -28,18 +29,19 @@ def planted_dir(spark, tmp_path) -> str:
         (61, prose(11, 120)),
         (62, f"new {prose(12, 120)} words"),
         (63, f"{prose(63, 40)} {prose(100, 30)}"),
+        *[(n, f"{prose(n, 20)} {THREE_LINES} {prose(n + 900, 20)}") for n in (67, 68)],
         (64, None),
         (65, ""),
         texts[20],
         (None, prose(66, 9_000)),
     ]
-    return write_folder(spark, tmp_path, texts, labels, [(0, prose(100, 30))])
+    return write_folder(spark, tmp_path, texts, labels, [(0, prose(100, 30)), (1, THREE_LINES)])
 
 
 def test_each_stage_removes_its_planted_cases_and_nothing_else(spark, planted_dir):
     docs = spark.read.parquet(f"{planted_dir}/documents.parquet")
     *cleaning, (_, pack) = corpus_pipeline.STAGES
-    for (name, stage), removed in zip(cleaning, [TOXIC_IDS, [61], [20, 62], [63]]):
+    for (name, stage), removed in zip(cleaning, [TOXIC_IDS, [61], [20, 62], [63, 67, 68]]):
         stage(spark, docs, planted_dir).write.parquet(f"{planted_dir}/{name}")
         kept = spark.read.parquet(f"{planted_dir}/{name}")
         assert kept.schema == docs.schema

@@ -153,6 +153,13 @@ def _weighted_items(benchmark: DataFrame, width: int) -> DataFrame:
     return pin(items.drop("shingles").join(weighted, "item"))
 
 
+def with_long_lines(benchmark: DataFrame, min_words: int = 13) -> DataFrame:
+    """Add each long line of an item as an item with the same id, to find leaks that lost lines."""
+    lines = benchmark.select("item_id", F.explode(F.split("text", "\n")).alias("text"))
+    is_long = F.regexp_count("text", F.lit(r"[\p{L}\p{N}]+")) >= min_words
+    return benchmark.select("item_id", "text").union(lines.where(is_long))
+
+
 class Decontaminator(NamedTuple):
     """The settings of a search for benchmark items, which are rows of ``item_id`` and ``text``.
 
