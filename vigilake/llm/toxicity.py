@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vigilake.frames import first_per_key, first_rows, pin
+from vigilake.frames import first_per_key, first_rows, measured
 from vigilake.llm.batches import Ragged, WordMemo, Words, text_slices
 from vigilake.llm.common import id_and_text, per_worker
 from vigilake.llm.regression import fit_logistic
@@ -21,6 +21,7 @@ from vigilake.llm.toxicity_grammar import (
     lexicon_of,
     symbols_of,
 )
+from vigilake.sources.paths import staged
 
 THRESHOLD = 0.7
 
@@ -91,13 +92,13 @@ def _training_sample(docs: DataFrame, labels: DataFrame, size: int) -> DataFrame
     verdicts = known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic"))
     drawn = first_rows(verdicts, [F.xxhash64("doc_id"), "doc_id"], size)
     texts = id_and_text(docs).fillna({"text": ""}).join(F.broadcast(drawn), "doc_id")
-    words = F.col("words")
-    shingles = F.transform(words, lambda _, at: F.xxhash64(F.slice(words, at + 1, 5)))
-    families = texts.withColumn("words", F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
-    families = families.withColumns(
-        {"family": F.array_min(shingles), "words": F.array_distinct(words)}
-    )
-    return pin(first_per_key(families, ["family", "toxic"], ["text"]))
+    words = F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0)
+    shingles = F.transform("words", lambda _, at: F.xxhash64(F.slice("words", at + 1, 5)))
+    family = F.array_min(shingles).alias("family")
+    # Word lists are larger than their texts, so they are split again instead of being shuffled.
+    families = texts.withColumn("words", words).select(family, "toxic", "text")
+    sample = first_per_key(families, ["family", "toxic"], ["text"])
+    return staged(sample.withColumn("words", F.array_distinct(words)), "labelled")
 
 
 def _entries(sample: DataFrame) -> DataFrame:
@@ -118,17 +119,16 @@ def _learn_insults(sample: DataFrame) -> dict[str, Symbol]:
     if base_rate in (None, 0, 1):
         return {}
     entries, support, texts = _entries(sample), F.col("support"), F.col("texts")
-    counts = entries.groupBy("entry").agg(
-        F.count_if("toxic").alias("support"), F.count("*").alias("texts")
-    )
+    supports = entries.where("toxic").groupBy("entry").agg(F.count("*").alias("support"))
+    supported = entries.join(measured(supports.where(support >= _LEAST_SUPPORT)), "entry")
+    counts = supported.groupBy("entry", "support").agg(F.count("*").alias("texts"))
     z_score = (support - texts * base_rate) / F.sqrt(texts * base_rate * (1 - base_rate))
     marked = counts.withColumn("precision", support / (texts + 1)).where(
-        (support >= _LEAST_SUPPORT)
-        & (z_score >= _LEAST_Z_SCORE)
+        (z_score >= _LEAST_Z_SCORE)
         & (F.col("precision") >= max(_MILD_PRECISION, (1 + base_rate) / 2))
     )
     best = F.max(support).over(Window.partitionBy("family"))
-    uses = entries.where("toxic").join(marked, "entry").withColumn("best", best)
+    uses = entries.where("toxic").join(measured(marked), "entry").withColumn("best", best)
     needed = uses.where(support >= _LEAST_SHARE_OF_BEST * F.col("best"))
     found = {row.entry: row for row in needed.select(*marked.columns).distinct().collect()}
     redundant = {
