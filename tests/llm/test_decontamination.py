@@ -1,10 +1,12 @@
+import math
+import random
 import re
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from tests.llm.support import documents, prose, table, with_clashes
+from tests.llm.support import documents, edited, made_up_words, prose, table, with_clashes
 from tests.support import bag, input_rows
 from vigilake.llm import queries
 from vigilake.llm.batches import run_hashes
@@ -76,6 +78,52 @@ def test_reformatted_and_edited_copies_go_and_all_else_stays(spark):
     assert bag(kept, "doc_id", "text") == Counter(clean)
 
 
+def exact_similarities(texts: list[list[str]], items: list[list[str]]) -> dict[tuple, float]:
+    """Compare every item with every passage of every text."""
+
+    def shingles(words: list[str]) -> set[tuple]:
+        return set(zip(*(words[shift:] for shift in range(5))))
+
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+    best = {}
+    for item_id, item in enumerate(items):
+        weights = {s: math.log1p(len(items) / holders[s]) for s in shingles(item)}
+        size = len(item) + 2 * (len(item) // 4)
+        for doc_id, text in enumerate(texts):
+            if shingles(text) & weights.keys():
+                passages = (shingles(text[at : at + size]) for at in range(len(text)))
+                held = max(sum(weights.get(s, 0) for s in passage) for passage in passages)
+                best[doc_id, item_id] = round(held / sum(weights.values()), 9)
+    return best
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
+def test_every_copy_that_an_exact_search_accepts_is_found(spark, threshold):
+    # The items and their padded, cut and garbled copies are made up for the test.
+    rng = random.Random(0)
+    items = [made_up_words(rng, size) for size in range(9, 130, 5)]
+    items += [items[3] + made_up_words(rng, 12), items[1] * 3]
+    texts = []
+    for item in items:
+        half, fifth = len(item) // 2, (len(item) - 4) // 5
+        copies = [
+            *(item[:half] + made_up_words(rng, n) + item[half:] for n in (5, fifth, len(item))),
+            *(item[: len(item) - cut] for cut in (0, fifth, fifth + 1)),
+            item[fifth:],
+            item[half:] + item[:half],
+            item[:half] * 3,
+            edited(rng, item, 2),
+        ]
+        texts += [made_up_words(rng, rng.randrange(9)) + c + made_up_words(rng, 7) for c in copies]
+        texts += [item[:half], item[half:]]
+    docs, asked = (list(enumerate(map(" ".join, lists))) for lists in (texts, items))
+    rows = Decontaminator(threshold=threshold).find(documents(spark, docs), benchmark(spark, asked))
+    found = {(row.doc_id, row.item_id): row.similarity for row in rows.collect()}
+    expected = {p: s for p, s in exact_similarities(texts, items).items() if s >= threshold}
+    assert len(found) == len(expected)
+    assert found == pytest.approx(expected)
+
+
 def test_a_template_that_many_items_share_is_no_leak(spark):
     template = prose(1, 60)
     items = [(n, f"{template} {prose(100 + n, 8)}") for n in range(20)]

@@ -1,10 +1,12 @@
 """Finding the documents that hold a benchmark item, verbatim or nearly so.
 
-Windows about the size of each item slide over every text and get a 64-bit SimHash of their word
-pairs (Charikar, 2002). Hamming blocks find every item fingerprint within a radius, and each such
-candidate is verified by the exact, weighted share of the item's shingles that the passage holds.
+A passage's similarity to an item is the weighted share of the item's shingles that it holds. An
+item's rarest shingles are its anchors: so many that a passage without any of them stays below the
+threshold (the prefix filter of Chaudhuri et al., 2006). Every shingle of every text is looked up,
+and all passages of a text that holds an anchor are weighed, so no match is missed.
 """
 
+import unicodedata
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,41 +24,68 @@ from vigilake.llm.batches import (
     offsets_of,
     run_hashes,
     string_hashes,
+    strings,
     text_slices,
 )
 from vigilake.llm.common import document_key, id_and_text, join_documents, per_worker
-from vigilake.llm.hamming import SpreadIndex
 
 _FEATURE_WORDS = 2
-# Texts are fingerprinted at every second word, so items are at two neighbouring offsets.
-_STRIDE = 2
-_WORDS_PER_STEP = 1 << 14
+_FILTER_SLOTS = 1 << 22
+_DECIMALS = 9
 
 
 class _Item(NamedTuple):
     item_id: int | None
-    words: np.ndarray
-    shingles: np.ndarray
+    span: int  # Shingles in a passage, which is a quarter longer than the item at either end.
+    shingles: np.ndarray  # Distinct and sorted.
     weights: np.ndarray
 
+    def anchors(self, threshold: float) -> np.ndarray:
+        """Give all shingles but the lightest, which together fall short of the threshold."""
+        order = np.argsort(self.weights, kind="stable")
+        shares = np.cumsum(self.weights[order]) / self.weights.sum()
+        return self.shingles[order[shares >= threshold - 10**-_DECIMALS]]
+
+    def similarity(self, shingles: np.ndarray, places: np.ndarray) -> float:
+        """Give the share held by the best passage of a text with these shingles at these places."""
+        numbers, is_own = _look_up(self.shingles, shingles)
+        numbers, places = numbers[is_own], places[is_own]
+        # Some best passage starts at a hit. A hit counts in those that start at most a span
+        # before it, and after the previous hit of the same shingle.
+        firsts = np.searchsorted(places, places - self.span, side="right")
+        order = np.argsort(numbers, kind="stable")
+        is_repeat = np.diff(numbers[order]) == 0
+        previous, repeats = order[:-1][is_repeat], order[1:][is_repeat]
+        firsts[repeats] = np.maximum(firsts[repeats], previous + 1)
+        weights = self.weights[numbers]
+        start = np.argmax(np.cumsum(np.bincount(firsts, weights, len(places)) - weights) + weights)
+        stop = np.searchsorted(places, places[start] + self.span)
+        return self.weights[np.unique(numbers[start:stop])].sum() / self.weights.sum()
+
+
+def _look_up(known: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Give each value's place in a sorted array, and whether it is really there."""
+    places = np.searchsorted(known, values)
+    return places, known.take(places, mode="clip") == values
+
+
+def _composed(words: pa.Array) -> pa.Array:
+    """Normalise to NFKC. Arrow's own function leaves accents detached, which would split words."""
+    needs_it = pc.invert(pc.string_is_ascii(words))
+    composed = [unicodedata.normalize("NFKC", word) for word in strings(words.filter(needs_it))]
+    return pc.replace_with_mask(words, needs_it, pa.array(composed, words.type))
+
 
 def word_hashes(texts: pa.Array) -> Ragged:
     """Hash each text's runs of letters and digits, ignoring case and compatibility forms."""
     words = Words.of(texts)
-    lower = pc.utf8_lower(pc.utf8_normalize(words.distinct, "NFKC"))
+    lower = pc.utf8_lower(_composed(words.distinct))
     plain = pc.replace_substring(lower, "ß", "ss")
     runs = pc.split_pattern_regex(plain, r"[^\pL\pN]+")
     hashes = Ragged(string_hashes(runs.flatten()), offsets_of(runs.value_lengths().to_numpy()))
     return words.expanded(hashes.keep(pc.binary_length(runs.flatten()).to_numpy() > 0).to_arrow())
 
 
-def window_size(n_words: int) -> int:
-    """Give the word pairs in an item's windows: rounded down to 3 bits, so items share sizes."""
-    size = n_words - _FEATURE_WORDS + 1 - (_STRIDE - 1)
-    dropped_bits = max(size.bit_length() - 3, 0)
-    return size >> dropped_bits << dropped_bits
-
-
 class SlidingSimHash:
     """Running counts of the word pairs' bits, from which any window's SimHash is a difference.
 
@@ -79,54 +108,42 @@ class SlidingSimHash:
 class _Scanner:
     """Indexes some items, and searches texts for them."""
 
-    def __init__(self, table: pa.Table, width: int, radius: int):
-        lists = (Ragged.of(table[name]).rows() for name in ("words", "shingles", "weights"))
+    def __init__(self, table: pa.Table, width: int, threshold: float):
+        sizes = Ragged.of(table["words"]).sizes
+        spans = sizes + 2 * (sizes // 4) - width + 1
+        lists = (Ragged.of(table[name]).rows() for name in ("shingles", "weights"))
         self._width = width
-        self._items = [
-            _Item(item_id, words.view(np.uint64), shingles.view(np.uint64), weights)
-            for item_id, words, shingles, weights in zip(table["item_id"].to_pylist(), *lists)
-        ]
-        windows: dict[int, list[tuple[np.uint64, int, int]]] = {}
-        for number, item in enumerate(self._items):
-            size = window_size(len(item.words))
-            codes = SlidingSimHash(item.words, size).fingerprints(size)
-            at_ends = {*range(_STRIDE), *range(len(codes) - _STRIDE, len(codes))}
-            windows.setdefault(size, []).extend((codes[at], number, at) for at in at_ends)
-        self._windows = windows
-        self._indexes = {
-            size: SpreadIndex(np.array([code for code, _, _ in entries]), radius)
-            for size, entries in windows.items()
-        }
-
-    def _candidates(self, words: Ragged) -> Iterator[tuple[int, int, int]]:
-        """Give a text, an item, and the place among all words where the item would start."""
-        largest = max(self._indexes)
-        for step in range(0, len(words.values), _WORDS_PER_STEP):
-            sliding = SlidingSimHash(words.values[step : step + _WORDS_PER_STEP + largest], largest)
-            for size, index in self._indexes.items():
-                codes = sliding.fingerprints(size, _STRIDE)[: _WORDS_PER_STEP // _STRIDE]
-                windows, entries = index.matches(codes).T
-                starts = step + windows * _STRIDE
-                texts = np.searchsorted(words.offsets, starts + size // 2, side="right") - 1
-                for text, start, entry in zip(texts.tolist(), starts.tolist(), entries.tolist()):
-                    _, number, offset = self._windows[size][entry]
-                    yield text, number, start - offset
-
-    def _similarity(self, item: _Item, text: np.ndarray, start: int) -> float:
-        slack = len(item.words) // 4
-        passage = text[max(start - slack, 0) : start + len(item.words) + slack]
-        held = set(run_hashes(passage, self._width).tolist())
-        is_held = [shingle in held for shingle in item.shingles.tolist()]
-        return item.weights[is_held].sum() / item.weights.sum()
+        self._items = list(map(_Item, table["item_id"].to_pylist(), spans.tolist(), *lists))
+        self._known = np.unique(Ragged.of(table["shingles"]).values)
+        self._may_be_known = np.zeros(_FILTER_SLOTS, bool)
+        self._may_be_known[self._known & (_FILTER_SLOTS - 1)] = True
+        anchors = [item.anchors(threshold) for item in self._items]
+        owners = np.repeat(np.arange(len(anchors)), list(map(len, anchors)))
+        numbers = np.searchsorted(self._known, np.concatenate(anchors))
+        counts = np.bincount(numbers, minlength=len(self._known))
+        self._anchored = Ragged(owners[np.argsort(numbers)], offsets_of(counts))
+
+    def _hits(self, words: Ragged) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Give each text that holds known shingles, with their numbers and their places."""
+        shingles = run_hashes(words.values, self._width).view(np.int64)
+        places = np.flatnonzero(self._may_be_known.take(shingles & (_FILTER_SLOTS - 1)))
+        numbers, is_known = _look_up(self._known, shingles[places])
+        ends = words.offsets[np.searchsorted(words.offsets, places, side="right")]
+        is_hit = is_known & (places + self._width <= ends)
+        offsets = np.searchsorted(places[is_hit], words.offsets)
+        numbers, places = Ragged(numbers[is_hit], offsets), Ragged(places[is_hit], offsets)
+        for text in np.flatnonzero(places.sizes).tolist():
+            yield text, numbers.row(text), places.row(text)
 
     def best_matches(self, texts: pa.Array) -> dict[tuple[int, int | None], float]:
         """Give the highest similarity for each candidate pair of a text's place and an item id."""
-        words, best = word_hashes(texts), {}
-        for text, number, start in self._candidates(words):
-            item = self._items[number]
-            if (so_far := best.get((text, item.item_id), 0.0)) < 1:
-                found = self._similarity(item, words.row(text), start - words.offsets[text])
-                best[text, item.item_id] = max(so_far, found)
+        best = {}
+        for text, numbers, places in self._hits(word_hashes(texts)):
+            shingles = self._known[numbers]
+            for number in np.unique(self._anchored.take(np.unique(numbers)).values).tolist():
+                item = self._items[number]
+                if (so_far := best.get((text, item.item_id), 0.0)) < 1:
+                    best[text, item.item_id] = max(so_far, item.similarity(shingles, places))
         return best
 
 
@@ -165,7 +182,7 @@ class Decontaminator(NamedTuple):
 
     A passage matches if it holds ``threshold`` or more of the weight of an item's ``width``-word
     shingles; shingles that many items share weigh less. Case and punctuation are ignored. A
-    verbatim copy is always found, and an edited one if a window stays within ``radius`` bits.
+    passage is any run of up to one and a half times the item's words, and every match is found.
     At most ``words_per_pass`` words of the benchmark are broadcast at a time, and a larger one
     takes several passes over the documents. No text is shuffled to find the matches.
 
@@ -175,17 +192,17 @@ class Decontaminator(NamedTuple):
 
     width: int = 5
     threshold: float = 0.8
-    radius: int = 11
     words_per_pass: int = 1 << 19
 
     def _scan(self, keyed: DataFrame, items: DataFrame, schema: str) -> DataFrame:
-        scanner = per_worker(keyed.sparkSession, _Scanner, items.toArrow(), self.width, self.radius)
         threshold = self.threshold
+        scanner = per_worker(keyed.sparkSession, _Scanner, items.toArrow(), self.width, threshold)
 
         def scan(batches: Batches) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 best = scanner().best_matches(batch["text"])
-                if matches := [(*pair, s) for pair, s in best.items() if round(s, 9) >= threshold]:
+                matches = [(*p, s) for p, s in best.items() if round(s, _DECIMALS) >= threshold]
+                if matches:
                     texts, item_ids, similarities = zip(*matches)
                     yield pa.record_batch(
                         {
@@ -198,7 +215,7 @@ class Decontaminator(NamedTuple):
         return pin(keyed.mapInArrow(scan, schema))
 
     def _matches(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        if self.width < _FEATURE_WORDS + _STRIDE - 1:
+        if self.width < 3:
             raise ValueError("shingles must have at least 3 words")
         keyed = id_and_text(docs).select(document_key().alias("document"), "text")
         found = {"item_id": F.lit(None).cast("long"), "similarity": F.lit(None).cast("double")}
