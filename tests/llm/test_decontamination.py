@@ -6,6 +6,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from tests.llm.support import documents, edited, made_up_words, prose, table, with_clashes
 from tests.support import bag, input_rows
 from vigilake.llm import queries
@@ -143,6 +144,18 @@ def test_the_query_finds_what_a_plain_search_finds(spark, sample_dir):
     assert expected and bag(found, "doc_id", "item_id") == expected
 
 
+def test_the_query_reports_the_quoted_lines_that_the_pipeline_drops(spark, tmp_path):
+    lines = [prose(1, 13), prose(2, 60), prose(3, 12)]
+    quotes = [*lines, "\n".join(lines), prose(4, 30)]
+    rows = [(n, f"{prose(10 + n, 20)} {quote} {prose(20, 9)}") for n, quote in enumerate(quotes)]
+    docs, folder = documents(spark, rows), str(tmp_path)
+    docs.write.parquet(f"{folder}/documents.parquet")
+    benchmark(spark, [(7, "\n".join(lines))]).write.parquet(f"{folder}/benchmark.parquet")
+    assert bag(queries.benchmark_leaks(spark, folder)) == Counter((n, 7, 1.0) for n in (0, 1, 3))
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, folder)
+    assert bag(kept, "doc_id") == Counter([2, 4])
+
+
 @pytest.mark.parametrize("is_benchmark_empty", [False, True])
 def test_an_empty_table_gives_no_matches(spark, is_benchmark_empty):
     docs, items = ([(1, prose(1, 20))], [])[:: 1 if is_benchmark_empty else -1]

@@ -108,9 +108,12 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each pair of a document and a benchmark item that it holds, with their similarity."""
+    """Each pair of a document and a benchmark item that it holds, whole or by a long line.
+
+    Their similarity is the highest that the item or any of its long lines reaches.
+    """
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
-    return decontamination.Decontaminator().find(docs, benchmark)
+    return decontamination.Decontaminator().find(docs, decontamination.with_long_lines(benchmark))
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
