@@ -11,6 +11,7 @@ import pytest
 from tests.support import bag, files_under, input_rows, replace_raw, report, stated
 from tests.test_search import WORDINGS, requests_for, worded_reports
 from vigilake.frames import local_frame
+from vigilake.operators import clustering
 from vigilake.operators.corpus import ATTRIBUTES
 from vigilake.operators.text_models import TextModel
 from vigilake.plans.indexing import refresh_index
@@ -130,3 +131,23 @@ def test_the_store_encodes_requests_with_the_same_model(spark, store):
     embed_with_model(store, store.documents.read(), model)
     hits = search_store(store, requests_for(spark, "leak", None), k=1, model=model)
     assert bag(hits, "mdr_text_key") == {"wet": 1}
+
+
+def test_cells_are_fitted_to_a_bounded_sample_and_hold_every_document(spark, store, monkeypatch):
+    fitted, fit = [], clustering.KMeans.fit
+
+    def counting_fit(k_means, rows):
+        fitted.append((k_means.getK(), rows.count()))
+        return fit(k_means, rows)
+
+    monkeypatch.setattr(clustering.KMeans, "fit", counting_fit)
+    monkeypatch.setattr(clustering, "CELL_SAMPLE", 200)
+    monkeypatch.setattr(clustering, "MAX_CELLS", 9)
+    replace_raw(store, a=worded_reports())
+    refresh_index(store)
+    assert bag(refresh_meanings(store), "_partition") == {"a": 1}
+    ((cells, rows),) = fitted
+    assert cells == 9 and 150 < rows < 250
+    assert bag(store.meanings.read(), "mdr_text_key") == bag(store.documents.read(), "mdr_text_key")
+    hits = MeaningIndex.load(store).search(requests_for(spark, "leaking"), k=15)
+    assert [key.split()[0] for key in bag(hits, "mdr_text_key")] == ["Leak"] * 15
