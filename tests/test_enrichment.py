@@ -113,3 +113,15 @@ def test_every_labelled_segment_that_still_exists_is_counted(data_dir, query_row
     (check,) = stated("enrichment_check", data_dir)
     living = check["distinct_segments"] - check["orphan_segments"]
     assert sum(row["segments"] for row in query_rows()) == living
+
+
+def test_a_run_labels_on_all_cores_and_appends_one_file(spark, store, classifier):
+    def naming_its_task(segments):
+        task = F.spark_partition_id().cast("string")
+        return classifier(segments).withColumn("failure_mode", task)
+
+    cores = spark.sparkContext.defaultParallelism
+    raw = raw_frame(spark, [report("1", *[(str(number), LONG) for number in range(10 * cores)])])
+    stored = enrich_until_done(store, Star.over_raw(raw).narratives, naming_its_task, 5 * cores)
+    assert len(bag(stored, "failure_mode")) == cores
+    assert len(files_under(store.enrichment.path)) == 2
