@@ -18,7 +18,7 @@ from tests.support import (
     stated,
 )
 from vigilake.frames import local_frame
-from vigilake.operators import corpus, encoders, search, summaries, vector_tasks
+from vigilake.operators import corpus, encoders, keyword_index, search, summaries, vector_tasks
 from vigilake.operators.keyword_index import KeywordIndex
 from vigilake.operators.notice import NOTICE
 from vigilake.operators.star import Star
@@ -208,3 +208,15 @@ def test_summaries_only_count_quote_and_cite_their_own_hits(data_dir, query_rows
             if pattern["quote"]:
                 assert f"segment {key}" in summary["summary"]
                 assert pattern["quote"] in re.sub(r"\s+", " ", texts[key])
+
+
+def test_an_index_is_sorted_in_bounded_runs_that_change_no_hit(spark, monkeypatch):
+    star = Star.over_raw(raw_frame(spark, worded_reports()[:200]))
+    documents, requests = corpus.search_documents(star).coalesce(1), requests_for(spark, "hub off")
+    whole = KeywordIndex.built(documents)
+    monkeypatch.setattr(keyword_index, "RUN_BYTES", 500)
+    in_runs = KeywordIndex.built(documents)
+    terms = [row.term for row in in_runs.postings.collect()]
+    assert 10 <= sum(left > right for left, right in zip(terms, terms[1:])) <= 14
+    assert bag(in_runs.postings) == bag(whole.postings)
+    assert_same_rows(*(dicts(search.keyword_search(index, requests)) for index in (in_runs, whole)))
