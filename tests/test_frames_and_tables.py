@@ -1,5 +1,6 @@
 """The shared DataFrame idioms, and the kinds of stored table."""
 
+import threading
 from types import SimpleNamespace
 
 import pytest
@@ -109,3 +110,20 @@ def test_named_partitions_are_pruned_at_the_scan(store):
     replace_raw(store, a=[report("1")], b=[report("2")])
     wanted = frames.local_frame(store.spark, [{"_partition": "a"}], "_partition string")
     assert "PartitionFilters: []" not in final_plan(store.raw.read_partitions(wanted))
+
+
+def test_naming_many_partitions_takes_few_calls_to_the_jvm(spark, monkeypatch):
+    rows = spark.range(3000).select(F.format_string("it's ä %d", "id").alias("_partition"))
+    client, callers = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(*arguments, **options):
+        callers.append(threading.get_ident())
+        return send(*arguments, **options)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", counted)
+        kept = tables.only_partitions(rows, rows.limit(2000))
+    assert 0 < callers.count(threading.get_ident()) < 1000
+    assert kept.count() == 2000
+    assert tables.only_partitions(rows, rows.limit(0)).isEmpty()
