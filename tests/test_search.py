@@ -220,3 +220,9 @@ def test_an_index_is_sorted_in_bounded_runs_that_change_no_hit(spark, monkeypatc
     assert 10 <= sum(left > right for left, right in zip(terms, terms[1:])) <= 14
     assert bag(in_runs.postings) == bag(whole.postings)
     assert_same_rows(*(dicts(search.keyword_search(index, requests)) for index in (in_runs, whole)))
+
+
+def test_fused_hits_do_not_depend_on_the_runs_of_the_index(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(keyword_index, "RUN_BYTES", 200)
+    hits = dicts(QUERIES["narrative_search"](spark, awkward_dir))
+    assert_same_rows(hits, stated("narrative_search", awkward_dir))
