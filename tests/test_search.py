@@ -226,3 +226,11 @@ def test_fused_hits_do_not_depend_on_the_runs_of_the_index(spark, awkward_dir, m
     monkeypatch.setattr(keyword_index, "RUN_BYTES", 200)
     hits = dicts(QUERIES["narrative_search"](spark, awkward_dir))
     assert_same_rows(hits, stated("narrative_search", awkward_dir))
+
+
+def test_supporting_reports_count_every_hit_of_an_index_in_runs(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(keyword_index, "RUN_BYTES", 200)
+    rows = dicts(QUERIES["supporting_reports"](spark, awkward_dir))
+    counted = [(r["request_id"], r["mdr_report_key"]) for r in rows for _ in range(r["segments"])]
+    hits = stated("filtered_search", awkward_dir)
+    assert sorted(counted) == sorted((hit["request_id"], hit["mdr_report_key"]) for hit in hits)
