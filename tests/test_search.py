@@ -234,3 +234,17 @@ def test_supporting_reports_count_every_hit_of_an_index_in_runs(spark, awkward_d
     counted = [(r["request_id"], r["mdr_report_key"]) for r in rows for _ in range(r["segments"])]
     hits = stated("filtered_search", awkward_dir)
     assert sorted(counted) == sorted((hit["request_id"], hit["mdr_report_key"]) for hit in hits)
+
+
+def test_a_task_groups_a_bounded_share_of_the_matching_postings(spark, monkeypatch):
+    star = Star.over_raw(raw_frame(spark, worded_reports()))
+    index, terms = KeywordIndex.built(corpus.search_documents(star)), ["the", "today", "overnight"]
+    requests = requests_for(spark, " ".join(terms), "hub off")
+    expected = dicts(search.fused_search(index, None, requests))
+    assert "collect_list" not in final_plan(index.matches(terms)).partition("Exchange")[2]
+
+    monkeypatch.setattr(keyword_index, "POSTINGS_PER_TASK", 100)
+    tasks = index.matches(terms).rdd.glom().collect()
+    shares = [sum(len(row.terms) for row in rows) for rows in tasks]
+    assert sum(shares) == 2 * index.size and max(shares) <= 100
+    assert_same_rows(dicts(search.fused_search(index, None, requests)), expected)
