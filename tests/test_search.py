@@ -13,11 +13,13 @@ from tests.support import (
     final_plan,
     input_rows,
     raw_frame,
+    raw_row,
     replace_raw,
     report,
     stated,
+    write_inputs,
 )
-from vigilake.frames import local_frame
+from vigilake.frames import first_per_key, local_frame
 from vigilake.operators import corpus, encoders, keyword_index, search, summaries, vector_tasks
 from vigilake.operators.keyword_index import KeywordIndex
 from vigilake.operators.notice import NOTICE
@@ -248,3 +250,23 @@ def test_a_task_groups_a_bounded_share_of_the_matching_postings(spark, monkeypat
     shares = [sum(len(row.terms) for row in rows) for rows in tasks]
     assert sum(shares) == 2 * index.size and max(shares) <= 100
     assert_same_rows(dicts(search.fused_search(index, None, requests)), expected)
+
+
+def test_supporting_reports_sort_only_the_texts_whose_key_repeats(spark, tmp_path, monkeypatch):
+    rivals = [report(key, ("shared", f"{key} trocar seal was leaking")) for key in "ba"]
+    data_dir = write_inputs(
+        tmp_path,
+        raw_device_event=[raw_row(each) for each in worded_reports()[:50] + rivals],
+        search_requests=[{"request_id": 1, "query_text": "trocar"}],
+    )
+    compared = []
+
+    def watched(rows, keys, order):
+        if "narrative_text" in rows.columns:
+            compared.append(bag(rows, "mdr_text_key"))
+        return first_per_key(rows, keys, order)
+
+    monkeypatch.setattr(corpus, "first_per_key", watched)
+    found = QUERIES["supporting_reports"](spark, data_dir)
+    assert bag(found, "mdr_text_key", "mdr_report_key") == {("shared", "a"): 1}
+    assert compared == [{"shared": 2}]

@@ -40,7 +40,8 @@ def _citation_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return corpus.search_documents(parsed_star(spark, data_dir, EVENTS, DEVICES))
+    star = parsed_star(spark, data_dir, EVENTS, DEVICES)
+    return corpus.search_documents(star, segments=corpus.citable_staged(star.narratives))
 
 
 def _cited_hits(index: KeywordIndex, requests: DataFrame, data_dir: str, k: int) -> DataFrame:
@@ -100,7 +101,8 @@ def keyword_search(spark: SparkSession, data_dir: str) -> DataFrame:
     Hits rank by BM25, with the text key breaking ties. Filters are ignored.
     """
     length = token_count(F.col("narrative_text"))
-    index = KeywordIndex.built(_segments(spark, data_dir).withColumn("token_count", length))
+    segments = corpus.citable_staged(lazy_star(spark, data_dir).narratives)
+    index = KeywordIndex.built(segments.withColumn("token_count", length))
     return search.keyword_search(index, _requests(spark, data_dir))
 
 
